@@ -260,14 +260,14 @@ def _bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
 
 
 def _histogram(values: DataFrame, bins: int, spark: SparkSession, to_output) -> DataFrame:
-    bounds = values.agg(F.min("v").alias("m"), F.max("v").alias("M"), F.count("v").alias("_n"))
-    binned = _attach(values, bounds).select(_bin_index(F.col("v"), F.col("m"), F.col("M"), bins).alias("bin"))
+    bounds = values.agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.count("v").alias("_n"))
+    binned = _attach(values, bounds).select(_bin_index(F.col("v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edged = _attach(grid, bounds).where(F.col("_n") > 0)
-    width = (F.col("M") - F.col("m")) / F.lit(float(bins))
-    lo = F.col("m") + (F.col("bin") - 1).cast("double") * width
-    hi = F.col("m") + F.col("bin").cast("double") * width
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    lo = F.col("_lo") + (F.col("bin") - 1).cast("double") * width
+    hi = F.col("_lo") + F.col("bin").cast("double") * width
     out = edged.join(counts, "bin", "left")
     return out.select(
         "bin",
@@ -298,15 +298,15 @@ def _density(values: DataFrame, points: int, bins: int, to_output) -> DataFrame:
     distinct values and never pairs values with each other.
     """
     stats = values.agg(
-        F.min("v").alias("m"),
-        F.max("v").alias("M"),
+        F.min("v").alias("_lo"),
+        F.max("v").alias("_hi"),
         F.count("v").alias("n"),
         F.stddev_samp("v").alias("s"),
     ).where((F.col("n") >= 2) & (F.col("s") > 0))
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     distinct = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    step = (F.col("M") - F.col("m")) / F.lit(float(points - 1))
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda j: F.col("m") + j.cast("double") * step)
+    step = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda j: F.col("_lo") + j.cast("double") * step)
     joined = _attach(distinct, stats).where(F.col("h").isNotNull())
     contributions = joined.select(
         F.posexplode(
@@ -315,9 +315,9 @@ def _density(values: DataFrame, points: int, bins: int, to_output) -> DataFrame:
     )
     sums = contributions.groupBy("j").agg(F.sum("k").alias("k"))
     out = _attach(sums, stats)
-    x = F.col("m") + F.col("j").cast("double") * step
+    x = F.col("_lo") + F.col("j").cast("double") * step
     density = F.col("k") / (F.col("n").cast("double") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    bin_width = (F.col("M") - F.col("m")) / F.lit(float(bins))
+    bin_width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     return out.select(
         (F.col("j") + 1).cast("int").alias("point"),
         to_output(x).alias("x"),
