@@ -8,6 +8,8 @@ replies.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from cargolens.operators import screening
 from cargolens.plans.inputs import assistant_requests
 from cargolens.plans.reporting import publish_views, stored_clean
 from cargolens.session import run_dir
-from cargolens.sources.tables import replace_table, write_snapshot
+from cargolens.sources.tables import replace_table
 
 
 class RejectedStatement(ValueError):
@@ -81,20 +83,28 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
         .orderBy("runnable")
         .collect()
     ]
-    stored = []
-    failures = []
-    for i, sql in enumerate(statements):
+
+    def run(item: tuple[int, str]) -> tuple[str, str] | None:
+        i, sql = item
         try:
             result = spark.sql(sql)
-            rows = result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("result_row"))
-            stored.append((sql, write_snapshot(rows, f"{target}/statement_{i}")))
+            rows = result.select(
+                F.lit(sql).alias("statement"),
+                F.lit("ok").alias("status"),
+                F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("result_row"),
+            )
+            rows.write.parquet(f"{target}/statement={i}")
+            return None
         except (PySparkException, Py4JJavaError) as exc:
-            failures.append((sql, f"error: {str(exc).strip().splitlines()[0]}", None))
-    out = spark.createDataFrame(failures, "statement string, status string, result_row string")
-    for sql, path in stored:
-        out = out.unionByName(
-            spark.read.parquet(path).select(F.lit(sql).alias("statement"), F.lit("ok").alias("status"), "result_row")
-        )
+            return sql, f"error: {str(exc).strip().splitlines()[0]}"
+
+    # Each statement is its own small job; several threads submit them side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        failures = [f for f in pool.map(run, enumerate(statements)) if f is not None]
+    schema = "statement string, status string, result_row string"
+    out = spark.createDataFrame([(sql, status, None) for sql, status in failures], schema)
+    if len(failures) < len(statements):
+        out = out.unionByName(spark.read.schema(schema).parquet(target))
     return out
 
 

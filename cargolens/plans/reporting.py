@@ -12,6 +12,7 @@ under stable names, so SQL users and ad hoc statements can query them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,15 +98,21 @@ def write_reports(clean: DataFrame, outputs: dict[str, Callable[[DataFrame], Dat
     Returns one row per output: its name, stored path and row count.
     """
     spark = clean.sparkSession
-    listing = []
-    for name, fn in outputs.items():
-        path = write_snapshot(fn(clean), f"{target}/{name}")
-        listing.append(
-            spark.read.parquet(path).agg(
-                F.lit(name).alias("report"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows")
-            )
-        )
-    return _union_all(listing)
+
+    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str]:
+        name, fn = item
+        return name, write_snapshot(fn(clean), f"{target}/{name}")
+
+    # The outputs are independent small jobs; submitting them from several
+    # threads lets Spark schedule them side by side instead of one by one.
+    with ThreadPoolExecutor(max_workers=min(8, len(outputs))) as pool:
+        written = list(pool.map(write, outputs.items()))
+    return _union_all(
+        [
+            spark.read.parquet(path).agg(F.lit(name).alias("report"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows"))
+            for name, path in written
+        ]
+    )
 
 
 def stored_clean(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
