@@ -153,3 +153,104 @@ def dedupe_removed_rows(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: s
         .where(F.col("_tag") != F.col("_kept.tag"))
         .select(F.col("_id").alias("removed_id"), F.col("_kept.id").alias("kept_id"))
     )
+
+
+def _duckdb_date(c: str) -> str:
+    t = f"nullif(trim({c}, ' '), '')"
+    four = "left({t}, length({t}) - 2) || (CASE WHEN right({t}, 2)::INTEGER >= 70 THEN '19' ELSE '20' END) || right({t}, 2)"
+    four = four.format(t=t)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4,}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({t}, '%Y-%m-%d')::DATE "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({t}, '%m/%d/%Y')::DATE "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') THEN try_strptime({four}, '%m/%d/%Y')::DATE "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}') THEN try_strptime({t}, '%d-%b-%Y')::DATE "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{2}}') THEN try_strptime({four}, '%d-%b-%Y')::DATE END"
+    )
+
+
+def _duckdb_money(c: str) -> str:
+    t = f"nullif(trim({c}, ' '), '')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN try_cast({t} AS DECIMAL(18,6)) END"
+    )
+
+
+def _duckdb_title(c: str) -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all(trim({c}, ' '), '[\\p{{L}}\\p{{Nd}}]+|[^\\p{{L}}\\p{{Nd}}]+'), "
+        "lambda x: upper(x[1]) || lower(x[2:])), '')"
+    )
+
+
+def _duckdb_ratio(num: str, den: str) -> str:
+    """num ÷ den to 2 places, half away from zero, from exact integers (both scale 6)."""
+    n = f"CAST(CAST({num} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    d = f"CAST(CAST({den} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    return f"CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * 100 + abs({d})) // (2 * abs({d}))) / 100.0 AS DECIMAL(18,2))"
+
+
+def _duckdb_clean_sql() -> str:
+    others = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_COLUMNS if c not in DEDUPE_KEYS and c != "id")
+    typed = {"id": "id"}
+    for c in BLANK_TO_NULL_COLUMNS:
+        typed[c] = f"nullif(trim({c}, ' '), '')"
+    for c in TITLE_CASE_COLUMNS:
+        typed[c] = _duckdb_title(c)
+    typed["vendor_inco_term"] = "nullif(upper(trim(vendor_inco_term, ' ')), '')"
+    for c in DATE_COLUMNS:
+        typed[c] = _duckdb_date(c)
+    pack = "nullif(trim(unit_of_measure_per_pack, ' '), '')"
+    typed["unit_of_measure_per_pack"] = f"CASE WHEN regexp_full_match({pack}, '[+-]?[0-9]+') THEN try_cast({pack} AS INTEGER) END"
+    qty = "trim(line_item_quantity, ' ')"
+    typed["line_item_quantity"] = f"CASE WHEN regexp_full_match({qty}, '[0-9]+') THEN nullif(try_cast({qty} AS BIGINT), 0) END"
+    for c in MONEY_COLUMNS:
+        typed[c] = _duckdb_money(c)
+    typed["unit_price"] = f"nullif({_duckdb_money('unit_price')}, 0)"
+    for c in MEASURE_COLUMNS:
+        typed[c] = f"CASE WHEN regexp_full_match({c}, '[0-9.]+') THEN try_cast({c} AS DECIMAL(18,6)) END"
+    standardized = ",\n    ".join(f"{expr} AS {name}" for name, expr in typed.items())
+    return f"""
+WITH kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY {", ".join(DEDUPE_KEYS)}
+      ORDER BY id ASC NULLS LAST, {others}) AS rn
+    FROM shipment_lines)
+  WHERE rn = 1
+),
+standardized AS (
+  SELECT
+    {standardized}
+  FROM kept
+)
+SELECT
+  {", ".join(c for c in CLEAN_COLUMNS[:33])},
+  CAST(datediff('day', po_sent_to_vendor_date, scheduled_delivery_date) AS INTEGER) AS planned_lead_time_days,
+  CAST(datediff('day', po_sent_to_vendor_date, delivered_to_client_date) AS INTEGER) AS actual_lead_time_days,
+  CASE WHEN delivered_to_client_date IS NULL OR scheduled_delivery_date IS NULL THEN NULL
+       WHEN delivered_to_client_date <= scheduled_delivery_date THEN 'YES' ELSE 'NO' END AS is_on_time,
+  CASE WHEN line_item_value IS NULL OR line_item_value = 0 OR freight_cost_usd IS NULL THEN NULL
+       ELSE {_duckdb_ratio("freight_cost_usd * 100", "line_item_value")} END AS freight_pct_of_value,
+  CASE WHEN weight_kilograms IS NULL OR weight_kilograms = 0 OR freight_cost_usd IS NULL THEN NULL
+       ELSE {_duckdb_ratio("freight_cost_usd", "weight_kilograms")} END AS freight_cost_per_kg
+FROM standardized
+"""
+
+
+# The clean fact table in DuckDB SQL over a ``shipment_lines`` view: the
+# same deduplication, cleaning and derived columns written independently
+# of Spark, for checking the Spark build.
+CLEAN_SHIPMENTS_SQL = _duckdb_clean_sql()
+
+# Ids of the kept lines that are NULL or repeated, in DuckDB over a ``clean`` relation.
+CLEAN_KEY_VIOLATIONS_SQL = """
+SELECT id, count(*) AS n FROM clean GROUP BY id HAVING id IS NULL OR count(*) > 1"""
+
+
+def over_clean_shipments(sql: str) -> str:
+    """A reference statement over ``clean`` rewritten to derive ``clean`` from ``shipment_lines``."""
+    head = sql.lstrip()
+    if head[:4].upper() == "WITH":
+        return f"WITH clean AS ({CLEAN_SHIPMENTS_SQL}),{head[4:]}"
+    return f"WITH clean AS ({CLEAN_SHIPMENTS_SQL}) {head}"

@@ -327,3 +327,125 @@ def at_risk_shipments(clean: DataFrame, as_of: dt.date | str) -> DataFrame:
         "scheduled_delivery_date",
         F.datediff(day, F.col("scheduled_delivery_date")).cast("int").alias("days_overdue"),
     )
+
+
+# Reference SQL for DuckDB. Each statement reads a ``clean`` relation holding
+# the clean fact table and states what the matching function returns, with
+# exact integer arithmetic for every rounded mean and rate.
+
+
+def _sql_mean(c: str, places: int) -> str:
+    s = f"sum(CAST(CAST({c} AS DECIMAL(38,6)) * 1000000 AS HUGEINT))"
+    n = f"count({c}) * 1000000"
+    return (
+        f"CASE WHEN count({c}) = 0 THEN NULL ELSE CAST(sign({s}) * ((2 * abs({s}) * {10**places} + {n}) // (2 * {n})) "
+        f"/ {float(10**places)} AS DECIMAL(18,{places})) END"
+    )
+
+
+def _sql_sum(c: str) -> str:
+    return f"CAST(round(sum(CAST({c} AS DECIMAL(38,6))), 2) AS DECIMAL(22,2))"
+
+
+def _sql_rate(flag: str = "is_on_time") -> str:
+    yes, known = f"count(CASE WHEN {flag} = 'YES' THEN 1 END)", f"count({flag})"
+    return f"CASE WHEN {known} = 0 THEN NULL ELSE CAST(((2 * {yes} * 10000 + {known}) // (2 * {known})) / 100.0 AS DECIMAL(5,2)) END"
+
+
+def _sql_sd(c: str) -> str:
+    return f"CAST(round(stddev_samp(CAST({c} AS DOUBLE)), 2) AS DECIMAL(18,2))"
+
+
+OTD_OVERALL_SQL = f"SELECT {_sql_rate()} AS on_time_delivery_rate_pct FROM clean"
+
+OTD_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS total_shipments, count(CASE WHEN is_on_time = 'YES' THEN 1 END) AS on_time_shipments,
+       {_sql_rate()} AS on_time_delivery_rate_pct
+FROM clean GROUP BY country"""
+
+OTD_BY_SHIPMENT_MODE_SQL = f"""
+SELECT shipment_mode, count(*) AS total_shipments, {_sql_rate()} AS on_time_delivery_rate_pct,
+       {_sql_mean("actual_lead_time_days", 1)} AS avg_lead_time_days
+FROM clean GROUP BY shipment_mode"""
+
+LEAD_TIME_SUMMARY_SQL = f"""
+SELECT {_sql_mean("planned_lead_time_days", 1)} AS avg_planned_lead_time_days,
+       {_sql_mean("actual_lead_time_days", 1)} AS avg_actual_lead_time_days,
+       {_sql_mean("actual_lead_time_days - planned_lead_time_days", 1)} AS avg_schedule_variance_days
+FROM clean WHERE planned_lead_time_days IS NOT NULL AND actual_lead_time_days IS NOT NULL"""
+
+FREIGHT_EFFICIENCY_BY_MODE_SQL = f"""
+SELECT shipment_mode, count(*) AS shipments, {_sql_mean("freight_pct_of_value", 2)} AS avg_freight_pct_of_value,
+       {_sql_mean("freight_cost_per_kg", 2)} AS avg_freight_cost_per_kg, {_sql_sum("freight_cost_usd")} AS total_freight_cost
+FROM clean WHERE freight_pct_of_value IS NOT NULL GROUP BY shipment_mode"""
+
+_VENDOR_SCORECARD_SELECT = f"""
+SELECT vendor, count(*) AS total_orders, {_sql_sum("line_item_value")} AS total_order_value_usd,
+       {_sql_rate()} AS on_time_delivery_rate_pct, {_sql_mean("unit_price", 2)} AS avg_unit_price,
+       {_sql_sd("unit_price")} AS unit_price_volatility
+FROM clean GROUP BY vendor"""
+
+VENDOR_SCORECARD_SQL = _VENDOR_SCORECARD_SELECT
+
+VENDOR_SCORECARD_MIN_ORDERS_SQL = _VENDOR_SCORECARD_SELECT + " HAVING count(*) >= 10"
+
+SPEND_BY_PRODUCT_COUNTRY_SQL = f"""
+SELECT product_group, country, count(*) AS total_shipments, {_sql_sum("line_item_value")} AS total_spend,
+       {_sql_mean("unit_price", 2)} AS avg_unit_price
+FROM clean GROUP BY product_group, country"""
+
+MONTHLY_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', po_sent_to_vendor_date) AS DATE) AS order_month, count(*) AS shipment_count,
+       {_sql_sum("line_item_value")} AS total_value_usd, {_sql_mean("actual_lead_time_days", 1)} AS avg_lead_time_days
+FROM clean WHERE po_sent_to_vendor_date IS NOT NULL GROUP BY 1"""
+
+LATE_SHIPMENT_DRIVERS_SQL = f"""
+SELECT country, shipment_mode, vendor, count(*) AS late_shipments,
+       {_sql_mean("actual_lead_time_days - planned_lead_time_days", 1)} AS avg_days_late
+FROM clean WHERE is_on_time = 'NO' GROUP BY country, shipment_mode, vendor"""
+
+LATE_SHIPMENT_DRIVERS_TOP20_SQL = (
+    LATE_SHIPMENT_DRIVERS_SQL
+    + " ORDER BY late_shipments DESC, country ASC NULLS LAST, shipment_mode ASC NULLS LAST, vendor ASC NULLS LAST LIMIT 20"
+)
+
+QUANTITY_VS_PRICE_SQL = f"""
+SELECT CASE WHEN line_item_quantity < 1000 THEN 'Under 1,000' WHEN line_item_quantity < 5000 THEN '1,000 - 4,999'
+            WHEN line_item_quantity < 10000 THEN '5,000 - 9,999' WHEN line_item_quantity < 25000 THEN '10,000 -24,999'
+            ELSE '25,000+' END AS quantity_tier,
+       count(*) AS total_shipments, {_sql_mean("unit_price", 2)} AS avg_unit_price, {_sql_sd("unit_price")} AS unit_price_stddev
+FROM clean WHERE line_item_quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY 1"""
+
+QUANTITY_PRICE_CORRELATION_SQL = """
+SELECT CASE WHEN count(*) < 2 OR var_samp(CAST(line_item_quantity AS DOUBLE)) = 0 OR var_samp(CAST(unit_price AS DOUBLE)) = 0
+            THEN NULL ELSE round(corr(CAST(line_item_quantity AS DOUBLE), CAST(unit_price AS DOUBLE)), 3) END
+       AS quantity_price_correlation
+FROM clean WHERE line_item_quantity IS NOT NULL AND unit_price IS NOT NULL"""
+
+OTD_BY_COUNTRY_MODE_SQL = f"""
+SELECT country, shipment_mode, count(*) AS total_shipments, count(CASE WHEN is_on_time = 'YES' THEN 1 END) AS on_time_shipments,
+       {_sql_rate()} AS on_time_delivery_rate_pct
+FROM clean GROUP BY country, shipment_mode"""
+
+MONTHLY_OTD_RATE_SQL = f"""
+SELECT CAST(date_trunc('month', scheduled_delivery_date) AS DATE) AS delivery_month, count(*) AS total_shipments,
+       count(is_on_time) AS known_flags, count(CASE WHEN is_on_time = 'YES' THEN 1 END) AS on_time_shipments,
+       {_sql_rate()} AS on_time_delivery_rate_pct
+FROM clean WHERE scheduled_delivery_date IS NOT NULL GROUP BY 1"""
+
+VENDOR_LEAD_TIME_SLIP_SQL = f"""
+SELECT vendor, count(*) AS lines, count(CASE WHEN is_on_time = 'NO' THEN 1 END) AS late_lines,
+       {_sql_mean("CASE WHEN actual_lead_time_days IS NOT NULL THEN planned_lead_time_days END", 1)} AS avg_planned_lead_time_days,
+       {_sql_mean("CASE WHEN planned_lead_time_days IS NOT NULL THEN actual_lead_time_days END", 1)} AS avg_actual_lead_time_days,
+       {_sql_mean("actual_lead_time_days - planned_lead_time_days", 1)} AS avg_schedule_variance_days
+FROM clean GROUP BY vendor"""
+
+FREIGHT_BY_MODE_ABOVE_VALUE_SQL = f"""
+SELECT shipment_mode, count(*) AS shipments, count(freight_cost_usd) AS freight_known,
+       {_sql_sum("freight_cost_usd")} AS total_freight_cost
+FROM clean WHERE line_item_value > 10000 GROUP BY shipment_mode"""
+
+AT_RISK_SHIPMENTS_SQL = """
+SELECT id, country, vendor, shipment_mode, scheduled_delivery_date,
+       CAST(datediff('day', scheduled_delivery_date, DATE '2024-01-01') AS INTEGER) AS days_overdue
+FROM clean WHERE delivered_to_client_date IS NULL AND scheduled_delivery_date < DATE '2024-01-01'"""

@@ -378,3 +378,17 @@ def top_correlations(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS, k: in
         .limit(k)
         .select("col_a", "col_b", "corr")
     )
+
+
+# Reference SQL for DuckDB over a ``clean`` relation holding the clean fact table.
+
+TOP_COUNTRIES_SQL = """
+SELECT country, count(*) AS shipments FROM clean WHERE country IS NOT NULL
+GROUP BY country ORDER BY shipments DESC, country ASC LIMIT 10"""
+
+SHIPMENT_MODE_COUNTS_SQL = """
+SELECT shipment_mode, count(*) AS shipments FROM clean WHERE shipment_mode IS NOT NULL GROUP BY shipment_mode"""
+
+TOP_PRODUCT_GROUPS_SQL = """
+SELECT product_group, count(*) AS shipments FROM clean WHERE product_group IS NOT NULL
+GROUP BY product_group ORDER BY shipments DESC, product_group ASC LIMIT 5"""

@@ -59,3 +59,48 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     return counts.select("raw_country", title_case(F.col("raw_country")).alias("clean_country"), "rows")
+
+
+# Reference SQL for DuckDB. The report reads ``shipment_lines`` and a
+# ``clean`` relation holding the clean fact table; the others read
+# ``shipment_lines`` only.
+
+SHIPMENT_QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) AS n, count(CASE WHEN weight_kilograms IS NULL THEN 1 END) AS w, count(CASE WHEN freight_cost_usd IS NULL THEN 1 END) AS f,
+         count(CASE WHEN unit_price IS NULL THEN 1 END) AS p, count(CASE WHEN line_item_quantity IS NULL THEN 1 END) AS q
+  FROM clean
+),
+pct AS (
+  SELECT *, CASE WHEN n = 0 THEN NULL ELSE ((2 * w * 10000 + n) // (2 * n)) / 100.0 END AS wp,
+            CASE WHEN n = 0 THEN NULL ELSE ((2 * f * 10000 + n) // (2 * n)) / 100.0 END AS fp,
+            CASE WHEN n = 0 THEN NULL ELSE ((2 * p * 10000 + n) // (2 * n)) / 100.0 END AS pp,
+            CASE WHEN n = 0 THEN NULL ELSE ((2 * q * 10000 + n) // (2 * n)) / 100.0 END AS qp
+  FROM c
+)
+SELECT 'raw_row_count' AS metric, CAST((SELECT count(*) FROM shipment_lines) AS DECIMAL(20,2)) AS value
+UNION ALL SELECT 'clean_row_count', CAST(n AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'null_weight_rows', CAST(w AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'nullpct_weights', CAST(wp AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'null_freight_rows', CAST(f AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'nullpct_freight', CAST(fp AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'null_price_rows', CAST(p AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'nullpct_price', CAST(pp AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'null_qty_rows', CAST(q AS DECIMAL(20,2)) FROM pct
+UNION ALL SELECT 'nullpct_qty', CAST(qp AS DECIMAL(20,2)) FROM pct"""
+
+PLACEHOLDER_VALUE_COUNTS_SQL = """
+SELECT column_name, raw_value, count(*) AS rows FROM (
+  SELECT 'weight_kilograms' AS column_name, weight_kilograms AS raw_value FROM shipment_lines
+  WHERE weight_kilograms IS NOT NULL AND NOT regexp_full_match(weight_kilograms, '[0-9.]+')
+  UNION ALL
+  SELECT 'freight_cost_usd', freight_cost_usd FROM shipment_lines
+  WHERE freight_cost_usd IS NOT NULL AND NOT regexp_full_match(freight_cost_usd, '[0-9.]+')
+) GROUP BY column_name, raw_value"""
+
+COUNTRY_NAME_VARIANTS_SQL = """
+SELECT country AS raw_country,
+       array_to_string(list_transform(regexp_extract_all(trim(country, ' '), '[\\p{L}\\p{Nd}]+|[^\\p{L}\\p{Nd}]+'),
+                       lambda x: upper(x[1]) || lower(x[2:])), '') AS clean_country,
+       count(*) AS rows
+FROM shipment_lines WHERE country IS NOT NULL GROUP BY country"""

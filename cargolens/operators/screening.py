@@ -74,3 +74,40 @@ def reason_counts(screened: DataFrame, key: str) -> DataFrame:
 def runnable_text(cleaned: Column) -> Column:
     """A valid statement ready for Spark: surrounding whitespace and final semicolons removed."""
     return F.regexp_replace(strip_whitespace(cleaned), r";+\z", "")
+
+
+# Reference SQL for DuckDB over ``assistant_requests``: how often each
+# screening outcome occurs, with the same rules written independently.
+SCREENING_REASON_COUNTS_SQL = r"""
+WITH one AS (SELECT DISTINCT ON (request_id) request_id, response_text FROM assistant_requests),
+stripped AS (
+  SELECT request_id,
+         regexp_replace(regexp_replace(regexp_replace(response_text, '^\s+|\s+$', '', 'g'),
+                                       '(?m)^```sql\s*|\s*```$', '', 'g'), '^\s+|\s+$', '', 'g') AS cleaned
+  FROM one
+),
+u AS (
+  SELECT request_id, coalesce(cleaned, '') AS t,
+         regexp_replace(upper(coalesce(cleaned, '')), '^\s+|\s+$', '', 'g') AS up
+  FROM stripped
+)
+SELECT CASE
+  WHEN NOT starts_with(up, 'SELECT') THEN 'Rejected: query does not start with SELECT.'
+  WHEN contains(up, 'DROP') THEN 'Rejected: query contains blocked keyword ''DROP''.'
+  WHEN contains(up, 'DELETE') THEN 'Rejected: query contains blocked keyword ''DELETE''.'
+  WHEN contains(up, 'UPDATE') THEN 'Rejected: query contains blocked keyword ''UPDATE''.'
+  WHEN contains(up, 'INSERT') THEN 'Rejected: query contains blocked keyword ''INSERT''.'
+  WHEN contains(up, 'ALTER') THEN 'Rejected: query contains blocked keyword ''ALTER''.'
+  WHEN contains(up, 'TRUNCATE') THEN 'Rejected: query contains blocked keyword ''TRUNCATE''.'
+  WHEN contains(up, 'GRANT') THEN 'Rejected: query contains blocked keyword ''GRANT''.'
+  WHEN contains(up, 'REVOKE') THEN 'Rejected: query contains blocked keyword ''REVOKE''.'
+  WHEN contains(up, 'CREATE') THEN 'Rejected: query contains blocked keyword ''CREATE''.'
+  WHEN contains(up, 'EXECUTE') THEN 'Rejected: query contains blocked keyword ''EXECUTE''.'
+  WHEN contains(up, 'CALL') THEN 'Rejected: query contains blocked keyword ''CALL''.'
+  WHEN contains(up, ';--') THEN 'Rejected: query contains blocked keyword '';--''.'
+  WHEN contains(up, '/*') THEN 'Rejected: query contains blocked keyword ''/*''.'
+  WHEN contains(regexp_replace(regexp_replace(t, '^\s+|\s+$', '', 'g'), ';+$', ''), ';')
+    THEN 'Rejected: multiple statements not allowed.'
+  ELSE 'OK' END AS reason,
+  count(*) AS requests
+FROM u GROUP BY 1"""
