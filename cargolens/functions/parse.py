@@ -22,6 +22,17 @@ DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "M/d/yy", "d-MMM-yyyy", "d-MMM-yy")
 # Two-digit years at or above this value belong to the 1900s.
 CENTURY_PIVOT = 70
 
+# The shape of text each known layout can read. Parsing is tried only on
+# text of the right shape, so a value costs at most one parse attempt
+# instead of a failed attempt per layout.
+_LAYOUT_SHAPES = {
+    "yyyy-M-d": r"\A[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}\z",
+    "M/d/yyyy": r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4,}\z",
+    "M/d/yy": r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z",
+    "d-MMM-yyyy": r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4,}\z",
+    "d-MMM-yy": r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z",
+}
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DIGITS = r"\A[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -49,7 +60,8 @@ def parse_date(c: Column | str, formats=DATE_FORMATS, century_pivot: int = CENTU
         d = F.try_to_date(t, fmt)
         if _two_digit_year(fmt):
             d = F.when(F.year(d) >= 2000 + century_pivot, F.add_months(d, -1200)).otherwise(d)
-        candidates.append(d)
+        shape = _LAYOUT_SHAPES.get(fmt)
+        candidates.append(F.when(t.rlike(shape), d) if shape else d)
     return F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
 
 
@@ -106,6 +118,11 @@ def parse_measure(c: Column | str) -> Column:
     return F.when(x.rlike(_DIGITS_AND_DOTS), x.try_cast(DECIMAL))
 
 
+def is_measure_text(c: Column | str) -> Column:
+    """True for untrimmed text made only of digits and dots."""
+    return _col(c).rlike(_DIGITS_AND_DOTS)
+
+
 def measure_fails(c: Column | str) -> Column:
     """True for digits-and-dots text that is still not a number, like '1.2.3' or '.'."""
     x = _col(c)

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a maximal run of letters or decimal digits in any script; the
-# pattern also keeps the runs between words so the text can be rejoined.
-_WORD_OR_GAP = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
+# Marks the word breaks added after each character that is not a letter,
+# digit or space, so that they can be taken out again afterwards.
+_BREAK = "\u0001 "
 
 
 def _col(c: Column | str) -> Column:
@@ -36,17 +36,17 @@ def upper_code(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     """Trim spaces, then start every word upper case and continue it lower case.
 
-    A word starts after any character that is not a letter or digit, so
+    A word is a maximal run of letters or digits in any script, so
     "cote d'ivoire" becomes "Cote D'Ivoire" and "guinea-bissau" becomes
-    "Guinea-Bissau". Spark's ``initcap`` only splits on spaces, hence the
-    split into word and gap runs. A blank value stays '' and NULL stays NULL.
+    "Guinea-Bissau". Spark's ``initcap`` only starts words after a space,
+    so a marked space is added after every other non-alphanumeric
+    character, ``initcap`` runs, and the marks are removed: all built-in,
+    code-generated string functions. A blank value stays '' and NULL stays
+    NULL.
     """
-    pieces = F.regexp_extract_all(trim_spaces(c), F.lit(_WORD_OR_GAP), 0)
-    capitalized = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.array_join(capitalized, "")
+    t = trim_spaces(c)
+    marked = F.regexp_replace(t, r"([^\p{L}\p{Nd} ])", "$1" + _BREAK)
+    return F.regexp_replace(F.initcap(marked), _BREAK, "")
 
 
 def strip_whitespace(c: Column | str) -> Column:

@@ -22,14 +22,20 @@ from cargolens.schema import (
 )
 
 
-def keep_first_order(id_col: str = "id", others: list[str] | None = None) -> list[Column]:
-    """Sort order that puts the lowest id first and NULL ids last.
-
-    The remaining columns break ties between rows sharing an id, so the
-    row kept is the same on every run and every partitioning.
+def row_fingerprint(columns: list[str]) -> Column:
+    """MD5 of a length-prefixed text encoding of the whole row, NULLs included.
+
+    It breaks ties between rows that share a key and an id, so the same
+    row is kept on every run and every partitioning, while the sort and
+    the shuffle carry one short string instead of every column. Each value
+    is written as its length, ':' and the text, a NULL as '-', so two
+    different rows never encode alike.
     """
-    tail = [F.col(c).asc_nulls_last() for c in (others or [])]
-    return [F.col(id_col).asc_nulls_last()] + tail
+    fields = [
+        F.coalesce(F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"), F.col(c).cast("string")), F.lit("-"))
+        for c in columns
+    ]
+    return F.md5(F.concat_ws("|", *fields))
 
 
 def dedupe_keep_first(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id") -> DataFrame:
@@ -39,17 +45,17 @@ def dedupe_keep_first(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str
     NULL keys are equal to each other. Spark plans the rank filter as a
     per-partition group limit before the shuffle, so a key holding a large
     share of the rows is cut to one row per input partition before it
-    moves.
+    moves. Only the columns a consumer reads travel through the shuffle.
     """
-    others = [c for c in raw.columns if c not in keys and c != id_col]
-    w = Window.partitionBy(*keys).orderBy(*keep_first_order(id_col, others))
+    others = [c for c in raw.columns if c != id_col]
+    order = [F.col(id_col).asc_nulls_last(), row_fingerprint(others).asc()]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def clean_columns(raw: DataFrame) -> list[Column]:
-    """Cleaning and derived-column expressions over raw text, in fact-table order."""
-    c = F.col
-    typed: dict[str, Column] = {"id": c("id")}
+def typed_columns() -> list[Column]:
+    """The 33 raw columns standardized and parsed, in fact-table order."""
+    typed: dict[str, Column] = {"id": F.col("id")}
     for name in BLANK_TO_NULL_COLUMNS:
         typed[name] = text.blank_to_null(name)
     for name in TITLE_CASE_COLUMNS:
@@ -64,27 +70,33 @@ def clean_columns(raw: DataFrame) -> list[Column]:
     typed["unit_price"] = parse.nonzero_decimal("unit_price")
     for name in MEASURE_COLUMNS:
         typed[name] = parse.parse_measure(name)
+    return [typed[name].alias(name) for name in CLEAN_COLUMNS[:33]]
 
-    typed["planned_lead_time_days"] = derive.lead_time_days(
-        typed["scheduled_delivery_date"], typed["po_sent_to_vendor_date"]
-    )
-    typed["actual_lead_time_days"] = derive.lead_time_days(
-        typed["delivered_to_client_date"], typed["po_sent_to_vendor_date"]
-    )
-    typed["is_on_time"] = derive.is_on_time(typed["delivered_to_client_date"], typed["scheduled_delivery_date"])
-    typed["freight_pct_of_value"] = derive.freight_pct_of_value(typed["freight_cost_usd"], typed["line_item_value"])
-    typed["freight_cost_per_kg"] = derive.freight_cost_per_kg(typed["freight_cost_usd"], typed["weight_kilograms"])
-    return [typed[name].alias(name) for name in CLEAN_COLUMNS]
+
+def derived_columns() -> list[Column]:
+    """The five derived columns, computed from the typed columns by name."""
+    return [
+        derive.lead_time_days("scheduled_delivery_date", "po_sent_to_vendor_date").alias("planned_lead_time_days"),
+        derive.lead_time_days("delivered_to_client_date", "po_sent_to_vendor_date").alias("actual_lead_time_days"),
+        derive.is_on_time("delivered_to_client_date", "scheduled_delivery_date").alias("is_on_time"),
+        derive.freight_pct_of_value("freight_cost_usd", "line_item_value").alias("freight_pct_of_value"),
+        derive.freight_cost_per_kg("freight_cost_usd", "weight_kilograms").alias("freight_cost_per_kg"),
+    ]
 
 
 def clean_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Apply the per-row cleaning rules without deduplication.
 
-    ``keep`` names extra input columns, such as feed timing, to carry
-    through in front of the clean columns.
+    Parsing runs in one projection and the derived columns in a second one
+    over its output, so every parse is evaluated once per row even where
+    a derived column uses its value several times; this keeps the
+    generated code small enough to compile. ``keep`` names extra input
+    columns, such as feed timing, to carry through in front of the clean
+    columns.
     """
     extra = [F.col(k) for k in (keep or [])]
-    return raw.select(*extra, *clean_columns(raw))
+    typed = raw.select(*extra, *typed_columns())
+    return typed.select(*extra, *[F.col(c) for c in CLEAN_COLUMNS[:33]], *derived_columns())
 
 
 def clean_shipments(raw: DataFrame) -> DataFrame:
@@ -95,11 +107,17 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
     return clean_rows(dedupe_keep_first(raw))
 
 
-def _failure_checks() -> list[tuple[str, Column]]:
-    checks = [(name, parse.date_fails(name)) for name in DATE_COLUMNS]
-    checks.append(("unit_of_measure_per_pack", parse.int_fails("unit_of_measure_per_pack")))
-    checks += [(name, parse.decimal_fails(name)) for name in MONEY_COLUMNS]
-    checks += [(name, parse.measure_fails(name)) for name in MEASURE_COLUMNS]
+def _parsed_for_checks() -> list[tuple[str, Column, Column]]:
+    """(column, parsed value, text that must parse) for every column a strict build checks.
+
+    A value fails when its text is present but the parsed value is NULL.
+    Weight and freight only count as numbers to check when their untrimmed
+    text is digits and dots; other text there is a placeholder.
+    """
+    checks = [(name, parse.parse_date(name), text.blank_to_null(name)) for name in DATE_COLUMNS]
+    checks.append(("unit_of_measure_per_pack", parse.parse_int("unit_of_measure_per_pack"), text.blank_to_null("unit_of_measure_per_pack")))
+    checks += [(name, parse.parse_decimal(name), text.blank_to_null(name)) for name in MONEY_COLUMNS]
+    checks += [(name, parse.parse_measure(name), F.when(parse.is_measure_text(name), F.col(name))) for name in MEASURE_COLUMNS]
     return checks
 
 
@@ -107,20 +125,29 @@ def cast_failures(kept: DataFrame) -> DataFrame:
     """Every non-blank raw value of the kept lines that a strict build cannot parse.
 
     One row per kept row and failing column with the raw text unchanged.
-    An empty result means a strict build would succeed. A per-row
-    projection and explode, with no shuffle.
+    An empty result means a strict build would succeed. Each checked
+    column is parsed once in a projection; the failure flags compare the
+    parsed value with its text, and only then are the flags unpivoted, so
+    the work is one pass with no shuffle.
     """
-    order = [c for c in RAW_COLUMNS if c in dict(_failure_checks())]
-    checks = dict(_failure_checks())
-    flagged = F.array(
+    checks = _parsed_for_checks()
+    parsed = kept.select(
+        "id",
+        *[F.col(name).alias(f"_raw{i}") for i, (name, _, _) in enumerate(checks)],
+        *[value.alias(f"_val{i}") for i, (_, value, _) in enumerate(checks)],
+        *[present.isNotNull().alias(f"_has{i}") for i, (_, _, present) in enumerate(checks)],
+    )
+    pairs = F.array(
         *[
-            F.when(checks[name], F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
-            for name in order
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(f"_raw{i}").alias("raw_value"),
+                (F.col(f"_has{i}") & F.col(f"_val{i}").isNull()).alias("bad"),
+            )
+            for i, (name, _, _) in enumerate(checks)
         ]
     )
-    return kept.select(
-        F.col("id"), F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("f")
-    ).select("id", F.col("f.column_name").alias("column_name"), F.col("f.raw_value").alias("raw_value"))
+    return parsed.select("id", F.inline(pairs)).where(F.col("bad")).select("id", "column_name", "raw_value")
 
 
 def key_violations(df: DataFrame, key: str = "id") -> DataFrame:
@@ -191,7 +218,8 @@ def _duckdb_ratio(num: str, den: str) -> str:
 
 
 def _duckdb_clean_sql() -> str:
-    others = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_COLUMNS if c not in DEDUPE_KEYS and c != "id")
+    fields = ", ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '-')" for c in RAW_COLUMNS if c != "id")
+    others = f"md5(concat_ws('|', {fields})) ASC"
     typed = {"id": "id"}
     for c in BLANK_TO_NULL_COLUMNS:
         typed[c] = f"nullif(trim({c}, ' '), '')"
