@@ -47,14 +47,59 @@ def _two_digit_year(fmt: str) -> bool:
     return re.search(r"(?<!y)yy(?!y)", fmt) is not None
 
 
+def _canonical_date_text(t: Column, century_pivot: int) -> Column:
+    """Rewrite the five known layouts into yyyy-M-d or d-MMM-yyyy text.
+
+    Two-digit years get their century here, so each value then needs at
+    most one parse, with one of two patterns. The parts come from splits
+    on a single character, which need no regular expression.
+    """
+    slash = t.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4,})\z")
+    month_name = t.rlike(r"\A[0-9]{1,2}-[A-Za-z]{3}-([0-9]{2}|[0-9]{4,})\z")
+
+    def year(parts: Column) -> Column:
+        y = F.element_at(parts, 3)
+        century = F.when(y >= F.lit(f"{century_pivot:02d}"), F.lit("19")).otherwise(F.lit("20"))
+        return F.when(F.length(y) == 2, F.concat(century, y)).otherwise(y)
+
+    by_slash, by_dash = F.split(t, "/"), F.split(t, "-")
+    return (
+        F.when(slash, F.concat_ws("-", year(by_slash), F.element_at(by_slash, 1), F.element_at(by_slash, 2)))
+        .when(month_name, F.concat_ws("-", F.element_at(by_dash, 1), F.element_at(by_dash, 2), year(by_dash)))
+        .otherwise(t)
+    )
+
+
+def canonical_date_text(c: Column | str, century_pivot: int = CENTURY_PIVOT) -> Column:
+    """Trimmed date text in the default layouts rewritten to yyyy-M-d or d-MMM-yyyy.
+
+    Computing it as its own column before ``parse_canonical_date`` lets
+    Spark evaluate the rewrites once per value.
+    """
+    return _canonical_date_text(blank_to_null(c), century_pivot)
+
+
+def parse_canonical_date(x: Column | str) -> Column:
+    """A date from text already rewritten by ``canonical_date_text``; NULL if it is no real day."""
+    x = _col(x)
+    return F.coalesce(
+        F.when(x.rlike(_LAYOUT_SHAPES["yyyy-M-d"]), F.try_to_date(x, "yyyy-M-d")),
+        F.when(x.rlike(_LAYOUT_SHAPES["d-MMM-yyyy"]), F.try_to_date(x, "d-MMM-yyyy")),
+    )
+
+
 def parse_date(c: Column | str, formats=DATE_FORMATS, century_pivot: int = CENTURY_PIVOT) -> Column:
-    """Trimmed text as a date, trying each layout in turn; NULL if none fits.
+    """Trimmed text as a date in one of the given layouts; NULL if none fits.
 
-    Impossible days such as 2019-02-30 fit no layout. Spark reads a
-    two-digit year as 20xx; years from ``century_pivot`` up are moved back
-    a century, so 6/2/99 is 1999-06-02.
+    Impossible days such as 2019-02-30 fit no layout. A two-digit year
+    from ``century_pivot`` up belongs to the 1900s, below it to the 2000s,
+    so 6/2/99 is 1999-06-02. The default layouts are first rewritten into
+    two canonical ones; other layout lists are tried one by one, each only
+    on text of its shape where the shape is known.
     """
     t = blank_to_null(c)
+    if tuple(formats) == DATE_FORMATS:
+        return parse_canonical_date(_canonical_date_text(t, century_pivot))
     candidates = []
     for fmt in formats:
         d = F.try_to_date(t, fmt)

@@ -53,8 +53,21 @@ def dedupe_keep_first(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _date_text(name: str) -> str:
+    return f"_date_text_{name}"
+
+
+def with_date_text(raw: DataFrame) -> DataFrame:
+    """``raw`` plus each date column's text rewritten to a canonical layout, computed once."""
+    return raw.select("*", *[parse.canonical_date_text(name).alias(_date_text(name)) for name in DATE_COLUMNS])
+
+
 def typed_columns() -> list[Column]:
-    """The 33 raw columns standardized and parsed, in fact-table order."""
+    """The 33 raw columns standardized and parsed, in fact-table order.
+
+    Dates are read from the canonical text columns that ``with_date_text``
+    adds.
+    """
     typed: dict[str, Column] = {"id": F.col("id")}
     for name in BLANK_TO_NULL_COLUMNS:
         typed[name] = text.blank_to_null(name)
@@ -62,7 +75,7 @@ def typed_columns() -> list[Column]:
         typed[name] = text.title_case(name)
     typed["vendor_inco_term"] = text.upper_code("vendor_inco_term")
     for name in DATE_COLUMNS:
-        typed[name] = parse.parse_date(name)
+        typed[name] = parse.parse_canonical_date(_date_text(name))
     typed["unit_of_measure_per_pack"] = parse.parse_int("unit_of_measure_per_pack")
     typed["line_item_quantity"] = parse.positive_integer("line_item_quantity")
     for name in MONEY_COLUMNS:
@@ -95,7 +108,7 @@ def clean_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     columns.
     """
     extra = [F.col(k) for k in (keep or [])]
-    typed = raw.select(*extra, *typed_columns())
+    typed = with_date_text(raw).select(*extra, *typed_columns())
     return typed.select(*extra, *[F.col(c) for c in CLEAN_COLUMNS[:33]], *derived_columns())
 
 
@@ -114,7 +127,7 @@ def _parsed_for_checks() -> list[tuple[str, Column, Column]]:
     Weight and freight only count as numbers to check when their untrimmed
     text is digits and dots; other text there is a placeholder.
     """
-    checks = [(name, parse.parse_date(name), text.blank_to_null(name)) for name in DATE_COLUMNS]
+    checks = [(name, parse.parse_canonical_date(_date_text(name)), text.blank_to_null(name)) for name in DATE_COLUMNS]
     checks.append(("unit_of_measure_per_pack", parse.parse_int("unit_of_measure_per_pack"), text.blank_to_null("unit_of_measure_per_pack")))
     checks += [(name, parse.parse_decimal(name), text.blank_to_null(name)) for name in MONEY_COLUMNS]
     checks += [(name, parse.parse_measure(name), F.when(parse.is_measure_text(name), F.col(name))) for name in MEASURE_COLUMNS]
@@ -131,7 +144,7 @@ def cast_failures(kept: DataFrame) -> DataFrame:
     the work is one pass with no shuffle.
     """
     checks = _parsed_for_checks()
-    parsed = kept.select(
+    parsed = with_date_text(kept).select(
         "id",
         *[F.col(name).alias(f"_raw{i}") for i, (name, _, _) in enumerate(checks)],
         *[value.alias(f"_val{i}") for i, (_, value, _) in enumerate(checks)],

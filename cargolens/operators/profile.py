@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolens.functions.numeric import pearson, round_half_even
+from cargolens.sources.tables import literal_rows
 
 # Numeric columns of the fact table that the statistics summary covers.
 DESCRIBE_COLUMNS = [
@@ -94,37 +95,61 @@ def _exact_mean_double(c: str) -> Column:
     return (F.sum(x) / F.count(x)).cast("double")
 
 
-def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count(F.col(c)).alias(f"n{i}"),
-            _exact_mean_double(c).alias(f"mean{i}"),
-            F.stddev_samp(_double(c)).alias(f"std{i}"),
-            F.min(_double(c)).alias(f"min{i}"),
-            quartiles(_double(c)).alias(f"q{i}"),
-            F.max(_double(c)).alias(f"max{i}"),
+def _column_grid(spark: SparkSession, cols: list[str]) -> DataFrame:
+    """One row per profiled column: its position and name."""
+    return literal_rows(spark, list(enumerate(cols)), "pos int, column_name string")
+
+
+def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Each row's profiled values as (pos, column_name, v double, d decimal) rows."""
+    values = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("pos"),
+                F.lit(c).alias("column_name"),
+                _double(c).alias("v"),
+                F.col(c).cast(T.DecimalType(18, 6)).alias("d"),
+            )
+            for i, c in enumerate(cols)
         ]
-    wide = df.agg(*aggs)
+    )
+    return df.select(F.inline(values))
+
+
+def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
+    """One grouped aggregation over the values in long form, one group per column.
+
+    Each column's statistics are computed in their own group, so the
+    columns are summarized in parallel and every aggregate stays small.
+    """
+    stats = (
+        _long_values(df, cols)
+        .groupBy("pos")
+        .agg(
+            F.count("v").alias("count"),
+            (F.sum("d") / F.count("d")).cast("double").alias("mean"),
+            F.stddev_samp("v").alias("std"),
+            F.min("v").alias("min"),
+            quartiles(F.col("v")).alias("q"),
+            F.max("v").alias("max"),
+        )
+    )
+    out = _column_grid(df.sparkSession, cols).join(stats, "pos", "left")
 
     def r(x: Column) -> Column:
         return round_half_even(x, 2)
 
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("count"),
-            r(F.col(f"mean{i}")).alias("mean"),
-            r(F.col(f"std{i}")).alias("std"),
-            r(F.col(f"min{i}")).alias("min"),
-            r(F.col(f"q{i}")[0]).alias("q25"),
-            r(F.col(f"q{i}")[1]).alias("q50"),
-            r(F.col(f"q{i}")[2]).alias("q75"),
-            r(F.col(f"max{i}")).alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return wide.select(_rows(*structs))
+    return out.select(
+        "column_name",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        r(F.col("mean")).alias("mean"),
+        r(F.col("std")).alias("std"),
+        r(F.col("min")).alias("min"),
+        r(F.col("q")[0]).alias("q25"),
+        r(F.col("q")[1]).alias("q50"),
+        r(F.col("q")[2]).alias("q75"),
+        r(F.col("max")).alias("max"),
+    )
 
 
 def exact_quartiles(c: Column) -> Column:
@@ -341,20 +366,32 @@ def log_density(df: DataFrame, col: str, points: int = 200, bins: int = 40) -> D
 def correlation_matrix(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, each over the rows where both are present.
 
-    One aggregation computes the upper triangle; the lower one mirrors it.
-    NULL where a pair has fewer than two rows or a constant column.
+    Each row is turned into one (pair, x, y) row per pair of the upper
+    triangle and diagonal, and a grouped aggregation per pair computes the
+    correlation with partial aggregation before the shuffle; the lower
+    triangle mirrors it. NULL where a pair has fewer than two rows or a
+    constant column.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(round_half_even(pearson(a, cols[j]), 2).alias(f"r{i}_{j}"))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{lo}_{hi}").alias("corr")))
-    return wide.select(_rows(*structs))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    values = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _double(cols[i]).alias("x"), _double(cols[j]).alias("y"))
+            for i, j in pairs
+        ]
+    )
+    corr = (
+        df.select(F.inline(values))
+        .groupBy("i", "j")
+        .agg(round_half_even(pearson("x", "y"), 2).alias("corr"))
+    )
+    spark = df.sparkSession
+    grid = literal_rows(
+        spark,
+        [(a, b, cols[a], cols[b]) for a in range(len(cols)) for b in range(len(cols))],
+        "a int, b int, col_a string, col_b string",
+    )
+    keyed = grid.withColumn("i", F.least("a", "b")).withColumn("j", F.greatest("a", "b"))
+    return keyed.join(corr, ["i", "j"], "left").select("col_a", "col_b", "corr")
 
 
 def top_correlations(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS, k: int = 5) -> DataFrame:

@@ -19,7 +19,7 @@ from cargolens.operators import screening
 from cargolens.plans.inputs import assistant_requests
 from cargolens.plans.reporting import publish_views, stored_clean
 from cargolens.session import run_dir
-from cargolens.sources.tables import replace_table
+from cargolens.sources.tables import literal_rows, replace_table
 
 
 class RejectedStatement(ValueError):
@@ -54,7 +54,7 @@ def run_statement(spark: SparkSession, statement: str) -> DataFrame:
     since a plain SELECT in Spark can still read files by path.
     """
     row = (
-        spark.createDataFrame([(statement,)], "sql string")
+        literal_rows(spark, [(statement,)], "sql string")
         .select(
             screening.screening_reason(F.col("sql")).alias("reason"),
             screening.runnable_text(F.col("sql")).alias("runnable"),
@@ -102,7 +102,7 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
     with ThreadPoolExecutor(max_workers=8) as pool:
         failures = [f for f in pool.map(run, enumerate(statements)) if f is not None]
     schema = "statement string, status string, result_row string"
-    out = spark.createDataFrame([(sql, status, None) for sql, status in failures], schema)
+    out = literal_rows(spark, [(sql, status, None) for sql, status in failures], schema)
     if len(failures) < len(statements):
         out = out.unionByName(spark.read.schema(schema).parquet(target))
     return out

@@ -9,6 +9,7 @@ only then replaces the fact table as one snapshot.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cargolens.operators import cleaning, profile, quality
 from cargolens.plans.inputs import clean_lines, raw_lines
 from cargolens.session import run_dir
-from cargolens.sources.tables import read_raw_csv, replace_table, write_snapshot
+from cargolens.sources.tables import commit_snapshot, read_raw_csv, replace_table, stage_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,6 @@ class KeyViolationError(RuntimeError):
 class BuildResult:
     clean: DataFrame
     cast_failures: DataFrame
-    raw_rows: int
-    clean_rows: int
 
 
 def load_raw(raw: DataFrame, target: str) -> tuple[DataFrame, int]:
@@ -72,20 +71,30 @@ def raw_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_clean_table(raw: DataFrame, target: str) -> BuildResult:
     """Deduplicate, check, clean and write the fact table under ``target``.
 
-    Raises ``KeyViolationError`` without writing the fact table when a kept
-    id is NULL or repeated. Unparseable values are written to the
-    ``cast_failures`` table beside it and become NULL in the fact table.
+    The kept raw lines are staged once; the key check, the list of
+    unparseable values and the fact table's data are then produced by
+    three jobs running side by side from the staged lines. The fact table
+    is committed only after the key check passes; otherwise
+    ``KeyViolationError`` is raised and the previous fact table stays
+    current. Unparseable values become NULL in the fact table.
     """
     spark = raw.sparkSession
     staged_path = write_snapshot(cleaning.dedupe_keep_first(raw), f"{target}/staged_kept")
     kept = spark.read.parquet(staged_path)
-    violations = cleaning.key_violations(kept)
-    if violations.limit(1).count() > 0:
-        sample = [tuple(r) for r in violations.limit(5).collect()]
+    clean_root = f"{target}/clean_shipments"
+
+    def check() -> list[tuple]:
+        return [tuple(r) for r in cleaning.key_violations(kept.select("id")).limit(5).collect()]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        violations = pool.submit(check)
+        failures = pool.submit(replace_table, cleaning.cast_failures(kept), f"{target}/cast_failures")
+        staged_clean = pool.submit(stage_snapshot, cleaning.clean_rows(kept), clean_root)
+        sample, failures_table, (version, data) = violations.result(), failures.result(), staged_clean.result()
+    if sample:
         raise KeyViolationError(f"kept lines break the id key, for example (id, n) = {sample}")
-    failures = replace_table(cleaning.cast_failures(kept), f"{target}/cast_failures")
-    clean = replace_table(cleaning.clean_rows(kept), f"{target}/clean_shipments")
-    return BuildResult(clean, failures, raw.count(), clean.count())
+    commit_snapshot(spark, clean_root, version, data)
+    return BuildResult(spark.read.parquet(data), failures_table)
 
 
 def build_clean_shipments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

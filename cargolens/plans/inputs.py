@@ -12,13 +12,14 @@ from cargolens.sources.tables import (
     read_feed,
     read_requests,
     read_shipment_lines,
+    spread_small_input,
     table_path,
 )
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw line extract in ``source_dir``."""
-    return read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES))
+    """The raw line extract in ``source_dir``, spread over the cores if it scans as few partitions."""
+    return spread_small_input(read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES)))
 
 
 def clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feed of later line versions in ``source_dir``."""
-    return read_feed(spark, table_path(source_dir, SHIPMENT_FEED))
+    """The feed of later line versions in ``source_dir``, spread like the extract."""
+    return spread_small_input(read_feed(spark, table_path(source_dir, SHIPMENT_FEED)))
 
 
 def assistant_requests(spark: SparkSession, source_dir: str) -> DataFrame:

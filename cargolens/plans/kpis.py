@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import kpi, reports
 from cargolens.plans.inputs import clean_lines
+from cargolens.session import work_dir
 
 
 def otd_overall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,9 +167,33 @@ def price_tier_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.price_tier_bands(clean_lines(spark, source_dir))
 
 
+# Clean columns the executive summary reads.
+_SUMMARY_COLUMNS = [
+    "country",
+    "shipment_mode",
+    "vendor",
+    "is_on_time",
+    "line_item_quantity",
+    "line_item_value",
+    "unit_price",
+    "freight_cost_usd",
+    "freight_pct_of_value",
+    "freight_cost_per_kg",
+    "planned_lead_time_days",
+    "actual_lead_time_days",
+]
+
+
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One-row executive summary."""
-    return reports.kpi_summary(clean_lines(spark, source_dir))
+    """One-row executive summary.
+
+    The summary reads the clean lines through seven aggregates, so the
+    columns it needs are derived once and checkpointed to the shared work
+    folder rather than re-derived for each aggregate.
+    """
+    work_dir(spark)
+    clean = clean_lines(spark, source_dir).select(*_SUMMARY_COLUMNS).checkpoint(eager=True)
+    return reports.kpi_summary(clean)
 
 
 def spend_by_country_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,9 +17,13 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged and written tables."""
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir")
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="cargolens-"))

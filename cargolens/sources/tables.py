@@ -23,11 +23,35 @@ SHIPMENT_FEED = "shipment_feed"
 ASSISTANT_REQUESTS = "assistant_requests"
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows built inside the JVM, without a Python worker."""
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session has cores.
+
+    A Parquet file stored as one large row group is read by one task, so
+    all per-row work before the first shuffle would run on one core. Such
+    a scan is redistributed round-robin across the default parallelism.
+    A large input already scans as many partitions and is returned as is,
+    without an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_shipment_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw line extract under the declared 33-column schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)
@@ -80,18 +104,31 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Da
     )
 
 
+def stage_snapshot(df: DataFrame, root: str) -> tuple[str, str]:
+    """Write ``df`` as a new, not yet visible snapshot of the table at ``root``.
+
+    Returns its version and data folder, for ``commit_snapshot``.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    data = f"{root.rstrip('/')}/data/{version}"
+    df.write.mode("errorifexists").parquet(data)
+    return version, data
+
+
+def commit_snapshot(spark: SparkSession, root: str, version: str, data: str) -> None:
+    """Make a staged snapshot the table's current one with a one-line commit record."""
+    commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(data).alias("path"))
+    commit.write.mode("append").json(f"{root.rstrip('/')}/commits")
+
+
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new snapshot of the table at ``root`` and commit it.
 
     Returns the snapshot's data folder. If the write fails, nothing is
     committed and readers keep seeing the previous snapshot.
     """
-    spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    data = f"{root.rstrip('/')}/data/{version}"
-    df.write.mode("errorifexists").parquet(data)
-    commit = spark.createDataFrame([(version, data)], "version string, path string")
-    commit.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/commits")
+    version, data = stage_snapshot(df, root)
+    commit_snapshot(df.sparkSession, root, version, data)
     return data
 
 
