@@ -230,10 +230,12 @@ def _duckdb_ratio(num: str, den: str) -> str:
     return f"CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * 100 + abs({d})) // (2 * abs({d}))) / 100.0 AS DECIMAL(18,2))"
 
 
-def _duckdb_clean_sql() -> str:
+def duckdb_clean_sql(source: str = "shipment_lines", dedupe: bool = True, keep: tuple[str, ...] = ()) -> str:
+    """The cleaning rules in DuckDB SQL over ``source``, optionally without deduplication."""
     fields = ", ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '-')" for c in RAW_COLUMNS if c != "id")
     others = f"md5(concat_ws('|', {fields})) ASC"
-    typed = {"id": "id"}
+    typed = {k: k for k in keep}
+    typed["id"] = "id"
     for c in BLANK_TO_NULL_COLUMNS:
         typed[c] = f"nullif(trim({c}, ' '), '')"
     for c in TITLE_CASE_COLUMNS:
@@ -251,14 +253,19 @@ def _duckdb_clean_sql() -> str:
     for c in MEASURE_COLUMNS:
         typed[c] = f"CASE WHEN regexp_full_match({c}, '[0-9.]+') THEN try_cast({c} AS DECIMAL(18,6)) END"
     standardized = ",\n    ".join(f"{expr} AS {name}" for name, expr in typed.items())
-    return f"""
-WITH kept AS (
-  SELECT * EXCLUDE (rn) FROM (
+    if dedupe:
+        kept = f"""SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY {", ".join(DEDUPE_KEYS)}
       ORDER BY id ASC NULLS LAST, {others}) AS rn
-    FROM shipment_lines)
-  WHERE rn = 1
+    FROM {source})
+  WHERE rn = 1"""
+    else:
+        kept = f"SELECT * FROM {source}"
+    front = "".join(f"{k}, " for k in keep)
+    return f"""
+WITH kept AS (
+  {kept}
 ),
 standardized AS (
   SELECT
@@ -266,7 +273,7 @@ standardized AS (
   FROM kept
 )
 SELECT
-  {", ".join(c for c in CLEAN_COLUMNS[:33])},
+  {front}{", ".join(c for c in CLEAN_COLUMNS[:33])},
   CAST(datediff('day', po_sent_to_vendor_date, scheduled_delivery_date) AS INTEGER) AS planned_lead_time_days,
   CAST(datediff('day', po_sent_to_vendor_date, delivered_to_client_date) AS INTEGER) AS actual_lead_time_days,
   CASE WHEN delivered_to_client_date IS NULL OR scheduled_delivery_date IS NULL THEN NULL
@@ -282,7 +289,7 @@ FROM standardized
 # The clean fact table in DuckDB SQL over a ``shipment_lines`` view: the
 # same deduplication, cleaning and derived columns written independently
 # of Spark, for checking the Spark build.
-CLEAN_SHIPMENTS_SQL = _duckdb_clean_sql()
+CLEAN_SHIPMENTS_SQL = duckdb_clean_sql()
 
 # Ids of the kept lines that are NULL or repeated, in DuckDB over a ``clean`` relation.
 CLEAN_KEY_VIOLATIONS_SQL = """
@@ -295,3 +302,47 @@ def over_clean_shipments(sql: str) -> str:
     if head[:4].upper() == "WITH":
         return f"WITH clean AS ({CLEAN_SHIPMENTS_SQL}),{head[4:]}"
     return f"WITH clean AS ({CLEAN_SHIPMENTS_SQL}) {head}"
+
+
+def with_first(name: str, definition: str, sql: str) -> str:
+    """Put a CTE named ``name`` in front of ``sql``, which may start with its own WITH."""
+    head = sql.lstrip()
+    if head[:4].upper() == "WITH":
+        return f"WITH {name} AS ({definition}),{head[4:]}"
+    return f"WITH {name} AS ({definition}) {head}"
+
+
+def _duckdb_kept_sql() -> str:
+    fields = ", ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '-')" for c in RAW_COLUMNS if c != "id")
+    return f"""
+SELECT *, row_number() OVER (PARTITION BY {", ".join(DEDUPE_KEYS)}
+                             ORDER BY id ASC NULLS LAST, md5(concat_ws('|', {fields}))) AS rn,
+       first_value(id) OVER (PARTITION BY {", ".join(DEDUPE_KEYS)}
+                             ORDER BY id ASC NULLS LAST, md5(concat_ws('|', {fields}))) AS kept_id
+FROM shipment_lines"""
+
+
+# Each raw line dropped by deduplication with the id kept in its place, in
+# DuckDB over ``shipment_lines``.
+DEDUPE_REMOVED_ROWS_SQL = f"SELECT id AS removed_id, kept_id FROM ({_duckdb_kept_sql()}) WHERE rn > 1"
+
+
+def _duckdb_cast_failures_sql() -> str:
+    checks = []
+    for c in DATE_COLUMNS:
+        checks.append((c, f"nullif(trim({c}, ' '), '') IS NOT NULL AND ({_duckdb_date(c)}) IS NULL"))
+    pack = "nullif(trim(unit_of_measure_per_pack, ' '), '')"
+    checks.append(
+        ("unit_of_measure_per_pack",
+         f"{pack} IS NOT NULL AND (CASE WHEN regexp_full_match({pack}, '[+-]?[0-9]+') THEN try_cast({pack} AS INTEGER) END) IS NULL")
+    )
+    for c in MONEY_COLUMNS:
+        checks.append((c, f"nullif(trim({c}, ' '), '') IS NOT NULL AND ({_duckdb_money(c)}) IS NULL"))
+    for c in MEASURE_COLUMNS:
+        checks.append((c, f"regexp_full_match({c}, '[0-9.]+') AND try_cast({c} AS DECIMAL(18,6)) IS NULL"))
+    branches = "\nUNION ALL ".join(f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM kept WHERE {cond}" for c, cond in checks)
+    return f"WITH kept AS (SELECT * FROM ({_duckdb_kept_sql()}) WHERE rn = 1)\n{branches}"
+
+
+# Every unparseable non-blank value of the kept lines, in DuckDB over ``shipment_lines``.
+CAST_FAILURES_SQL = _duckdb_cast_failures_sql()

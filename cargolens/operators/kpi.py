@@ -449,3 +449,49 @@ AT_RISK_SHIPMENTS_SQL = """
 SELECT id, country, vendor, shipment_mode, scheduled_delivery_date,
        CAST(datediff('day', scheduled_delivery_date, DATE '2024-01-01') AS INTEGER) AS days_overdue
 FROM clean WHERE delivered_to_client_date IS NULL AND scheduled_delivery_date < DATE '2024-01-01'"""
+
+WORST_VENDOR_PER_COUNTRY_SQL = """
+WITH v AS (
+  SELECT country, vendor, count(is_on_time) AS known_flags,
+         CASE WHEN count(is_on_time) = 0 THEN NULL ELSE CAST(((2 * count(CASE WHEN is_on_time = 'YES' THEN 1 END) * 10000
+              + count(is_on_time)) // (2 * count(is_on_time))) / 100.0 AS DECIMAL(5,2)) END AS on_time_delivery_rate_pct
+  FROM clean GROUP BY country, vendor HAVING count(is_on_time) >= 1
+)
+SELECT country, vendor, known_flags, on_time_delivery_rate_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY country
+         ORDER BY on_time_delivery_rate_pct ASC, known_flags DESC, vendor ASC NULLS LAST) AS r FROM v)
+WHERE r = 1"""
+
+COST_PER_KG_VS_OCEAN_SQL = f"""
+WITH m AS (
+  SELECT shipment_mode, {_sql_mean("freight_cost_per_kg", 2)} AS avg_freight_cost_per_kg
+  FROM clean WHERE freight_cost_per_kg IS NOT NULL GROUP BY shipment_mode
+), o AS (SELECT avg_freight_cost_per_kg AS base FROM m WHERE shipment_mode = 'Ocean')
+SELECT shipment_mode, avg_freight_cost_per_kg,
+  CASE WHEN base IS NULL OR base = 0 THEN NULL
+       ELSE CAST(sign(avg_freight_cost_per_kg * base) * ((2 * abs(CAST(avg_freight_cost_per_kg * 100 AS HUGEINT)) * 100
+            + abs(CAST(base * 100 AS HUGEINT))) // (2 * abs(CAST(base * 100 AS HUGEINT)))) / 100.0 AS DECIMAL(18,2)) END
+       AS ratio_to_ocean
+FROM m LEFT JOIN o ON true"""
+
+TOP_VENDOR_SPEND_SHARE_SQL = """
+WITH v AS (
+  SELECT vendor, sum(CAST(line_item_value AS DECIMAL(38,6))) AS s FROM clean GROUP BY vendor HAVING s IS NOT NULL
+), g AS (SELECT sum(CAST(line_item_value AS DECIMAL(38,6))) AS grand FROM clean),
+top AS (SELECT *, row_number() OVER (ORDER BY s DESC, vendor ASC NULLS LAST) AS rank FROM v ORDER BY s DESC, vendor ASC NULLS LAST LIMIT 5)
+SELECT CAST(rank AS INTEGER) AS rank, vendor, CAST(round(s, 2) AS DECIMAL(22,2)) AS total_order_value_usd,
+  CASE WHEN grand IS NULL OR grand = 0 THEN NULL
+       ELSE CAST(sign(s * grand) * ((2 * abs(CAST(s * 1000000 AS HUGEINT)) * 10000 + abs(CAST(grand * 1000000 AS HUGEINT)))
+            // (2 * abs(CAST(grand * 1000000 AS HUGEINT)))) / 100.0 AS DECIMAL(5,2)) END AS share_pct
+FROM top, g"""
+
+MONTHLY_TREND_YOY_SQL = f"""
+WITH t AS ({MONTHLY_TREND_SQL})
+SELECT t.order_month, t.shipment_count, t.total_value_usd, p.shipment_count AS prev_year_shipment_count,
+       p.total_value_usd AS prev_year_value_usd,
+       CASE WHEN p.total_value_usd IS NULL OR p.total_value_usd = 0 OR t.total_value_usd IS NULL THEN NULL
+            ELSE CAST(sign((t.total_value_usd - p.total_value_usd) * p.total_value_usd)
+                 * ((2 * abs(CAST((t.total_value_usd - p.total_value_usd) * 100 AS HUGEINT)) * 10000
+                 + abs(CAST(p.total_value_usd * 100 AS HUGEINT))) // (2 * abs(CAST(p.total_value_usd * 100 AS HUGEINT)))) / 100.0
+                 AS DECIMAL(18,2)) END AS value_change_pct
+FROM t LEFT JOIN t AS p ON p.order_month = CAST(t.order_month - INTERVAL 12 MONTH AS DATE)"""

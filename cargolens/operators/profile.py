@@ -429,3 +429,103 @@ SELECT shipment_mode, count(*) AS shipments FROM clean WHERE shipment_mode IS NO
 TOP_PRODUCT_GROUPS_SQL = """
 SELECT product_group, count(*) AS shipments FROM clean WHERE product_group IS NOT NULL
 GROUP BY product_group ORDER BY shipments DESC, product_group ASC LIMIT 5"""
+
+
+def _sql_long(cols: list[str], relation: str = "clean") -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT {i} AS pos, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v, CAST({c} AS DECIMAL(38,6)) AS d FROM {relation}"
+        for i, c in enumerate(cols)
+    )
+
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH l AS ({_sql_long(DESCRIBE_COLUMNS)})
+SELECT column_name, count(v) AS count,
+       round_even(CAST(sum(d) / count(d) AS DOUBLE), 2) AS mean, round_even(stddev_samp(v), 2) AS std,
+       round_even(min(v), 2) AS min, round_even(quantile_cont(v, 0.25), 2) AS q25,
+       round_even(quantile_cont(v, 0.5), 2) AS q50, round_even(quantile_cont(v, 0.75), 2) AS q75,
+       round_even(max(v), 2) AS max
+FROM l GROUP BY pos, column_name"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH l AS ({_sql_long(OUTLIER_COLUMNS)}),
+f AS (
+  SELECT pos, column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3, count(v) AS n
+  FROM l GROUP BY pos, column_name
+),
+b AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM f)
+SELECT b.column_name, lower, upper, count(CASE WHEN v < lower OR v > upper THEN 1 END) AS outliers, n AS non_null
+FROM b JOIN l USING (pos) GROUP BY b.pos, b.column_name, lower, upper, n"""
+
+IQR_OUTLIER_ROWS_SQL = f"""
+WITH l AS (
+  {" UNION ALL ".join(f"SELECT id, {i} AS pos, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM clean" for i, c in enumerate(OUTLIER_COLUMNS))}
+),
+b AS (
+  SELECT pos, quantile_cont(v, 0.25) - 1.5 * (quantile_cont(v, 0.75) - quantile_cont(v, 0.25)) AS lower,
+         quantile_cont(v, 0.75) + 1.5 * (quantile_cont(v, 0.75) - quantile_cont(v, 0.25)) AS upper
+  FROM l GROUP BY pos
+)
+SELECT id, column_name, v AS value FROM l JOIN b USING (pos) WHERE v < lower OR v > upper"""
+
+
+def _sql_missing(cols: list[str], relation: str) -> str:
+    counts = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) - count({c}) AS missing_count, count(*) AS n FROM {relation}" for c in cols
+    )
+    return f"""
+SELECT column_name, missing_count, round_even(CAST(missing_count AS DOUBLE) / CAST(n AS DOUBLE) * 100.0, 2) AS missing_pct
+FROM ({counts}) WHERE missing_count > 0"""
+
+
+MISSING_SUMMARY_SQL = _sql_missing(
+    [
+        "id", "project_code", "pq_number", "po_so_number", "asn_dn_number", "country", "managed_by", "fulfill_via",
+        "vendor_inco_term", "shipment_mode", "pq_first_sent_to_client_date", "po_sent_to_vendor_date",
+        "scheduled_delivery_date", "delivered_to_client_date", "delivery_recorded_date", "product_group",
+        "sub_classification", "vendor", "item_description", "molecule_test_type", "brand", "dosage", "dosage_form",
+        "unit_of_measure_per_pack", "line_item_quantity", "line_item_value", "pack_price", "unit_price",
+        "manufacturing_site", "first_line_designation", "weight_kilograms", "freight_cost_usd",
+        "line_item_insurance_usd", "planned_lead_time_days", "actual_lead_time_days", "is_on_time",
+        "freight_pct_of_value", "freight_cost_per_kg",
+    ],
+    "clean",
+)
+
+
+def _sql_pairs(cols: list[str]) -> str:
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            lo, hi = min(i, j), max(i, j)
+            x, y = f"CAST({cols[lo]} AS DOUBLE)", f"CAST({cols[hi]} AS DOUBLE)"
+            both = f"{cols[lo]} IS NOT NULL AND {cols[hi]} IS NOT NULL"
+            rows.append(
+                f"SELECT {i} AS a, {j} AS b, '{a}' AS col_a, '{b}' AS col_b, "
+                f"CASE WHEN count(*) < 2 OR var_samp({x}) = 0 OR var_samp({y}) = 0 THEN NULL "
+                f"ELSE round_even(corr({x}, {y}), 2) END AS corr FROM clean WHERE {both}"
+            )
+    return "\nUNION ALL ".join(rows)
+
+
+CORRELATION_MATRIX_SQL = f"SELECT col_a, col_b, corr FROM ({_sql_pairs(CORRELATION_COLUMNS)})"
+
+TOP_CORRELATIONS_SQL = f"""
+SELECT col_a, col_b, corr FROM ({_sql_pairs(CORRELATION_COLUMNS)})
+WHERE a > b AND corr IS NOT NULL ORDER BY abs(corr) DESC, b ASC, a ASC LIMIT 5"""
+
+LEAD_TIME_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(actual_lead_time_days AS DOUBLE) AS v FROM clean WHERE actual_lead_time_days IS NOT NULL),
+m AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n FROM v),
+g AS (
+  SELECT v, lo, hi, hi - lo AS w,
+         least(greatest(CAST(floor((v - lo) / (hi - lo) * 40.0) AS INTEGER), 0), 39) AS guess
+  FROM v, m WHERE hi > lo
+),
+d AS (SELECT *, CASE WHEN v < lo + (guess * w) / 40.0 THEN guess - 1 ELSE guess END AS down FROM g),
+u AS (SELECT CASE WHEN v >= lo + ((down + 1) * w) / 40.0 AND down < 39 THEN down + 2 ELSE down + 1 END AS bin FROM d
+      UNION ALL SELECT 40 FROM v, m WHERE hi = lo),
+c AS (SELECT bin, count(*) AS n FROM u GROUP BY bin)
+SELECT CAST(b AS INTEGER) AS bin, lo + CAST(b - 1 AS DOUBLE) * ((hi - lo) / 40.0) AS lo,
+       lo + CAST(b AS DOUBLE) * ((hi - lo) / 40.0) AS hi, coalesce(c.n, 0) AS n
+FROM m, range(1, 41) t(b) LEFT JOIN c ON c.bin = t.b WHERE m.n > 0"""

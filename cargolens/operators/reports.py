@@ -240,3 +240,101 @@ def kpi_summary(clean: DataFrame) -> DataFrame:
         "top_late_count",
         "quantity_price_correlation",
     )
+
+
+# Reference SQL for DuckDB over a ``clean`` relation holding the clean fact
+# table, built on the KPI statements of ``cargolens.operators.kpi``.
+
+COUNTRY_OTD_VS_AVERAGE_SQL = f"""
+WITH c AS ({kpi.OTD_BY_COUNTRY_SQL})
+SELECT country, total_shipments, on_time_delivery_rate_pct,
+       (SELECT avg(CAST(on_time_delivery_rate_pct AS DOUBLE)) FROM c) AS avg_country_rate
+FROM c"""
+
+COUNTRY_OTD_VS_AVERAGE_MIN50_SQL = f"""
+WITH c AS (SELECT * FROM ({kpi.OTD_BY_COUNTRY_SQL}) WHERE total_shipments >= 50)
+SELECT country, total_shipments, on_time_delivery_rate_pct,
+       (SELECT avg(CAST(on_time_delivery_rate_pct AS DOUBLE)) FROM c) AS avg_country_rate
+FROM c"""
+
+TOP_VENDORS_SQL = f"""
+SELECT * FROM ({kpi.VENDOR_SCORECARD_SQL})
+ORDER BY total_order_value_usd DESC NULLS FIRST, vendor ASC NULLS LAST LIMIT 10"""
+
+SPEND_SHARE_BY_PRODUCT_GROUP_SQL = f"""
+WITH g AS (
+  SELECT product_group, CAST(sum(total_spend) AS DECIMAL(22,2)) AS total_spend
+  FROM ({kpi.SPEND_BY_PRODUCT_COUNTRY_SQL}) GROUP BY product_group
+), t AS (SELECT sum(total_spend) AS grand FROM g)
+SELECT product_group, total_spend,
+       CASE WHEN total_spend IS NULL OR grand IS NULL OR grand = 0 THEN NULL
+            ELSE sign(total_spend * grand) * ((2 * abs(CAST(total_spend * 100 AS HUGEINT)) * 1000 + abs(CAST(grand * 100 AS HUGEINT)))
+                 // (2 * abs(CAST(grand * 100 AS HUGEINT)))) / 10.0 END AS share_pct
+FROM g, t"""
+
+TOP_LATE_DRIVERS_SQL = f"""
+SELECT *, country || ' / ' || shipment_mode || ' / ' || vendor AS combo_label
+FROM ({kpi.LATE_SHIPMENT_DRIVERS_SQL})
+ORDER BY late_shipments DESC, country ASC NULLS LAST, shipment_mode ASC NULLS LAST, vendor ASC NULLS LAST LIMIT 15"""
+
+PRICE_TIER_BANDS_SQL = f"""
+SELECT quantity_tier,
+       CASE quantity_tier WHEN 'Under 1,000' THEN 1 WHEN '1,000 - 4,999' THEN 2 WHEN '5,000 - 9,999' THEN 3
+            WHEN '10,000 -24,999' THEN 4 WHEN '25,000+' THEN 5 END AS tier_order,
+       total_shipments, avg_unit_price, unit_price_stddev,
+       CAST(avg_unit_price - unit_price_stddev AS DECIMAL(18,2)) AS band_low,
+       CAST(avg_unit_price + unit_price_stddev AS DECIMAL(18,2)) AS band_high
+FROM ({kpi.QUANTITY_VS_PRICE_SQL})"""
+
+SPEND_BY_COUNTRY_PRODUCT_SQL = f"""
+SELECT country, product_group, CAST(sum(total_spend) AS DECIMAL(22,2)) AS total_spend
+FROM ({kpi.SPEND_BY_PRODUCT_COUNTRY_SQL}) GROUP BY country, product_group"""
+
+LATE_COMBOS_BY_VENDOR_SQL = f"""
+SELECT vendor, count(*) AS combos FROM ({kpi.LATE_SHIPMENT_DRIVERS_SQL}) GROUP BY vendor"""
+
+MODE_RANKINGS_SQL = f"""
+WITH m AS ({kpi.OTD_BY_SHIPMENT_MODE_SQL}),
+f AS ({kpi.FREIGHT_EFFICIENCY_BY_MODE_SQL}),
+j AS (
+  SELECT m.shipment_mode, m.on_time_delivery_rate_pct, m.avg_lead_time_days, f.avg_freight_pct_of_value
+  FROM m LEFT JOIN f ON m.shipment_mode IS NOT DISTINCT FROM f.shipment_mode
+)
+SELECT *,
+  CAST(row_number() OVER (ORDER BY on_time_delivery_rate_pct DESC NULLS LAST, shipment_mode ASC NULLS LAST) AS INTEGER) AS rank_on_time,
+  CAST(row_number() OVER (ORDER BY avg_lead_time_days DESC NULLS LAST, shipment_mode ASC NULLS LAST) AS INTEGER) AS rank_lead_time,
+  CAST(row_number() OVER (ORDER BY avg_freight_pct_of_value DESC NULLS LAST, shipment_mode ASC NULLS LAST) AS INTEGER) AS rank_freight_pct
+FROM j"""
+
+VENDOR_QUADRANTS_SQL = f"""
+WITH t AS ({TOP_VENDORS_SQL}),
+m AS (
+  SELECT avg(CAST(avg_unit_price AS DOUBLE)) AS mp, avg(CAST(on_time_delivery_rate_pct AS DOUBLE)) AS mr,
+         max(total_order_value_usd) AS mx FROM t
+)
+SELECT vendor, avg_unit_price, on_time_delivery_rate_pct, total_order_value_usd,
+  CASE WHEN avg_unit_price IS NULL OR on_time_delivery_rate_pct IS NULL THEN NULL
+       WHEN avg_unit_price < mp AND on_time_delivery_rate_pct >= mr THEN 'Best Value'
+       WHEN avg_unit_price >= mp AND on_time_delivery_rate_pct >= mr THEN 'Premium Vendors'
+       WHEN avg_unit_price < mp AND on_time_delivery_rate_pct < mr THEN 'Budget / Low Performance'
+       ELSE 'Highest Risk' END AS quadrant,
+  CAST(total_order_value_usd AS DOUBLE) / CAST(mx AS DOUBLE) * 2000 AS bubble_size
+FROM t, m"""
+
+KPI_SUMMARY_SQL = f"""
+WITH c AS (SELECT * FROM ({kpi.OTD_BY_COUNTRY_SQL}) WHERE on_time_delivery_rate_pct IS NOT NULL),
+f AS (SELECT * FROM ({kpi.FREIGHT_EFFICIENCY_BY_MODE_SQL}) WHERE avg_freight_pct_of_value IS NOT NULL),
+v AS ({kpi.VENDOR_SCORECARD_SQL}),
+l AS ({kpi.LATE_SHIPMENT_DRIVERS_SQL})
+SELECT
+  ({kpi.OTD_OVERALL_SQL}) AS overall_otd_pct,
+  (SELECT country FROM c ORDER BY on_time_delivery_rate_pct DESC, country ASC NULLS LAST LIMIT 1) AS best_country,
+  (SELECT country FROM c ORDER BY on_time_delivery_rate_pct ASC, country ASC NULLS LAST LIMIT 1) AS worst_country,
+  (SELECT shipment_mode FROM f ORDER BY avg_freight_pct_of_value ASC, shipment_mode ASC NULLS LAST LIMIT 1) AS cheapest_mode,
+  CASE WHEN (SELECT count(*) FROM v) = 0 THEN 'N/A'
+       ELSE (SELECT vendor FROM v ORDER BY total_order_value_usd DESC NULLS FIRST, vendor ASC NULLS LAST LIMIT 1) END AS top_vendor,
+  (SELECT country || ' / ' || shipment_mode || ' / ' || vendor FROM l
+   ORDER BY late_shipments DESC, country ASC NULLS LAST, shipment_mode ASC NULLS LAST, vendor ASC NULLS LAST LIMIT 1) AS top_late_combo,
+  (SELECT late_shipments FROM l
+   ORDER BY late_shipments DESC, country ASC NULLS LAST, shipment_mode ASC NULLS LAST, vendor ASC NULLS LAST LIMIT 1) AS top_late_count,
+  ({kpi.QUANTITY_PRICE_CORRELATION_SQL}) AS quantity_price_correlation"""

@@ -111,3 +111,17 @@ SELECT CASE
   ELSE 'OK' END AS reason,
   count(*) AS requests
 FROM u GROUP BY 1"""
+
+# Java's Unicode whitespace class, spelled out for engines whose \s is ASCII only.
+_WHITESPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_DUCKDB_STRIPPED = (
+    f"regexp_replace(regexp_replace(regexp_replace(response_text, '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g'), "
+    f"'(?m)^```sql{_WHITESPACE}*|{_WHITESPACE}*```$', '', 'g'), '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g')"
+)
+
+# Reference SQL for DuckDB over ``assistant_requests``: each request's reply
+# with surrounding whitespace and Markdown fences removed.
+STRIP_SQL_FENCES_SQL = f"""
+SELECT request_id, {_DUCKDB_STRIPPED} AS cleaned_sql
+FROM (SELECT DISTINCT ON (request_id) request_id, response_text FROM assistant_requests)"""

@@ -30,7 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cargolens.functions.numeric import rate_from_counts
-from cargolens.operators.cleaning import clean_rows
+from cargolens.operators.cleaning import duckdb_clean_sql, clean_rows, with_first
+from cargolens.operators.kpi import OTD_BY_COUNTRY_SQL
 from cargolens.schema import FEED_SCHEMA
 
 FEED_TIMING = ["feed_id", "extracted_at", "received_at"]
@@ -224,3 +225,29 @@ def start_alert_changes(
 ) -> StreamingQuery:
     """Continuously append alert events for overdue lines to the event log at ``sink``."""
     return _start(alert_changes(records), sink, checkpoint, available_now, processing_time)
+
+
+# Reference SQL for DuckDB over ``shipment_feed``, stating the final result
+# each stream reaches once every record has arrived.
+
+_LATEST_RECORDS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC, received_at DESC, feed_id DESC) AS rn
+  FROM shipment_feed WHERE id IS NOT NULL)
+WHERE rn = 1"""
+
+STREAM_CLEAN_FEED_SQL = duckdb_clean_sql(
+    source="(SELECT DISTINCT ON (feed_id) * FROM shipment_feed)", dedupe=False, keep=tuple(FEED_TIMING)
+)
+
+STREAM_OTD_BY_COUNTRY_SQL = with_first(
+    "clean", duckdb_clean_sql(source=f"({_LATEST_RECORDS_SQL})", dedupe=False), OTD_BY_COUNTRY_SQL
+)
+
+STREAM_AT_RISK_ALERTS_SQL = f"""
+WITH latest AS ({duckdb_clean_sql(source=f"({_LATEST_RECORDS_SQL})", dedupe=False, keep=tuple(FEED_TIMING))})
+SELECT id, country, vendor, shipment_mode, scheduled_delivery_date,
+       CAST(datediff('day', scheduled_delivery_date, CAST(received_at AS DATE)) AS INTEGER) AS days_overdue,
+       received_at AS alerted_at
+FROM latest
+WHERE delivered_to_client_date IS NULL AND scheduled_delivery_date < CAST(received_at AS DATE)"""

@@ -15,8 +15,11 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from cargolens.operators import cleaning, kpi, profile, quality, screening
+from cargolens.operators import cleaning, feed, kpi, profile, quality, reports, screening
 from cargolens.plans import assistant, build, kpis, profiling
+from cargolens.plans import feed as feed_jobs
+from cargolens.streaming import feed_stream
+from cargolens.plans.build import KeyViolationError
 from cargolens.plans.inputs import clean_lines
 
 CASES = {
@@ -43,12 +46,44 @@ CASES = {
     "top_countries": (profiling.top_countries, profile.TOP_COUNTRIES_SQL),
     "shipment_mode_counts": (profiling.shipment_mode_counts, profile.SHIPMENT_MODE_COUNTS_SQL),
     "top_product_groups": (profiling.top_product_groups, profile.TOP_PRODUCT_GROUPS_SQL),
+    "country_otd_vs_average": (kpis.country_otd_vs_average, reports.COUNTRY_OTD_VS_AVERAGE_SQL),
+    "country_otd_vs_average_min50": (kpis.country_otd_vs_average_min50, reports.COUNTRY_OTD_VS_AVERAGE_MIN50_SQL),
+    "top_vendors": (kpis.top_vendors, reports.TOP_VENDORS_SQL),
+    "spend_share_by_product_group": (kpis.spend_share_by_product_group, reports.SPEND_SHARE_BY_PRODUCT_GROUP_SQL),
+    "top_late_drivers": (kpis.top_late_drivers, reports.TOP_LATE_DRIVERS_SQL),
+    "price_tier_bands": (kpis.price_tier_bands, reports.PRICE_TIER_BANDS_SQL),
+    "spend_by_country_product": (kpis.spend_by_country_product, reports.SPEND_BY_COUNTRY_PRODUCT_SQL),
+    "late_combos_by_vendor": (kpis.late_combos_by_vendor, reports.LATE_COMBOS_BY_VENDOR_SQL),
+    "mode_rankings": (kpis.mode_rankings, reports.MODE_RANKINGS_SQL),
+    "vendor_quadrants": (kpis.vendor_quadrants, reports.VENDOR_QUADRANTS_SQL),
+    "kpi_summary": (kpis.kpi_summary, reports.KPI_SUMMARY_SQL),
+    "worst_vendor_per_country": (kpis.worst_vendor_per_country, kpi.WORST_VENDOR_PER_COUNTRY_SQL),
+    "cost_per_kg_vs_ocean": (kpis.cost_per_kg_vs_ocean, kpi.COST_PER_KG_VS_OCEAN_SQL),
+    "top_vendor_spend_share": (kpis.top_vendor_spend_share, kpi.TOP_VENDOR_SPEND_SHARE_SQL),
+    "monthly_trend_yoy": (kpis.monthly_trend_yoy, kpi.MONTHLY_TREND_YOY_SQL),
+    "describe_numeric": (profiling.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
+    "iqr_outliers": (profiling.iqr_outliers, profile.IQR_OUTLIERS_SQL),
+    "iqr_outlier_rows": (profiling.iqr_outlier_rows, profile.IQR_OUTLIER_ROWS_SQL),
+    "missing_summary": (profiling.missing_summary, profile.MISSING_SUMMARY_SQL),
+    "correlation_matrix": (profiling.correlation_matrix, profile.CORRELATION_MATRIX_SQL),
+    "top_correlations": (profiling.top_correlations, profile.TOP_CORRELATIONS_SQL),
+    "lead_time_histogram": (profiling.lead_time_histogram, profile.LEAD_TIME_HISTOGRAM_SQL),
 }
 
 RAW_CASES = {
     "placeholder_value_counts": (build.placeholder_value_counts, quality.PLACEHOLDER_VALUE_COUNTS_SQL),
     "country_name_variants": (build.country_name_variants, quality.COUNTRY_NAME_VARIANTS_SQL),
     "screening_reason_counts": (assistant.screening_reason_counts, screening.SCREENING_REASON_COUNTS_SQL),
+    "strip_sql_fences": (assistant.strip_sql_fences, screening.STRIP_SQL_FENCES_SQL),
+    "build_clean_shipments": (build.build_clean_shipments, cleaning.CLEAN_SHIPMENTS_SQL),
+    "cast_failures": (build.cast_failures, cleaning.CAST_FAILURES_SQL),
+    "dedupe_removed_rows": (build.dedupe_removed_rows, cleaning.DEDUPE_REMOVED_ROWS_SQL),
+    "stale_feed_records": (feed_jobs.stale_feed_records, feed.STALE_FEED_RECORDS_SQL),
+    "merge_feed_into_raw": (feed_jobs.merge_feed_into_raw, feed.MERGE_FEED_INTO_RAW_SQL),
+    "rebuild_clean_after_merge": (feed_jobs.rebuild_clean_after_merge, feed.REBUILD_CLEAN_AFTER_MERGE_SQL),
+    "stream_clean_feed": (feed_jobs.stream_clean_feed, feed_stream.STREAM_CLEAN_FEED_SQL),
+    "stream_otd_by_country": (feed_jobs.stream_otd_by_country, feed_stream.STREAM_OTD_BY_COUNTRY_SQL),
+    "stream_at_risk_alerts": (feed_jobs.stream_at_risk_alerts, feed_stream.STREAM_AT_RISK_ALERTS_SQL),
 }
 
 
@@ -94,9 +129,19 @@ def test_query_matches_reference(spark, folder, name):
     assert _rows(got) == _rows(expected)
 
 
+# Jobs that write the fact table refuse to when the kept ids are not a key.
+KEYED_BUILDS = {"build_clean_shipments", "rebuild_clean_after_merge"}
+
+
 @pytest.mark.parametrize("name", sorted(RAW_CASES))
 def test_raw_query_matches_reference(spark, folder, name):
     fn, sql = RAW_CASES[name]
     expected = _duck(folder).execute(sql).fetchall()
+    if name in KEYED_BUILDS:
+        ids = [r[0] for r in expected]
+        if None in ids or len(set(ids)) < len(ids):
+            with pytest.raises(KeyViolationError):
+                fn(spark, folder)
+            return
     got = fn(spark, folder).collect()
     assert _rows(got) == _rows(expected)
