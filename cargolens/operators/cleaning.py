@@ -346,3 +346,6 @@ def _duckdb_cast_failures_sql() -> str:
 
 # Every unparseable non-blank value of the kept lines, in DuckDB over ``shipment_lines``.
 CAST_FAILURES_SQL = _duckdb_cast_failures_sql()
+
+# The raw table as loaded: every extract row with its values untouched.
+LOAD_RAW_SHIPMENTS_SQL = f"SELECT {", ".join(RAW_COLUMNS)} FROM shipment_lines"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolens.functions.numeric import pearson, round_half_even
+from cargolens.schema import CLEAN_SCHEMA, RAW_COLUMNS
 from cargolens.sources.tables import literal_rows
 
 # Numeric columns of the fact table that the statistics summary covers.
@@ -514,8 +515,9 @@ TOP_CORRELATIONS_SQL = f"""
 SELECT col_a, col_b, corr FROM ({_sql_pairs(CORRELATION_COLUMNS)})
 WHERE a > b AND corr IS NOT NULL ORDER BY abs(corr) DESC, b ASC, a ASC LIMIT 5"""
 
-LEAD_TIME_HISTOGRAM_SQL = """
-WITH v AS (SELECT CAST(actual_lead_time_days AS DOUBLE) AS v FROM clean WHERE actual_lead_time_days IS NOT NULL),
+def _sql_histogram(value: str, where: str, edge: str) -> str:
+    return f"""
+WITH v AS (SELECT {value} AS v FROM clean WHERE {where}),
 m AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n FROM v),
 g AS (
   SELECT v, lo, hi, hi - lo AS w,
@@ -526,6 +528,27 @@ d AS (SELECT *, CASE WHEN v < lo + (guess * w) / 40.0 THEN guess - 1 ELSE guess
 u AS (SELECT CASE WHEN v >= lo + ((down + 1) * w) / 40.0 AND down < 39 THEN down + 2 ELSE down + 1 END AS bin FROM d
       UNION ALL SELECT 40 FROM v, m WHERE hi = lo),
 c AS (SELECT bin, count(*) AS n FROM u GROUP BY bin)
-SELECT CAST(b AS INTEGER) AS bin, lo + CAST(b - 1 AS DOUBLE) * ((hi - lo) / 40.0) AS lo,
-       lo + CAST(b AS DOUBLE) * ((hi - lo) / 40.0) AS hi, coalesce(c.n, 0) AS n
+SELECT CAST(b AS INTEGER) AS bin, {edge.format("lo + CAST(b - 1 AS DOUBLE) * ((hi - lo) / 40.0)")} AS lo,
+       {edge.format("lo + CAST(b AS DOUBLE) * ((hi - lo) / 40.0)")} AS hi, coalesce(c.n, 0) AS n
 FROM m, range(1, 41) t(b) LEFT JOIN c ON c.bin = t.b WHERE m.n > 0"""
+
+
+LEAD_TIME_HISTOGRAM_SQL = _sql_histogram(
+    "CAST(actual_lead_time_days AS DOUBLE)", "actual_lead_time_days IS NOT NULL", "{}"
+)
+
+UNIT_PRICE_LOG_HISTOGRAM_SQL = _sql_histogram("log10(CAST(unit_price AS DOUBLE))", "unit_price > 0", "pow(10.0, {})")
+
+
+def _sql_table_profile(schema) -> str:
+    rows = "\nUNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"count({f.name}) AS non_null, count(*) AS row_count FROM clean"
+        for i, f in enumerate(schema.fields)
+    )
+    return f"SELECT CAST(position AS INTEGER) AS position, column_name, data_type, non_null, row_count FROM ({rows})"
+
+
+RAW_MISSING_SUMMARY_SQL = _sql_missing(RAW_COLUMNS, "shipment_lines")
+
+TABLE_PROFILE_SQL = _sql_table_profile(CLEAN_SCHEMA)

@@ -76,48 +76,20 @@ def runnable_text(cleaned: Column) -> Column:
     return F.regexp_replace(strip_whitespace(cleaned), r";+\z", "")
 
 
-# Reference SQL for DuckDB over ``assistant_requests``: how often each
-# screening outcome occurs, with the same rules written independently.
-SCREENING_REASON_COUNTS_SQL = r"""
-WITH one AS (SELECT DISTINCT ON (request_id) request_id, response_text FROM assistant_requests),
-stripped AS (
-  SELECT request_id,
-         regexp_replace(regexp_replace(regexp_replace(response_text, '^\s+|\s+$', '', 'g'),
-                                       '(?m)^```sql\s*|\s*```$', '', 'g'), '^\s+|\s+$', '', 'g') AS cleaned
-  FROM one
-),
-u AS (
-  SELECT request_id, coalesce(cleaned, '') AS t,
-         regexp_replace(upper(coalesce(cleaned, '')), '^\s+|\s+$', '', 'g') AS up
-  FROM stripped
-)
-SELECT CASE
-  WHEN NOT starts_with(up, 'SELECT') THEN 'Rejected: query does not start with SELECT.'
-  WHEN contains(up, 'DROP') THEN 'Rejected: query contains blocked keyword ''DROP''.'
-  WHEN contains(up, 'DELETE') THEN 'Rejected: query contains blocked keyword ''DELETE''.'
-  WHEN contains(up, 'UPDATE') THEN 'Rejected: query contains blocked keyword ''UPDATE''.'
-  WHEN contains(up, 'INSERT') THEN 'Rejected: query contains blocked keyword ''INSERT''.'
-  WHEN contains(up, 'ALTER') THEN 'Rejected: query contains blocked keyword ''ALTER''.'
-  WHEN contains(up, 'TRUNCATE') THEN 'Rejected: query contains blocked keyword ''TRUNCATE''.'
-  WHEN contains(up, 'GRANT') THEN 'Rejected: query contains blocked keyword ''GRANT''.'
-  WHEN contains(up, 'REVOKE') THEN 'Rejected: query contains blocked keyword ''REVOKE''.'
-  WHEN contains(up, 'CREATE') THEN 'Rejected: query contains blocked keyword ''CREATE''.'
-  WHEN contains(up, 'EXECUTE') THEN 'Rejected: query contains blocked keyword ''EXECUTE''.'
-  WHEN contains(up, 'CALL') THEN 'Rejected: query contains blocked keyword ''CALL''.'
-  WHEN contains(up, ';--') THEN 'Rejected: query contains blocked keyword '';--''.'
-  WHEN contains(up, '/*') THEN 'Rejected: query contains blocked keyword ''/*''.'
-  WHEN contains(regexp_replace(regexp_replace(t, '^\s+|\s+$', '', 'g'), ';+$', ''), ';')
-    THEN 'Rejected: multiple statements not allowed.'
-  ELSE 'OK' END AS reason,
-  count(*) AS requests
-FROM u GROUP BY 1"""
-
 # Java's Unicode whitespace class, spelled out for engines whose \s is ASCII only.
 _WHITESPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-_DUCKDB_STRIPPED = (
-    f"regexp_replace(regexp_replace(regexp_replace(response_text, '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g'), "
-    f"'(?m)^```sql{_WHITESPACE}*|{_WHITESPACE}*```$', '', 'g'), '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g')"
+
+def _duckdb_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g')"
+
+
+_DUCKDB_STRIPPED = _duckdb_trim(
+    f"regexp_replace({_duckdb_trim('response_text')}, '(?m)^```sql{_WHITESPACE}*|{_WHITESPACE}*```$', '', 'g')"
+)
+
+_DUCKDB_BLOCKED = "\n".join(
+    f"  WHEN contains(up, '{k}') THEN 'Rejected: query contains blocked keyword ''{k}''.'" for k in BLOCKED_KEYWORDS
 )
 
 # Reference SQL for DuckDB over ``assistant_requests``: each request's reply
@@ -125,3 +97,20 @@ _DUCKDB_STRIPPED = (
 STRIP_SQL_FENCES_SQL = f"""
 SELECT request_id, {_DUCKDB_STRIPPED} AS cleaned_sql
 FROM (SELECT DISTINCT ON (request_id) request_id, response_text FROM assistant_requests)"""
+
+# Each request's reply labelled with the first failing screening rule, or OK.
+SCREEN_GENERATED_SQL_SQL = f"""
+WITH s AS ({STRIP_SQL_FENCES_SQL}),
+u AS (SELECT request_id, cleaned_sql, coalesce(cleaned_sql, '') AS t, {_duckdb_trim("upper(coalesce(cleaned_sql, ''))")} AS up FROM s),
+r AS (
+  SELECT request_id, cleaned_sql, CASE
+  WHEN NOT starts_with(up, 'SELECT') THEN 'Rejected: query does not start with SELECT.'
+{_DUCKDB_BLOCKED}
+  WHEN contains(regexp_replace({_duckdb_trim("t")}, ';+$', ''), ';') THEN 'Rejected: multiple statements not allowed.'
+  ELSE 'OK' END AS reason
+  FROM u
+)
+SELECT request_id, cleaned_sql, reason = 'OK' AS valid, reason FROM r"""
+
+# How often each screening outcome occurs across the logged requests.
+SCREENING_REASON_COUNTS_SQL = f"SELECT reason, count(*) AS requests FROM ({SCREEN_GENERATED_SQL_SQL}) GROUP BY reason"

@@ -68,6 +68,8 @@ CASES = {
     "correlation_matrix": (profiling.correlation_matrix, profile.CORRELATION_MATRIX_SQL),
     "top_correlations": (profiling.top_correlations, profile.TOP_CORRELATIONS_SQL),
     "lead_time_histogram": (profiling.lead_time_histogram, profile.LEAD_TIME_HISTOGRAM_SQL),
+    "unit_price_log_histogram": (profiling.unit_price_log_histogram, profile.UNIT_PRICE_LOG_HISTOGRAM_SQL),
+    "table_profile": (profiling.table_profile, profile.TABLE_PROFILE_SQL),
 }
 
 RAW_CASES = {
@@ -76,6 +78,9 @@ RAW_CASES = {
     "screening_reason_counts": (assistant.screening_reason_counts, screening.SCREENING_REASON_COUNTS_SQL),
     "strip_sql_fences": (assistant.strip_sql_fences, screening.STRIP_SQL_FENCES_SQL),
     "build_clean_shipments": (build.build_clean_shipments, cleaning.CLEAN_SHIPMENTS_SQL),
+    "load_raw_shipments": (build.load_raw_shipments, cleaning.LOAD_RAW_SHIPMENTS_SQL),
+    "raw_missing_summary": (build.raw_missing_summary, profile.RAW_MISSING_SUMMARY_SQL),
+    "screen_generated_sql": (assistant.screen_generated_sql, screening.SCREEN_GENERATED_SQL_SQL),
     "cast_failures": (build.cast_failures, cleaning.CAST_FAILURES_SQL),
     "dedupe_removed_rows": (build.dedupe_removed_rows, cleaning.DEDUPE_REMOVED_ROWS_SQL),
     "stale_feed_records": (feed_jobs.stale_feed_records, feed.STALE_FEED_RECORDS_SQL),
