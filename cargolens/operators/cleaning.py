@@ -175,24 +175,46 @@ def key_violations(df: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+# Removed copies of one row are emitted in pieces of at most this many rows.
+_EMIT_CHUNK = 100_000
+
+
 def dedupe_removed_rows(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id") -> DataFrame:
     """Audit of deduplication: one row per raw line dropped, with the id kept in its place.
 
-    Each raw row gets a row tag; the kept row of a key is the smallest
-    (NULL-last id, tag) pair, found by a partial aggregation that a hot key
-    cannot overload. Every other raw row of the key is reported, exact
-    repeats of the kept row included, so the output count plus the clean
-    count equals the raw count.
+    Raw rows are counted per key, id and row digest (a partial aggregation,
+    so a key or a group of copies holding a large share of the rows is
+    combined before the shuffle), the kept row of each key is found as in
+    ``dedupe_keep_first``, and every counted row is reported except one
+    copy of the kept row. Exact repeats of the kept row therefore appear
+    with removed_id equal to kept_id, and the output count plus the clean
+    count equals the raw count. Large groups of copies are emitted in
+    bounded pieces rather than as one array.
     """
-    tagged = raw.select(*keys, F.col(id_col).alias("_id"), F.monotonically_increasing_id().alias("_tag"))
-    first = F.min(F.struct(F.col("_id").isNull().alias("null_id"), F.col("_id").alias("id"), F.col("_tag").alias("tag")))
-    kept = tagged.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(first.alias("_kept"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    return (
-        tagged.join(kept, cond, "inner")
-        .where(F.col("_tag") != F.col("_kept.tag"))
-        .select(F.col("_id").alias("removed_id"), F.col("_kept.id").alias("kept_id"))
+    others = [c for c in raw.columns if c != id_col]
+    key_cols = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    counted = raw.groupBy(*key_cols, F.col(id_col).alias("_id"), row_fingerprint(others).alias("_fp")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    kept = dedupe_keep_first(raw, keys, id_col).select(
+        *[F.col(k).alias(f"_kept_key{i}") for i, k in enumerate(keys)],
+        F.col(id_col).alias("_kept_id"),
+        row_fingerprint(others).alias("_kept_fp"),
+    )
+    cond = [F.col(f"_key{i}").eqNullSafe(F.col(f"_kept_key{i}")) for i in range(len(keys))]
+    is_kept = F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_fp") == F.col("_kept_fp"))
+    removed = counted.join(kept, cond, "inner").select(
+        "_id", "_kept_id", (F.col("_n") - F.when(is_kept, 1).otherwise(0)).alias("_m")
+    ).where(F.col("_m") > 0)
+    chunk = F.lit(_EMIT_CHUNK)
+    pieces = removed.select(
+        "_id", "_kept_id", "_m", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk).cast("long"))).alias("_k")
     )
+    return pieces.select(
+        F.col("_id").alias("removed_id"),
+        F.col("_kept_id").alias("kept_id"),
+        F.explode(F.array_repeat(F.lit(1), F.least(chunk, F.col("_m") - F.col("_k") * chunk).cast("int"))).alias("_one"),
+    ).drop("_one")
 
 
 def _duckdb_date(c: str) -> str:

@@ -93,7 +93,7 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
                 F.lit("ok").alias("status"),
                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("result_row"),
             )
-            rows.write.parquet(f"{target}/statement={i}")
+            rows.write.parquet(f"{target}/result_{i:06d}")
             return None
         except (PySparkException, Py4JJavaError) as exc:
             return sql, f"error: {str(exc).strip().splitlines()[0]}"
@@ -104,7 +104,7 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
     schema = "statement string, status string, result_row string"
     out = literal_rows(spark, [(sql, status, None) for sql, status in failures], schema)
     if len(failures) < len(statements):
-        out = out.unionByName(spark.read.schema(schema).parquet(target))
+        out = out.unionByName(spark.read.schema(schema).parquet(f"{target}/result_*"))
     return out
 
 

@@ -121,3 +121,10 @@ def test_csv_empty_fields_quotes_and_bad_rows(spark, scratch):
         f.write("x1" + "," * 32 + "\n")
     with pytest.raises(Exception):
         read_raw_csv(spark, not_int).collect()
+
+
+def test_removed_copies_are_emitted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "_EMIT_CHUNK", 2)
+    rows = [{"id": 4, "project_code": "P"}] * 7 + [{"id": 9, "project_code": "P"}] * 3 + [{"id": None}] * 2
+    got = sorted((r[0] or 0, r[1] or 0) for r in cleaning.dedupe_removed_rows(raw_frame(spark, rows)).collect())
+    assert got == [(0, 0)] + [(4, 4)] * 6 + [(9, 4)] * 3
