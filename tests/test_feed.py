@@ -190,3 +190,23 @@ def test_raw_snapshot_survives_failed_write(spark, raw, scratch):
         replace_table(broken, table)
     assert read_snapshot(spark, table).count() == raw.count()
 
+
+
+def test_stale_records_with_a_hot_line_match_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    feed_id = 0
+    for line in range(40):
+        # Line 7 is made up as a hot line with many versions, spread over several range partitions.
+        versions = 300 if line == 7 else rng.randint(1, 4)
+        for _ in range(versions):
+            feed_id += 1
+            extracted = T0 + dt.timedelta(minutes=rng.randint(0, 5000))
+            received = extracted + dt.timedelta(minutes=rng.randint(0, 3000))
+            rows.append((feed_id, extracted, received, line) + (None,) * 32)
+    df = spark.createDataFrame(rows, FEED_SCHEMA)
+    got = sorted(r["feed_id"] for r in feed.stale_records(df, partitions=16).collect())
+    expected = sorted(a[0] for a in rows if any(b[3] == a[3] and b[1] > a[1] and b[2] < a[2] for b in rows))
+    assert got == expected and len(got) > 100
