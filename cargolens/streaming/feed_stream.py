@@ -21,9 +21,11 @@ from its checkpoint and neither loses nor repeats records.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,10 @@ from cargolens.operators.cleaning import duckdb_clean_sql, clean_rows, with_firs
 from cargolens.operators.kpi import OTD_BY_COUNTRY_SQL
 from cargolens.schema import FEED_SCHEMA
 
+# The state functions below run in Python workers. Shipping this module's
+# functions by value means the workers need pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED_TIMING = ["feed_id", "extracted_at", "received_at"]
 
 # How far behind the newest arrival a repeated delivery may come and still
