@@ -27,6 +27,10 @@ class KeyViolationError(RuntimeError):
     """The kept lines have NULL or repeated ids; the fact table was not written."""
 
 
+class CastFailureError(RuntimeError):
+    """A strict build met values it cannot parse; the fact table was not written."""
+
+
 @dataclass
 class BuildResult:
     clean: DataFrame
@@ -68,7 +72,7 @@ def raw_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_check(raw_lines(spark, source_dir))
 
 
-def build_clean_table(raw: DataFrame, target: str) -> BuildResult:
+def build_clean_table(raw: DataFrame, target: str, strict: bool = False) -> BuildResult:
     """Deduplicate, check, clean and write the fact table under ``target``.
 
     The kept raw lines are staged once; the key check, the list of
@@ -76,7 +80,10 @@ def build_clean_table(raw: DataFrame, target: str) -> BuildResult:
     three jobs running side by side from the staged lines. The fact table
     is committed only after the key check passes; otherwise
     ``KeyViolationError`` is raised and the previous fact table stays
-    current. Unparseable values become NULL in the fact table.
+    current. Unparseable values become NULL in the fact table and are
+    listed in the cast-failure table; with ``strict`` any such value stops
+    the build before the fact table is committed, raising
+    ``CastFailureError``.
     """
     spark = raw.sparkSession
     staged_path = write_snapshot(cleaning.dedupe_keep_first(raw), f"{target}/staged_kept")
@@ -93,6 +100,10 @@ def build_clean_table(raw: DataFrame, target: str) -> BuildResult:
         sample, failures_table, (version, data) = violations.result(), failures.result(), staged_clean.result()
     if sample:
         raise KeyViolationError(f"kept lines break the id key, for example (id, n) = {sample}")
+    if strict:
+        bad = [tuple(r) for r in failures_table.limit(5).collect()]
+        if bad:
+            raise CastFailureError(f"values a strict build cannot parse, for example {bad}")
     commit_snapshot(spark, clean_root, version, data)
     return BuildResult(spark.read.parquet(data), failures_table)
 
