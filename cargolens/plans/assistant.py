@@ -66,23 +66,27 @@ def run_statement(spark: SparkSession, statement: str) -> DataFrame:
     return spark.sql(row["runnable"])
 
 
+# Statements handed to the driver, parsed and submitted together.
+STATEMENT_BATCH = 64
+
+
 def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str) -> DataFrame:
     """Run every distinct valid statement of a screened log against the published views.
 
     Each statement's result is stored under ``target`` as rows of JSON; a
     statement Spark cannot parse or run, such as one dividing by zero,
-    gives one row with its error instead of stopping the others. The
-    statements are parsed one by one on the driver, which sees only their
-    distinct texts, never the data.
+    gives one row with its error instead of stopping the others. Statement
+    texts reach the driver, where Spark parses SQL, in batches streamed
+    from the executors, so the driver never holds the whole log; each
+    batch's statements run side by side.
     """
-    statements = [
-        r["runnable"]
-        for r in screened.where(F.col("valid"))
+    schema = "statement string, status string, result_row string"
+    distinct = (
+        screened.where(F.col("valid"))
         .select(screening.runnable_text(F.col("cleaned_sql")).alias("runnable"))
         .distinct()
         .orderBy("runnable")
-        .collect()
-    ]
+    )
 
     def run(item: tuple[int, str]) -> tuple[str, str] | None:
         i, sql = item
@@ -93,19 +97,34 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
                 F.lit("ok").alias("status"),
                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("result_row"),
             )
-            rows.write.parquet(f"{target}/result_{i:06d}")
+            rows.write.parquet(f"{target}/result_{i:09d}")
             return None
         except (PySparkException, Py4JJavaError) as exc:
             return sql, f"error: {str(exc).strip().splitlines()[0]}"
 
-    # Each statement is its own small job; several threads submit them side by side.
+    def flush(batch: list[tuple[int, str]], pool: ThreadPoolExecutor) -> None:
+        failures = [f for f in pool.map(run, batch) if f is not None]
+        if failures:
+            literal_rows(spark, [(sql, status, None) for sql, status in failures], schema).write.parquet(
+                f"{target}/result_{batch[0][0]:09d}_errors"
+            )
+
+    batch: list[tuple[int, str]] = []
     with ThreadPoolExecutor(max_workers=8) as pool:
-        failures = [f for f in pool.map(run, enumerate(statements)) if f is not None]
-    schema = "statement string, status string, result_row string"
-    out = literal_rows(spark, [(sql, status, None) for sql, status in failures], schema)
-    if len(failures) < len(statements):
-        out = out.unionByName(spark.read.schema(schema).parquet(f"{target}/result_*"))
-    return out
+        for i, row in enumerate(distinct.toLocalIterator()):
+            batch.append((i, row["runnable"]))
+            if len(batch) == STATEMENT_BATCH:
+                flush(batch, pool)
+                batch = []
+        if batch:
+            flush(batch, pool)
+    written = literal_rows(spark, [], schema)
+    try:
+        return written.unionByName(spark.read.schema(schema).parquet(f"{target}/result_*"))
+    except PySparkException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return written
+        raise
 
 
 def ad_hoc_sql(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

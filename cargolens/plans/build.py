@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from cargolens.operators import cleaning, profile, quality
 from cargolens.plans.inputs import clean_lines, raw_lines
 from cargolens.session import run_dir
-from cargolens.sources.tables import commit_snapshot, read_raw_csv, replace_table, stage_snapshot, write_snapshot
+from cargolens.sources.tables import (
+    SHIPMENT_LINES,
+    commit_snapshot,
+    read_raw_csv,
+    read_shipment_lines,
+    replace_table,
+    stage_snapshot,
+    table_path,
+    write_snapshot,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +60,8 @@ def load_raw(raw: DataFrame, target: str) -> tuple[DataFrame, int]:
 
 def load_raw_shipments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw line extract into the raw table under the declared schema, values untouched."""
-    stored, _ = load_raw(raw_lines(spark, source_dir), target or run_dir(spark, "raw_shipments"))
+    extract = read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES))
+    stored, _ = load_raw(extract, target or run_dir(spark, "raw_shipments"))
     return stored
 
 
@@ -68,8 +78,11 @@ def load_check(raw: DataFrame, n: int = 5) -> DataFrame:
 
 
 def raw_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sanity check after the load: total row count plus a five-row sample."""
-    return load_check(raw_lines(spark, source_dir))
+    """Sanity check after the load: total row count plus a five-row sample.
+
+    It reads the extract as stored: a sample and a count need no spreading.
+    """
+    return load_check(read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES)))
 
 
 def build_clean_table(raw: DataFrame, target: str, strict: bool = False) -> BuildResult:
