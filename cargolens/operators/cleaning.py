@@ -182,13 +182,14 @@ _EMIT_CHUNK = 100_000
 def dedupe_removed_rows(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id") -> DataFrame:
     """Audit of deduplication: one row per raw line dropped, with the id kept in its place.
 
-    Raw rows are counted per key, id and row digest (a partial aggregation,
-    so a key or a group of copies holding a large share of the rows is
-    combined before the shuffle), the kept row of each key is found as in
-    ``dedupe_keep_first``, and every counted row is reported except one
-    copy of the kept row. Exact repeats of the kept row therefore appear
-    with removed_id equal to kept_id, and the output count plus the clean
-    count equals the raw count. Large groups of copies are emitted in
+    Raw rows are counted per key, id and row digest, and the kept group of
+    each key is the smallest (NULL-last id, digest) among those counts, the
+    same row ``dedupe_keep_first`` keeps. Both steps are partial
+    aggregations, so a key or a group of copies holding a large share of
+    the rows is combined before it is shuffled. Every counted row is then
+    reported except one copy of the kept row: exact repeats of the kept row
+    appear with removed_id equal to kept_id, and the output count plus the
+    clean count equals the raw count. Large groups of copies are emitted in
     bounded pieces rather than as one array.
     """
     others = [c for c in raw.columns if c != id_col]
@@ -196,15 +197,12 @@ def dedupe_removed_rows(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: s
     counted = raw.groupBy(*key_cols, F.col(id_col).alias("_id"), row_fingerprint(others).alias("_fp")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    kept = dedupe_keep_first(raw, keys, id_col).select(
-        *[F.col(k).alias(f"_kept_key{i}") for i, k in enumerate(keys)],
-        F.col(id_col).alias("_kept_id"),
-        row_fingerprint(others).alias("_kept_fp"),
-    )
+    first = F.min(F.struct(F.col("_id").isNull().alias("null_id"), F.col("_id").alias("id"), F.col("_fp").alias("fp")))
+    kept = counted.groupBy(*[F.col(f"_key{i}").alias(f"_kept_key{i}") for i in range(len(keys))]).agg(first.alias("_kept"))
     cond = [F.col(f"_key{i}").eqNullSafe(F.col(f"_kept_key{i}")) for i in range(len(keys))]
-    is_kept = F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_fp") == F.col("_kept_fp"))
+    is_kept = F.col("_id").eqNullSafe(F.col("_kept.id")) & (F.col("_fp") == F.col("_kept.fp"))
     removed = counted.join(kept, cond, "inner").select(
-        "_id", "_kept_id", (F.col("_n") - F.when(is_kept, 1).otherwise(0)).alias("_m")
+        "_id", F.col("_kept.id").alias("_kept_id"), (F.col("_n") - F.when(is_kept, 1).otherwise(0)).alias("_m")
     ).where(F.col("_m") > 0)
     chunk = F.lit(_EMIT_CHUNK)
     pieces = removed.select(
