@@ -46,10 +46,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A large input already scans as many partitions and is returned as is,
     without an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) read the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_shipment_lines(spark: SparkSession, path: str) -> DataFrame:
