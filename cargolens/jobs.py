@@ -38,6 +38,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "freight_by_mode_above_value": kpis.freight_by_mode_above_value,
     "cost_per_kg_vs_ocean": kpis.cost_per_kg_vs_ocean,
     "monthly_otd_rate": kpis.monthly_otd_rate,
+    "otd_by_vendor_mode": kpis.otd_by_vendor_mode,
+    "freight_cost_trend_by_mode": kpis.freight_cost_trend_by_mode,
     "top_vendor_spend_share": kpis.top_vendor_spend_share,
     "vendor_lead_time_slip": kpis.vendor_lead_time_slip,
     "monthly_trend_yoy": kpis.monthly_trend_yoy,

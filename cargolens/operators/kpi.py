@@ -178,6 +178,34 @@ def otd_by_country_mode(clean: DataFrame) -> DataFrame:
     )
 
 
+def otd_by_vendor_mode(clean: DataFrame) -> DataFrame:
+    """On-time delivery for each vendor and shipment mode pair.
+
+    Set beside the vendor scorecard, it tells a supplier that is late on
+    every mode from a mode that is late for every supplier.
+    """
+    return clean.groupBy("vendor", "shipment_mode").agg(
+        F.count(F.lit(1)).alias("total_shipments"),
+        count_yes("is_on_time").alias("on_time_shipments"),
+        on_time_rate().alias(RATE),
+    )
+
+
+def freight_cost_trend_by_mode(clean: DataFrame) -> DataFrame:
+    """Mean freight cost per kilogram per shipment mode and order month.
+
+    Only lines with a cost per kilogram count; months without such lines
+    are absent. It shows whether the premium of a fast mode moves over time.
+    """
+    priced = clean.where(F.col("freight_cost_per_kg").isNotNull() & F.col("po_sent_to_vendor_date").isNotNull())
+    return priced.groupBy(
+        F.trunc("po_sent_to_vendor_date", "month").alias("order_month"), "shipment_mode"
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_mean("freight_cost_per_kg", 2).alias("avg_freight_cost_per_kg"),
+    )
+
+
 def monthly_otd_rate(clean: DataFrame) -> DataFrame:
     """On-time delivery by the month deliveries were scheduled."""
     return (
@@ -495,3 +523,13 @@ SELECT t.order_month, t.shipment_count, t.total_value_usd, p.shipment_count AS p
                  + abs(CAST(p.total_value_usd * 100 AS HUGEINT))) // (2 * abs(CAST(p.total_value_usd * 100 AS HUGEINT)))) / 100.0
                  AS DECIMAL(18,2)) END AS value_change_pct
 FROM t LEFT JOIN t AS p ON p.order_month = CAST(t.order_month - INTERVAL 12 MONTH AS DATE)"""
+
+OTD_BY_VENDOR_MODE_SQL = f"""
+SELECT vendor, shipment_mode, count(*) AS total_shipments, count(CASE WHEN is_on_time = 'YES' THEN 1 END) AS on_time_shipments,
+       {_sql_rate()} AS on_time_delivery_rate_pct
+FROM clean GROUP BY vendor, shipment_mode"""
+
+FREIGHT_COST_TREND_BY_MODE_SQL = f"""
+SELECT CAST(date_trunc('month', po_sent_to_vendor_date) AS DATE) AS order_month, shipment_mode, count(*) AS lines,
+       {_sql_mean("freight_cost_per_kg", 2)} AS avg_freight_cost_per_kg
+FROM clean WHERE freight_cost_per_kg IS NOT NULL AND po_sent_to_vendor_date IS NOT NULL GROUP BY 1, 2"""

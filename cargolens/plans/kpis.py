@@ -87,6 +87,16 @@ def otd_by_country_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi.otd_by_country_mode(clean_lines(spark, source_dir))
 
 
+def otd_by_vendor_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time delivery per vendor and shipment mode."""
+    return kpi.otd_by_vendor_mode(clean_lines(spark, source_dir))
+
+
+def freight_cost_trend_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean freight cost per kilogram per shipment mode."""
+    return kpi.freight_cost_trend_by_mode(clean_lines(spark, source_dir))
+
+
 def monthly_otd_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """On-time delivery by scheduled delivery month."""
     return kpi.monthly_otd_rate(clean_lines(spark, source_dir))

@@ -61,6 +61,8 @@ CASES = {
     "cost_per_kg_vs_ocean": (kpis.cost_per_kg_vs_ocean, kpi.COST_PER_KG_VS_OCEAN_SQL),
     "top_vendor_spend_share": (kpis.top_vendor_spend_share, kpi.TOP_VENDOR_SPEND_SHARE_SQL),
     "monthly_trend_yoy": (kpis.monthly_trend_yoy, kpi.MONTHLY_TREND_YOY_SQL),
+    "otd_by_vendor_mode": (kpis.otd_by_vendor_mode, kpi.OTD_BY_VENDOR_MODE_SQL),
+    "freight_cost_trend_by_mode": (kpis.freight_cost_trend_by_mode, kpi.FREIGHT_COST_TREND_BY_MODE_SQL),
     "describe_numeric": (profiling.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
     "iqr_outliers": (profiling.iqr_outliers, profile.IQR_OUTLIERS_SQL),
     "iqr_outlier_rows": (profiling.iqr_outlier_rows, profile.IQR_OUTLIER_ROWS_SQL),
