@@ -1,4 +1,8 @@
-"""Single-value cases of the text, date and number rules, and the CSV loader."""
+"""Single-value cases of the text, date and number rules, and the CSV loader.
+
+All values, including the malformed dates, numbers and CSV rows, are made up
+for the test.
+"""
 
 from __future__ import annotations
 
