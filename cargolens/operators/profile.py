@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,19 +122,21 @@ def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
 
     Each column's statistics are computed in their own group, so the
     columns are summarized in parallel and every aggregate stays small.
+    Exact quartiles come from ``ranked_quantiles``; sketched ones are
+    computed in the same aggregation.
     """
-    stats = (
-        _long_values(df, cols)
-        .groupBy("pos")
-        .agg(
-            F.count("v").alias("count"),
-            (F.sum("d") / F.count("d")).cast("double").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            quartiles(F.col("v")).alias("q"),
-            F.max("v").alias("max"),
-        )
-    )
+    long = _long_values(df, cols)
+    aggs = [
+        F.count("v").alias("count"),
+        (F.sum("d") / F.count("d")).cast("double").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ]
+    if quartiles is exact_quartiles:
+        stats = long.groupBy("pos").agg(*aggs).join(ranked_quantiles(long.select("pos", "v")), "pos", "left")
+    else:
+        stats = long.groupBy("pos").agg(*aggs, quartiles(F.col("v")).alias("q"))
     out = _column_grid(df.sparkSession, cols).join(stats, "pos", "left")
 
     def r(x: Column) -> Column:
@@ -153,6 +155,65 @@ def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
     )
 
 
+def ranked_quantiles(values: DataFrame, probs: list[float] = QUARTILES, partitions: int | None = None) -> DataFrame:
+    """Exact, linearly interpolated quantiles of (pos, v) rows, one array per pos.
+
+    The p-quantile of n sorted values sits at 0-based position (n - 1)·p,
+    interpolating between its two neighbours, as pandas computes it. No
+    task holds a whole column: values are counted per distinct value, the
+    distinct values are range-partitioned by (pos, v), each slice takes a
+    running count, and a small table of slice totals supplies the count
+    before each slice. The few target ranks are then matched against the
+    rank range each distinct value covers.
+    """
+    spark = values.sparkSession
+    n_parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    counts = values.where(F.col("v").isNotNull()).groupBy("pos", "v").agg(F.count(F.lit(1)).alias("w"))
+    ranged = counts.repartitionByRange(n_parts, "pos", "v").withColumn("_part", F.spark_partition_id())
+    running = F.sum("w").over(
+        Window.partitionBy("_part", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = ranged.withColumn("_cum", running)
+    slices = ranged.groupBy("_part", "pos").agg(F.sum("w").alias("_slice"))
+    before = F.sum("_slice").over(Window.partitionBy("pos").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = slices.select("_part", "pos", F.coalesce(before, F.lit(0)).alias("_before"), "_slice")
+    covered = local.join(offsets.drop("_slice"), ["_part", "pos"]).select(
+        "pos", "v", (F.col("_before") + F.col("_cum") - F.col("w")).alias("_lo"), (F.col("_before") + F.col("_cum")).alias("_hi")
+    )
+    totals = offsets.groupBy("pos").agg(F.sum("_slice").alias("n"))
+    targets = totals.select(
+        "pos",
+        "n",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), ((F.col("n") - 1).cast("double") * F.lit(float(p))).alias("h"))
+                    for i, p in enumerate(probs)
+                ]
+            )
+        ),
+    ).select(
+        F.col("pos").alias("_tpos"),
+        F.col("i").alias("_i"),
+        F.col("h").alias("_h"),
+        (F.floor("h") + 1).cast("long").alias("_r0"),
+        F.least(F.ceil("h") + 1, F.col("n")).cast("long").alias("_r1"),
+    )
+    # Each target rank falls in the rank range (lo, hi] of exactly one distinct value.
+    t = F.broadcast(targets)
+    low = covered.join(
+        t, (F.col("pos") == F.col("_tpos")) & (F.col("_r0") > F.col("_lo")) & (F.col("_r0") <= F.col("_hi"))
+    ).select(F.col("_tpos").alias("pos"), F.col("_i").alias("i"), F.col("_h").alias("h"), F.col("v").alias("_v0"))
+    high = covered.join(
+        t, (F.col("pos") == F.col("_tpos")) & (F.col("_r1") > F.col("_lo")) & (F.col("_r1") <= F.col("_hi"))
+    ).select(F.col("_tpos").alias("_hpos"), F.col("_i").alias("_hi_i"), F.col("v").alias("_v1"))
+    both = low.join(high, (F.col("pos") == F.col("_hpos")) & (F.col("i") == F.col("_hi_i")))
+    q = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (F.col("h") - F.floor("h"))
+    return both.groupBy("pos").agg(F.sort_array(F.collect_list(F.struct("i", q.alias("q")))).alias("_qs")).select(
+        "pos", F.transform("_qs", lambda x: x["q"]).alias("q")
+    )
+
+
 def exact_quartiles(c: Column) -> Column:
     """Linearly interpolated quartiles, as pandas computes them.
 
@@ -178,10 +239,12 @@ def approx_describe_numeric(df: DataFrame, cols: list[str] = DESCRIBE_COLUMNS) -
 
 
 def _fences(df: DataFrame, cols: list[str], k: float, quartiles) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(quartiles(_double(c)).alias(f"q{i}"))
-    wide = df.agg(*aggs)
+    if quartiles is _exact_q1_q3:
+        long = _long_values(df, cols).select("pos", "v")
+        q = ranked_quantiles(long, [0.25, 0.75])
+        wide = q.agg(*[F.max(F.when(F.col("pos") == i, F.col("q"))).alias(f"q{i}") for i in range(len(cols))])
+    else:
+        wide = df.agg(*[quartiles(_double(c)).alias(f"q{i}") for i, c in enumerate(cols)])
     out = []
     for i, _ in enumerate(cols):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[1]
@@ -191,6 +254,9 @@ def _fences(df: DataFrame, cols: list[str], k: float, quartiles) -> DataFrame:
 
 
 def _q1_q3(quartiles):
+    if quartiles is exact_quartiles:
+        return _exact_q1_q3
+
     def pick(c: Column) -> Column:
         q = quartiles(c)
         return F.array(q[0], q[2])
@@ -198,6 +264,11 @@ def _q1_q3(quartiles):
     return pick
 
 
+def _exact_q1_q3(c: Column) -> Column:
+    """Marker for the exact first and third quartiles, computed by ``ranked_quantiles``."""
+    return F.percentile(c, [0.25, 0.75])
+
+
 def _outside(value: Column, i: int) -> Column:
     return (value < F.col(f"lo{i}")) | (value > F.col(f"hi{i}"))
 

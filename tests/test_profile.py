@@ -177,3 +177,16 @@ def test_table_profile(df):
         (5, "k", "double"),
     ]
     assert {r["row_count"] for r in rows} == {400}
+
+
+def test_ranked_quantiles_match_numpy_across_partitions(spark):
+    rng = np.random.default_rng(11)
+    # Made-up values: one column with heavy repeats, one with a single value, one with two values.
+    a = rng.integers(0, 7, 1000).astype(float)
+    rows = [(0, float(v)) for v in a] + [(1, 5.0)] + [(2, 1.0), (2, 4.0)]
+    values = spark.createDataFrame(rows, "pos int, v double")
+    got = {r["pos"]: r["q"] for r in profile.ranked_quantiles(values, [0.1, 0.25, 0.5, 0.75, 0.9], partitions=13).collect()}
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    assert got[0] == pytest.approx(list(np.quantile(a, probs)))
+    assert got[1] == pytest.approx([5.0] * 5)
+    assert got[2] == pytest.approx(list(np.quantile([1.0, 4.0], probs)))
