@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import profile
 from cargolens.plans.inputs import clean_lines
+from cargolens.session import work_dir
+
+
+def _checkpointed(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
+    """The named clean columns, derived once and checkpointed to the shared work folder.
+
+    Quartile-based profiles read the clean lines in several passes (ranks,
+    then counts), so deriving them once is cheaper than once per pass.
+    """
+    work_dir(spark)
+    return clean_lines(spark, source_dir).select(*columns).checkpoint(eager=True)
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,7 +31,7 @@ def missing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary statistics with exact quartiles of the nine numeric columns."""
-    return profile.describe_numeric(clean_lines(spark, source_dir))
+    return profile.describe_numeric(_checkpointed(spark, source_dir, profile.DESCRIBE_COLUMNS))
 
 
 def approx_describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +41,7 @@ def approx_describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outlier counts by the 1.5 IQR rule with exact quartiles."""
-    return profile.iqr_outliers(clean_lines(spark, source_dir))
+    return profile.iqr_outliers(_checkpointed(spark, source_dir, profile.OUTLIER_COLUMNS))
 
 
 def approx_iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +51,7 @@ def approx_iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def iqr_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean lines and columns outside the IQR fences."""
-    return profile.iqr_outlier_rows(clean_lines(spark, source_dir))
+    return profile.iqr_outlier_rows(_checkpointed(spark, source_dir, ["id", *profile.OUTLIER_COLUMNS]))
 
 
 def top_countries(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
