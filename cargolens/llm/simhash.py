@@ -108,7 +108,8 @@ def group_bits(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
 
 def choose_thresholds(n: int, both: np.ndarray, max_distance: int = MAX_DISTANCE) -> list[tuple[list[int], int]]:
     """The parts to probe, each with its threshold, of the least expected work over all numbers of parts."""
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 2)
+    p = np.diag(both) / n
     differ = 2 * p * (1 - p)
     best: tuple[float, list[tuple[list[int], int]]] = (np.inf, [])
     for parts in range(1, max_distance + 2):
