@@ -29,7 +29,7 @@ from cargolens.session import run_dir
 
 DEPTH = 5
 #: Bytes of text that one task scores at a time.
-CHUNK_BYTES = 40 << 20
+CHUNK_BYTES = 32 << 20
 #: Contexts of one task share their last bytes; so many are left to the small table of short contexts.
 SHARED = 2
 END = b"\n"
@@ -66,7 +66,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     for k in range(6):
         shift += np.log(x + k)
     y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
