@@ -1,18 +1,12 @@
 """Structured Streaming jobs over the feed of line versions.
 
-Three continuous jobs read the feed folder as a file stream:
-
-* ``start_clean_feed`` cleans each record as it arrives and appends it to
-  a cleaned feed table. Repeated deliveries of a record are dropped by a
-  watermarked deduplication on feed_id, so state stays bounded.
-* ``start_otd_changes`` keeps, per line id, the latest version seen so far
-  in Spark's state store and emits signed changes to the on-time counts of
-  each country whenever a newer version replaces an older one. A late
-  record carrying an older version changes nothing. ``otd_from_changes``
-  sums the change log into current on-time delivery by country.
-* ``start_alert_changes`` keeps the same latest-version state and emits an
-  alert event whenever the latest version of a line becomes, or stops
-  being, overdue; ``current_alerts`` reads the open alerts from that log.
+* ``start_clean_feed`` cleans each record as it arrives and appends it to a
+  cleaned feed table, once for each feed_id however late a copy comes. The
+  feed_ids seen are kept in a state store on disk.
+* ``start_line_versions`` appends the fields of every line version that the
+  reports need to a log. ``otd_from_versions`` and ``current_alerts`` read
+  the latest version of each line from it, so a late record with an older
+  version changes nothing, whatever the order of arrival.
 
 Every sink is an append-only file sink with a checkpoint, which gives
 exactly-once output across stops and restarts: a restarted query resumes
@@ -21,55 +15,36 @@ from its checkpoint and neither loses nor repeats records.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cargolens.functions.numeric import rate_from_counts
-from cargolens.operators.cleaning import duckdb_clean_sql, clean_rows, with_first
-from cargolens.operators.kpi import OTD_BY_COUNTRY_SQL
+from cargolens.operators.cleaning import clean_rows, duckdb_clean_sql, with_first
+from cargolens.operators.kpi import OTD_BY_COUNTRY_SQL, otd_by_country
 from cargolens.schema import FEED_SCHEMA
 
-# The state functions below run in Python workers. Shipping this module's
-# functions by value means the workers need pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED_TIMING = ["feed_id", "extracted_at", "received_at"]
 
-# How far behind the newest arrival a repeated delivery may come and still
-# be recognised as a copy. Records are read in arrival order.
-DEFAULT_DEDUPE_DELAY = "30 days"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The feed folder as a stream of records under the declared schema."""
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed table at ``path``, one file or a folder of part files, as a stream of records."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file, which a stream refuses otherwise.
+    return reader.parquet(path if "*" in path else f"{path[:-1]}[{path[-1]}]")
 
 
-def cleaned_feed(records: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+def cleaned_feed(records: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a record, then apply the per-row cleaning rules.
 
     Works on a stream or a batch DataFrame; the output has the feed timing
     columns followed by the 38 clean columns.
     """
-    if records.isStreaming:
-        once = records.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["feed_id"])
-    else:
-        once = records.dropDuplicates(["feed_id"])
-    return clean_rows(once, keep=FEED_TIMING)
+    return clean_rows(records.dropDuplicates(["feed_id"]), keep=FEED_TIMING)
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -78,159 +53,66 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, proce
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(sink)
+    conf = df.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _STATE_ON_DISK)  # the query keeps the setting it starts with
+    try:
+        return writer.start(sink)
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def start_clean_feed(
-    records: DataFrame,
-    sink: str,
-    checkpoint: str,
-    available_now: bool = False,
-    processing_time: str | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    records: DataFrame, sink: str, checkpoint: str, available_now: bool = False, processing_time: str | None = None
 ) -> StreamingQuery:
     """Continuously clean feed records and append them to the cleaned feed table at ``sink``."""
-    return _start(cleaned_feed(records, dedupe_delay), sink, checkpoint, available_now, processing_time)
+    return _start(cleaned_feed(records), sink, checkpoint, available_now, processing_time)
 
 
-# Fields of a line's latest version kept in the state store.
-_STATE_SCHEMA = (
-    "extracted_at timestamp, received_at timestamp, feed_id long, country string, is_on_time string, "
+VERSION_SCHEMA = (
+    "id long, feed_id long, extracted_at timestamp, received_at timestamp, country string, is_on_time string, "
     "vendor string, shipment_mode string, scheduled_delivery_date date, delivered_to_client_date date"
 )
-
-OTD_CHANGE_SCHEMA = "country string, d_total long, d_yes long, d_known long"
-
-ALERT_EVENT_SCHEMA = (
-    "id long, extracted_at timestamp, received_at timestamp, feed_id long, active boolean, country string, "
-    "vendor string, shipment_mode string, scheduled_delivery_date date, days_overdue int, alerted_at timestamp"
-)
-
-_STATE_FIELDS = [f.split()[0] for f in _STATE_SCHEMA.split(", ")]
-
-
-def _versions(records: DataFrame) -> DataFrame:
-    """Row-cleaned versions with an id, reduced to the fields the state keeps."""
-    clean = clean_rows(records.where(F.col("id").isNotNull()), keep=FEED_TIMING)
-    return clean.select("id", *_STATE_FIELDS)
-
-
-def _plain(value):
-    """A pandas or NumPy scalar as the plain Python value the state store takes."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _newest(state: GroupState, batches: Iterator[pd.DataFrame]) -> tuple[tuple | None, tuple | None]:
-    """The stored latest version and the newest version after this batch, as tuples."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf[_STATE_FIELDS].itertuples(index=False, name=None):
-            row = tuple(_plain(v) for v in row)
-            if best is None or (row[0], row[1], row[2]) > (best[0], best[1], best[2]):
-                best = row
-    return old, best
-
-
-def _otd_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old, new = _newest(state, batches)
-    if new is None or (old is not None and old[2] == new[2]):
-        return
-    state.update(new)
-    changes = []
-    if old is not None:
-        changes.append((old[3], -1, -int(old[4] == "YES"), -int(old[4] is not None)))
-    changes.append((new[3], 1, int(new[4] == "YES"), int(new[4] is not None)))
-    yield pd.DataFrame(changes, columns=["country", "d_total", "d_yes", "d_known"])
-
-
-def otd_changes(records: DataFrame) -> DataFrame:
-    """Signed changes to per-country on-time counts as newer line versions arrive."""
-    return (
-        _versions(records)
-        .groupBy("id")
-        .applyInPandasWithState(_otd_changes, OTD_CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+_VERSION_FIELDS = [field.split()[0] for field in VERSION_SCHEMA.split(", ")]
 
 
-def otd_from_changes(changes: DataFrame) -> DataFrame:
-    """Current on-time delivery by country: the sum of all changes, countries with lines left."""
-    totals = changes.groupBy("country").agg(
-        F.sum("d_total").alias("total_shipments"), F.sum("d_yes").alias("on_time_shipments"), F.sum("d_known").alias("_known")
-    )
-    return totals.where(F.col("total_shipments") > 0).select(
-        "country",
-        F.col("total_shipments").cast("long"),
-        F.col("on_time_shipments").cast("long"),
-        rate_from_counts(F.col("on_time_shipments"), F.col("_known")).alias("on_time_delivery_rate_pct"),
-    )
+def line_versions(records: DataFrame) -> DataFrame:
+    """Row-cleaned line versions with an id, reduced to the fields that the reports use."""
+    return clean_rows(records.where(F.col("id").isNotNull()), keep=FEED_TIMING).select(*_VERSION_FIELDS)
 
 
-def start_otd_changes(
+def start_line_versions(
     records: DataFrame, sink: str, checkpoint: str, available_now: bool = False, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Continuously append per-country on-time count changes to the change log at ``sink``."""
-    return _start(otd_changes(records), sink, checkpoint, available_now, processing_time)
-
-
-def _alert_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old, new = _newest(state, batches)
-    if new is None or (old is not None and old[2] == new[2]):
-        return
-    state.update(new)
-    extracted, received, feed_id, country, _, vendor, mode, scheduled, delivered = new
-    arrival_day = received.date()
-    due = scheduled is not None
-    overdue = delivered is None and due and scheduled < arrival_day
-    days = (arrival_day - scheduled).days if overdue else None
-    event = {
-        "id": key[0],
-        "extracted_at": extracted,
-        "received_at": received,
-        "feed_id": feed_id,
-        "active": bool(overdue),
-        "country": country,
-        "vendor": vendor,
-        "shipment_mode": mode,
-        "scheduled_delivery_date": scheduled if due else None,
-        "days_overdue": days,
-        "alerted_at": received,
-    }
-    yield pd.DataFrame([event]).astype({"days_overdue": "Int32"})
-
-
-def alert_changes(records: DataFrame) -> DataFrame:
-    """Alert events: one whenever a line's latest version changes, saying whether it is overdue."""
-    return (
-        _versions(records)
-        .groupBy("id")
-        .applyInPandasWithState(_alert_changes, ALERT_EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+    """Continuously append line versions to the version log at ``sink``."""
+    return _start(line_versions(records), sink, checkpoint, available_now, processing_time)
 
 
-def current_alerts(events: DataFrame) -> DataFrame:
-    """Open alerts: lines whose latest event says the latest version is overdue."""
+def latest_of(versions: DataFrame) -> DataFrame:
+    """The latest version of each line: the last extracted, then received, then the highest feed_id."""
+    fields = F.struct(*[f for f in _VERSION_FIELDS if f != "id"])
     order = F.struct("extracted_at", "received_at", "feed_id")
-    fields = F.struct(
-        "active", "country", "vendor", "shipment_mode", "scheduled_delivery_date", "days_overdue", "alerted_at"
-    )
-    latest = events.groupBy("id").agg(F.max_by(fields, order).alias("e")).select("id", "e.*")
-    return latest.where(F.col("active")).select(
-        "id", "country", "vendor", "shipment_mode", "scheduled_delivery_date", "days_overdue", "alerted_at"
-    )
+    return versions.groupBy("id").agg(F.max_by(fields, order).alias("version")).select("id", "version.*")
 
 
-def start_alert_changes(
-    records: DataFrame, sink: str, checkpoint: str, available_now: bool = False, processing_time: str | None = None
-) -> StreamingQuery:
-    """Continuously append alert events for overdue lines to the event log at ``sink``."""
-    return _start(alert_changes(records), sink, checkpoint, available_now, processing_time)
+def otd_from_versions(versions: DataFrame) -> DataFrame:
+    """Current on-time delivery by country over the latest version of every line."""
+    return otd_by_country(latest_of(versions))
+
+
+def current_alerts(versions: DataFrame) -> DataFrame:
+    """Lines whose latest version had passed its scheduled day undelivered when it was received."""
+    received = F.to_date("received_at")
+    overdue = F.col("delivered_to_client_date").isNull() & (F.col("scheduled_delivery_date") < received)
+    return latest_of(versions).where(overdue).select(
+        "id",
+        "country",
+        "vendor",
+        "shipment_mode",
+        "scheduled_delivery_date",
+        F.datediff(received, "scheduled_delivery_date").alias("days_overdue"),
+        F.col("received_at").alias("alerted_at"),
+    )
 
 
 # Reference SQL for DuckDB over ``shipment_feed``, stating the final result

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.operators import cleaning, feed, kpi
+from cargolens.plans import feed as feed_jobs
 from cargolens.schema import FEED_SCHEMA, RAW_COLUMNS
 from cargolens.sources.tables import read_snapshot, replace_table
 from cargolens.streaming import feed_stream
@@ -150,8 +151,7 @@ def test_streams_survive_a_restart(spark, scratch):
 
     jobs = {
         "clean": feed_stream.start_clean_feed,
-        "otd": feed_stream.start_otd_changes,
-        "alerts": feed_stream.start_alert_changes,
+        "versions": feed_stream.start_line_versions,
     }
     for job, start in jobs.items():
         run(start, job)
@@ -164,17 +164,35 @@ def test_streams_survive_a_restart(spark, scratch):
     cleaned = spark.read.parquet(os.path.join(scratch, "clean", "sink"))
     assert sorted(r["feed_id"] for r in cleaned.collect()) == [10, 11, 12, 13, 14, 15, 16, 17]
 
-    changes = spark.read.schema(feed_stream.OTD_CHANGE_SCHEMA).parquet(os.path.join(scratch, "otd", "sink"))
-    got = {tuple(r) for r in feed_stream.otd_from_changes(changes).collect()}
+    versions = spark.read.schema(feed_stream.VERSION_SCHEMA).parquet(os.path.join(scratch, "versions", "sink"))
+    got = {tuple(r) for r in feed_stream.otd_from_versions(versions).collect()}
     assert got == _batch_otd_over_latest(spark, rows)
 
-    events = spark.read.schema(feed_stream.ALERT_EVENT_SCHEMA).parquet(os.path.join(scratch, "alerts", "sink"))
-    alerts = {r["id"]: r["days_overdue"] for r in feed_stream.current_alerts(events).collect()}
+    alerts = {r["id"]: r["days_overdue"] for r in feed_stream.current_alerts(versions).collect()}
     # Line 2's latest version is undelivered and was received 2024-02-01, 22 days after it was due.
     # Line 1's latest version is delivered; line 3's newer version is delivered; line 4's is delivered.
     assert alerts == {2: 22}
 
 
+def test_older_files_that_arrive_late_are_kept(spark, scratch, small_tables):
+    records = spark.read.schema(FEED_SCHEMA).parquet(os.path.join(small_tables, "shipment_feed.parquet"))
+    middle = records.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    source, sink, checkpoint = (os.path.join(scratch, name) for name in ("feed.parquet", "sink", "checkpoint"))
+    for half in (F.col("received_at") > middle, F.col("received_at") <= middle):
+        records.where(half).write.mode("append").parquet(source)
+        stream = feed_stream.read_feed_stream(spark, source)
+        feed_stream.start_clean_feed(stream, sink, checkpoint, available_now=True).awaitTermination()
+    assert spark.read.parquet(sink).count() == records.select("feed_id").distinct().count()
+
+
+def test_streams_read_a_table_of_part_files_like_one_file(spark, scratch, small_tables):
+    path = os.path.join(small_tables, "shipment_feed.parquet")
+    spark.read.parquet(path).repartition(3).write.parquet(os.path.join(scratch, "shipment_feed.parquet"))
+    for job in (feed_jobs.stream_otd_by_country, feed_jobs.stream_at_risk_alerts):
+        one = sorted(map(str, job(spark, small_tables).collect()))
+        assert one and one == sorted(map(str, job(spark, scratch).collect()))
+
+
 def test_batch_cleaning_of_feed_drops_copies(spark, records):
     cleaned = feed_stream.cleaned_feed(records)
     assert cleaned.count() == 8
@@ -207,6 +225,6 @@ def test_stale_records_with_a_hot_line_match_brute_force(spark):
             received = extracted + dt.timedelta(minutes=rng.randint(0, 3000))
             rows.append((feed_id, extracted, received, line) + (None,) * 32)
     df = spark.createDataFrame(rows, FEED_SCHEMA)
-    got = sorted(r["feed_id"] for r in feed.stale_records(df, partitions=16).collect())
+    got = sorted(r["feed_id"] for r in feed.stale_records(df).collect())
     expected = sorted(a[0] for a in rows if any(b[3] == a[3] and b[1] > a[1] and b[2] < a[2] for b in rows))
     assert got == expected and len(got) > 100
