@@ -8,7 +8,9 @@ replies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -49,9 +51,8 @@ def screening_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_statement(spark: SparkSession, statement: str) -> DataFrame:
     """Screen one ad hoc statement and, if it passes, run it with Spark SQL.
 
-    Raises ``RejectedStatement`` with the screening reason otherwise. The
-    screening is a text check; run statements from trusted callers only,
-    since a plain SELECT in Spark can still read files by path.
+    Raises ``RejectedStatement`` with the screening reason otherwise. A
+    statement can read tables and views, but no files by path.
     """
     row = (
         literal_rows(spark, [(statement,)], "sql string")
@@ -63,7 +64,28 @@ def run_statement(spark: SparkSession, statement: str) -> DataFrame:
     )
     if row["reason"] != screening.OK:
         raise RejectedStatement(row["reason"])
-    return spark.sql(row["runnable"])
+    with tables_only(spark):
+        return spark.sql(row["runnable"])
+
+
+@contextmanager
+def tables_only(spark: SparkSession) -> Iterator[None]:
+    """Statements analysed meanwhile cannot name a file's path as a table."""
+    setting = "spark.sql.runSQLOnFiles"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def result_rows(result: DataFrame) -> DataFrame:
+    """Each row as JSON with its NULLs; a column name that comes again gets its position added."""
+    names = [c if c not in result.columns[:i] else f"{c}_{i + 1}" for i, c in enumerate(result.columns)]
+    renamed = result.toDF(*[f"_{i}" for i in range(len(names))])
+    row = F.struct(*[F.col(f"_{i}").alias(name) for i, name in enumerate(names)])
+    return renamed.select(F.to_json(row, {"ignoreNullFields": "false"}).alias("result_row"))
 
 
 # Statements handed to the driver, parsed and submitted together.
@@ -92,11 +114,7 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
         i, sql = item
         try:
             result = spark.sql(sql)
-            rows = result.select(
-                F.lit(sql).alias("statement"),
-                F.lit("ok").alias("status"),
-                F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("result_row"),
-            )
+            rows = result_rows(result).select(F.lit(sql).alias("statement"), F.lit("ok").alias("status"), "result_row")
             rows.write.parquet(f"{target}/result_{i:09d}")
             return None
         except (PySparkException, Py4JJavaError) as exc:
@@ -110,7 +128,7 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
             )
 
     batch: list[tuple[int, str]] = []
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with tables_only(spark), ThreadPoolExecutor(max_workers=8) as pool:
         for i, row in enumerate(distinct.toLocalIterator()):
             batch.append((i, row["runnable"]))
             if len(batch) == STATEMENT_BATCH:

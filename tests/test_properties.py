@@ -58,7 +58,7 @@ def test_approx_quartiles_are_values_within_rank_bound(spark, folder, clean_pdf)
         n = len(values)
         assert r["count"] == n
         for p, key in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
-            ranks = np.nonzero(np.isclose(values, r[key], atol=0.006))[0] + 1
+            ranks = np.nonzero(np.isclose(values, r[key], rtol=1e-12, atol=0))[0] + 1
             assert ranks.size > 0, (r["column_name"], key)
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
 
@@ -128,13 +128,11 @@ def test_published_views_answer_sql(spark, folder, scratch):
 def test_ad_hoc_results_equal_running_each_statement(spark, folder, scratch):
     out = assistant.ad_hoc_sql(spark, folder, target=scratch)
     rows = out.collect()
-    screened = assistant.screened_requests(spark, folder).where("valid").count()
-    assert screened == 0 or rows
     ok = [r for r in rows if r["status"] == "ok"]
-    if ok:
-        statement = ok[0]["statement"]
-        direct = spark.sql(statement).select(F.to_json(F.struct("*")).alias("j")).collect()
-        assert sorted(r["j"] for r in direct) == sorted(r["result_row"] for r in ok if r["statement"] == statement)
+    assert ok
+    statement = ok[0]["statement"]
+    direct = spark.sql(statement).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("j")).collect()
+    assert sorted(r["j"] for r in direct) == sorted(r["result_row"] for r in ok if r["statement"] == statement)
 
 
 def test_describe_matches_duckdb_quantiles(spark, tables_root):

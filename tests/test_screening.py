@@ -6,11 +6,12 @@ The statements are made up for the test; none of them is run.
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cargolens.functions.text import strip_sql_fences
 from cargolens.operators import screening
-from cargolens.plans.assistant import RejectedStatement, run_statement
+from cargolens.plans.assistant import RejectedStatement, result_rows, run_statement
 
 CASES = [
     ("select country from t", screening.OK),
@@ -73,3 +74,13 @@ def test_run_statement_rejects_and_runs(spark):
     with pytest.raises(RejectedStatement):
         run_statement(spark, "DROP TABLE t")
     assert run_statement(spark, "SELECT 41 + 1 AS x;").collect()[0]["x"] == 42
+
+
+def test_statements_cannot_read_files_by_path(spark, small_tables):
+    with pytest.raises(AnalysisException):
+        run_statement(spark, f"SELECT * FROM parquet.`{small_tables}/nation.parquet`")
+
+
+def test_result_rows_keep_nulls_and_repeated_names(spark):
+    rows = result_rows(run_statement(spark, "SELECT 1 AS a, 2 AS a, NULL AS b")).collect()
+    assert [r["result_row"] for r in rows] == ['{"a":1,"a_2":2,"b":null}']
