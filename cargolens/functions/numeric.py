@@ -12,10 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cargolens.schema import DECIMAL
-
-# Ratios above this magnitude do not fit the reported decimal types.
-_LARGEST_RATIO = 1e15
+# Wide enough for money and for any 64-bit quantity.
+WIDE = T.DecimalType(25, 6)
 
 
 def _col(c: Column | str) -> Column:
@@ -34,20 +32,21 @@ def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     den = F.abs(denominator)
     quotient = F.call_function("div", F.abs(scaled) * F.lit(2) + den, den * F.lit(2))
     signed = (F.signum(scaled) * F.signum(denominator)).cast("long") * quotient
-    value = (signed.cast(T.DecimalType(38, 0)) / F.lit(10**places)).cast(T.DecimalType(18, places))
-    fits = F.abs(numerator.cast("double")) < F.abs(denominator.cast("double")) * F.lit(_LARGEST_RATIO)
+    value = (signed.cast(T.DecimalType(38, 0)) / F.lit(10**places)).try_cast(T.DecimalType(18, places))
+    # What the long quotient can hold; the cast above decides whether it fits the result.
+    fits = F.abs(numerator.cast("double")) < F.abs(denominator.cast("double")) * F.lit(9e18 / 10**places)
     return F.when((denominator != 0) & fits, value)
 
 
 def exact_mean(c: Column | str, places: int) -> Column:
     """Aggregate: mean of the non-NULL values, rounded once to ``places``."""
-    x = _col(c).cast(DECIMAL)
+    x = _col(c).cast(WIDE)
     return round_ratio(F.sum(x), F.count(x), places)
 
 
 def exact_sum(c: Column | str, places: int, precision: int = 22) -> Column:
     """Aggregate: sum of the non-NULL values rounded half away from zero; NULL if none."""
-    return F.round(F.sum(_col(c).cast(DECIMAL)), places).cast(T.DecimalType(precision, places))
+    return F.round(F.sum(_col(c).cast(WIDE)), places).cast(T.DecimalType(precision, places))
 
 
 def rounded_stddev(c: Column | str, places: int = 2) -> Column:

@@ -16,6 +16,7 @@ from cargolens.schema import (
     DATE_COLUMNS,
     DEDUPE_KEYS,
     MEASURE_COLUMNS,
+    MEASURED_COLUMNS,
     MONEY_COLUMNS,
     RAW_COLUMNS,
     TITLE_CASE_COLUMNS,
@@ -38,7 +39,9 @@ def row_fingerprint(columns: list[str]) -> Column:
     return F.md5(F.concat_ws("|", *fields))
 
 
-def dedupe_keep_first(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id") -> DataFrame:
+def dedupe_keep_first(
+    raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id", tie_breaks: list[list[str]] | None = None
+) -> DataFrame:
     """Keep one row per key: the lowest id, NULL last, comparing the raw text exactly.
 
     Case and spaces count, so 'SO-1' and 'SO-1 ' are different keys, and
@@ -46,9 +49,16 @@ def dedupe_keep_first(raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str
     per-partition group limit before the shuffle, so a key holding a large
     share of the rows is cut to one row per input partition before it
     moves. Only the columns a consumer reads travel through the shuffle.
+
+    Rows of one key and id are told apart by the measured columns first,
+    then by the others. A consumer of measured columns alone passes them as
+    the only ``tie_breaks``: it gets the same values and need not read the
+    rest.
     """
-    others = [c for c in raw.columns if c != id_col]
-    order = [F.col(id_col).asc_nulls_last(), row_fingerprint(others).asc()]
+    if tie_breaks is None:
+        measured = [c for c in MEASURED_COLUMNS if c in raw.columns]
+        tie_breaks = [measured, [c for c in raw.columns if c != id_col and c not in measured]]
+    order = [F.col(id_col).asc_nulls_last(), *[row_fingerprint(columns).asc() for columns in tie_breaks]]
     w = Window.partitionBy(*keys).orderBy(*order)
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -120,6 +130,12 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
     return clean_rows(dedupe_keep_first(raw))
 
 
+def measured_shipments(raw: DataFrame) -> DataFrame:
+    """The columns of the fact table that KPIs and numeric profiles use, without reading the others."""
+    columns = ["id", *DEDUPE_KEYS, *MEASURED_COLUMNS, *CLEAN_COLUMNS[33:]]
+    return clean_rows(dedupe_keep_first(raw, tie_breaks=[MEASURED_COLUMNS])).select(*columns)
+
+
 def _parsed_for_checks() -> list[tuple[str, Column, Column]]:
     """(column, parsed value, text that must parse) for every column a strict build checks.
 
@@ -252,8 +268,11 @@ def _duckdb_ratio(num: str, den: str) -> str:
 
 def duckdb_clean_sql(source: str = "shipment_lines", dedupe: bool = True, keep: tuple[str, ...] = ()) -> str:
     """The cleaning rules in DuckDB SQL over ``source``, optionally without deduplication."""
-    fields = ", ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '-')" for c in RAW_COLUMNS if c != "id")
-    others = f"md5(concat_ws('|', {fields})) ASC"
+    def digest(columns: list[str]) -> str:
+        fields = ", ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '-')" for c in columns)
+        return f"md5(concat_ws('|', {fields})) ASC"
+
+    others = f"{digest(MEASURED_COLUMNS)}, {digest([c for c in RAW_COLUMNS if c != 'id' and c not in MEASURED_COLUMNS])}"
     typed = {k: k for k in keep}
     typed["id"] = "id"
     for c in BLANK_TO_NULL_COLUMNS:
@@ -296,12 +315,9 @@ SELECT
   {front}{", ".join(c for c in CLEAN_COLUMNS[:33])},
   CAST(datediff('day', po_sent_to_vendor_date, scheduled_delivery_date) AS INTEGER) AS planned_lead_time_days,
   CAST(datediff('day', po_sent_to_vendor_date, delivered_to_client_date) AS INTEGER) AS actual_lead_time_days,
-  CASE WHEN delivered_to_client_date IS NULL OR scheduled_delivery_date IS NULL THEN NULL
-       WHEN delivered_to_client_date <= scheduled_delivery_date THEN 'YES' ELSE 'NO' END AS is_on_time,
-  CASE WHEN line_item_value IS NULL OR line_item_value = 0 OR freight_cost_usd IS NULL THEN NULL
-       ELSE {_duckdb_ratio("freight_cost_usd * 100", "line_item_value")} END AS freight_pct_of_value,
-  CASE WHEN weight_kilograms IS NULL OR weight_kilograms = 0 OR freight_cost_usd IS NULL THEN NULL
-       ELSE {_duckdb_ratio("freight_cost_usd", "weight_kilograms")} END AS freight_cost_per_kg
+  if(delivered_to_client_date <= scheduled_delivery_date, 'YES', if(delivered_to_client_date > scheduled_delivery_date, 'NO', NULL)) AS is_on_time,
+  {_duckdb_ratio("freight_cost_usd * 100", "nullif(line_item_value, 0)")} AS freight_pct_of_value,
+  {_duckdb_ratio("freight_cost_usd", "nullif(weight_kilograms, 0)")} AS freight_cost_per_kg
 FROM standardized
 """
 

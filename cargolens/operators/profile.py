@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cargolens.functions.numeric import pearson, round_half_even
+from cargolens.functions.numeric import WIDE, pearson, round_half_even
 from cargolens.schema import CLEAN_SCHEMA, RAW_COLUMNS
+from cargolens.session import work_dir
 from cargolens.sources.tables import literal_rows
 
 # Numeric columns of the fact table that the statistics summary covers.
@@ -92,7 +93,7 @@ def _double(c: str) -> Column:
 
 
 def _exact_mean_double(c: str) -> Column:
-    x = F.col(c).cast(T.DecimalType(18, 6))
+    x = F.col(c).cast(WIDE)
     return (F.sum(x) / F.count(x)).cast("double")
 
 
@@ -109,7 +110,7 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
                 F.lit(i).alias("pos"),
                 F.lit(c).alias("column_name"),
                 _double(c).alias("v"),
-                F.col(c).cast(T.DecimalType(18, 6)).alias("d"),
+                F.col(c).cast(WIDE).alias("d"),
             )
             for i, c in enumerate(cols)
         ]
@@ -117,7 +118,7 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(values))
 
 
-def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
+def _describe(df: DataFrame, cols: list[str], exact: bool) -> DataFrame:
     """One grouped aggregation over the values in long form, one group per column.
 
     Each column's statistics are computed in their own group, so the
@@ -133,10 +134,10 @@ def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     ]
-    if quartiles is exact_quartiles:
+    if exact:
         stats = long.groupBy("pos").agg(*aggs).join(ranked_quantiles(long.select("pos", "v")), "pos", "left")
     else:
-        stats = long.groupBy("pos").agg(*aggs, quartiles(F.col("v")).alias("q"))
+        stats = long.groupBy("pos").agg(*aggs, approx_quartiles(F.col("v")).alias("q"))
     out = _column_grid(df.sparkSession, cols).join(stats, "pos", "left")
 
     def r(x: Column) -> Column:
@@ -148,9 +149,7 @@ def _describe(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
         r(F.col("mean")).alias("mean"),
         r(F.col("std")).alias("std"),
         r(F.col("min")).alias("min"),
-        r(F.col("q")[0]).alias("q25"),
-        r(F.col("q")[1]).alias("q50"),
-        r(F.col("q")[2]).alias("q75"),
+        *[(r(F.col("q")[i]) if exact else F.col("q")[i]).alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
         r(F.col("max")).alias("max"),
     )
 
@@ -169,7 +168,9 @@ def ranked_quantiles(values: DataFrame, probs: list[float] = QUARTILES, partitio
     spark = values.sparkSession
     n_parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     counts = values.where(F.col("v").isNotNull()).groupBy("pos", "v").agg(F.count(F.lit(1)).alias("w"))
-    ranged = counts.repartitionByRange(n_parts, "pos", "v").withColumn("_part", F.spark_partition_id())
+    # Stored once with their slice numbers: the slices are read twice and must be the same both times.
+    work_dir(spark)
+    ranged = counts.repartitionByRange(n_parts, "pos", "v").withColumn("_part", F.spark_partition_id()).checkpoint()
     running = F.sum("w").over(
         Window.partitionBy("_part", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -214,15 +215,6 @@ def ranked_quantiles(values: DataFrame, probs: list[float] = QUARTILES, partitio
     )
 
 
-def exact_quartiles(c: Column) -> Column:
-    """Linearly interpolated quartiles, as pandas computes them.
-
-    Spark keeps one count per distinct value and merges them in the final
-    task, so memory grows with the number of distinct values, not rows.
-    """
-    return F.percentile(c, QUARTILES)
-
-
 def approx_quartiles(c: Column, accuracy: int = APPROX_ACCURACY) -> Column:
     """Quartiles from a mergeable sketch: actual values, rank error at most n / accuracy."""
     return F.percentile_approx(c, QUARTILES, accuracy)
@@ -230,21 +222,22 @@ def approx_quartiles(c: Column, accuracy: int = APPROX_ACCURACY) -> Column:
 
 def describe_numeric(df: DataFrame, cols: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column, in one pass."""
-    return _describe(df, cols, exact_quartiles)
+    return _describe(df, cols, exact=True)
 
 
 def approx_describe_numeric(df: DataFrame, cols: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
-    """``describe_numeric`` with sketched quartiles, for tables with very many distinct values."""
-    return _describe(df, cols, approx_quartiles)
+    """``describe_numeric`` with sketched quartiles, which are values of the column and not rounded."""
+    return _describe(df, cols, exact=False)
 
 
-def _fences(df: DataFrame, cols: list[str], k: float, quartiles) -> DataFrame:
-    if quartiles is _exact_q1_q3:
+def _fences(df: DataFrame, cols: list[str], k: float, exact: bool) -> DataFrame:
+    if exact:
         long = _long_values(df, cols).select("pos", "v")
         q = ranked_quantiles(long, [0.25, 0.75])
         wide = q.agg(*[F.max(F.when(F.col("pos") == i, F.col("q"))).alias(f"q{i}") for i in range(len(cols))])
     else:
-        wide = df.agg(*[quartiles(_double(c)).alias(f"q{i}") for i, c in enumerate(cols)])
+        sketched = [approx_quartiles(_double(c)) for c in cols]
+        wide = df.agg(*[F.array(q[0], q[2]).alias(f"q{i}") for i, q in enumerate(sketched)])
     out = []
     for i, _ in enumerate(cols):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[1]
@@ -253,28 +246,12 @@ def _fences(df: DataFrame, cols: list[str], k: float, quartiles) -> DataFrame:
     return wide.select(*out)
 
 
-def _q1_q3(quartiles):
-    if quartiles is exact_quartiles:
-        return _exact_q1_q3
-
-    def pick(c: Column) -> Column:
-        q = quartiles(c)
-        return F.array(q[0], q[2])
-
-    return pick
-
-
-def _exact_q1_q3(c: Column) -> Column:
-    """Marker for the exact first and third quartiles, computed by ``ranked_quantiles``."""
-    return F.percentile(c, [0.25, 0.75])
-
-
 def _outside(value: Column, i: int) -> Column:
     return (value < F.col(f"lo{i}")) | (value > F.col(f"hi{i}"))
 
 
-def _outlier_counts(df: DataFrame, cols: list[str], k: float, quartiles) -> DataFrame:
-    fences = _fences(df, cols, k, _q1_q3(quartiles))
+def _outlier_counts(df: DataFrame, cols: list[str], k: float, exact: bool) -> DataFrame:
+    fences = _fences(df, cols, k, exact)
     joined = _attach(df.select(*cols), fences)
     aggs = []
     for i, c in enumerate(cols):
@@ -303,17 +280,17 @@ def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, cols: list[str] = OUTLIER_COLUMNS, k: float = 1.5) -> DataFrame:
     """Per column, the fences Q1 − k·IQR and Q3 + k·IQR and the values strictly outside them."""
-    return _outlier_counts(df, cols, k, exact_quartiles)
+    return _outlier_counts(df, cols, k, exact=True)
 
 
 def approx_iqr_outliers(df: DataFrame, cols: list[str] = OUTLIER_COLUMNS, k: float = 1.5) -> DataFrame:
     """``iqr_outliers`` with sketched quartiles; the counts are exact for the fences returned."""
-    return _outlier_counts(df, cols, k, approx_quartiles)
+    return _outlier_counts(df, cols, k, exact=False)
 
 
 def iqr_outlier_rows(df: DataFrame, cols: list[str] = OUTLIER_COLUMNS, k: float = 1.5, id_col: str = "id") -> DataFrame:
     """Every row and column whose value lies strictly outside the column's fences."""
-    fences = _fences(df, cols, k, _q1_q3(exact_quartiles))
+    fences = _fences(df, cols, k, exact=True)
     joined = _attach(df.select(id_col, *cols), fences)
     flagged = F.array(
         *[

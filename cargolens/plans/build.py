@@ -88,35 +88,28 @@ def raw_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_clean_table(raw: DataFrame, target: str, strict: bool = False) -> BuildResult:
     """Deduplicate, check, clean and write the fact table under ``target``.
 
-    The kept raw lines are staged once; the key check, the list of
-    unparseable values and the fact table's data are then produced by
-    three jobs running side by side from the staged lines. The fact table
-    is committed only after the key check passes; otherwise
-    ``KeyViolationError`` is raised and the previous fact table stays
-    current. Unparseable values become NULL in the fact table and are
-    listed in the cast-failure table; with ``strict`` any such value stops
-    the build before the fact table is committed, raising
-    ``CastFailureError``.
+    The kept raw lines are staged once, and their key is checked before
+    anything else is written: a NULL or repeated id raises
+    ``KeyViolationError`` and leaves all tables as they were. Unparseable
+    values become NULL in the fact table and are listed in the cast-failure
+    table; with ``strict`` any such value raises ``CastFailureError`` before
+    either is written.
     """
     spark = raw.sparkSession
     staged_path = write_snapshot(cleaning.dedupe_keep_first(raw), f"{target}/staged_kept")
     kept = spark.read.parquet(staged_path)
     clean_root = f"{target}/clean_shipments"
-
-    def check() -> list[tuple]:
-        return [tuple(r) for r in cleaning.key_violations(kept.select("id")).limit(5).collect()]
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        violations = pool.submit(check)
-        failures = pool.submit(replace_table, cleaning.cast_failures(kept), f"{target}/cast_failures")
-        staged_clean = pool.submit(stage_snapshot, cleaning.clean_rows(kept), clean_root)
-        sample, failures_table, (version, data) = violations.result(), failures.result(), staged_clean.result()
+    sample = [tuple(r) for r in cleaning.key_violations(kept.select("id")).limit(5).collect()]
     if sample:
         raise KeyViolationError(f"kept lines break the id key, for example (id, n) = {sample}")
     if strict:
-        bad = [tuple(r) for r in failures_table.limit(5).collect()]
+        bad = [tuple(r) for r in cleaning.cast_failures(kept).limit(5).collect()]
         if bad:
             raise CastFailureError(f"values a strict build cannot parse, for example {bad}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        failures = pool.submit(replace_table, cleaning.cast_failures(kept), f"{target}/cast_failures")
+        staged_clean = pool.submit(stage_snapshot, cleaning.clean_rows(kept), clean_root)
+        failures_table, (version, data) = failures.result(), staged_clean.result()
     commit_snapshot(spark, clean_root, version, data)
     return BuildResult(spark.read.parquet(data), failures_table)
 

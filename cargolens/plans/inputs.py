@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.operators.cleaning import clean_shipments
+from cargolens.operators.cleaning import clean_shipments, measured_shipments
 from cargolens.sources.tables import (
     ASSISTANT_REQUESTS,
     SHIPMENT_FEED,
@@ -12,29 +12,32 @@ from cargolens.sources.tables import (
     read_feed,
     read_requests,
     read_shipment_lines,
-    spread_small_input,
     table_path,
 )
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw line extract in ``source_dir``, spread over the cores if it scans as few partitions."""
-    return spread_small_input(read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES)))
+    """The raw line extract in ``source_dir``."""
+    return read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES))
 
 
 def clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean fact table as a lazy plan over the raw extract in ``source_dir``.
+    """The clean fact table as a lazy plan over the raw extract in ``source_dir``."""
+    return clean_shipments(raw_lines(spark, source_dir))
+
 
-    Queries that need only a few aggregates read it this way and let Spark
-    prune the columns they do not use; the reporting jobs instead build it
-    once and read the stored table.
+def measured_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean lines with the columns of the KPIs and numeric profiles; the scan reads no others.
+
+    Queries for single figures read them this way; the reporting jobs build
+    the fact table once and read the stored one.
     """
-    return clean_shipments(raw_lines(spark, source_dir))
+    return measured_shipments(raw_lines(spark, source_dir))
 
 
 def feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feed of later line versions in ``source_dir``, spread like the extract."""
-    return spread_small_input(read_feed(spark, table_path(source_dir, SHIPMENT_FEED)))
+    """The feed of later line versions in ``source_dir``."""
+    return read_feed(spark, table_path(source_dir, SHIPMENT_FEED))
 
 
 def assistant_requests(spark: SparkSession, source_dir: str) -> DataFrame:

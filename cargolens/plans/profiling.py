@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import profile
-from cargolens.plans.inputs import clean_lines
+from cargolens.plans.inputs import clean_lines, measured_lines
 from cargolens.session import work_dir
 
 
@@ -16,7 +16,7 @@ def _checkpointed(spark: SparkSession, source_dir: str, columns: list[str]) -> D
     then counts), so deriving them once is cheaper than once per pass.
     """
     work_dir(spark)
-    return clean_lines(spark, source_dir).select(*columns).checkpoint(eager=True)
+    return measured_lines(spark, source_dir).select(*columns).checkpoint(eager=True)
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary statistics with sketched quartiles of the nine numeric columns."""
-    return profile.approx_describe_numeric(clean_lines(spark, source_dir))
+    return profile.approx_describe_numeric(measured_lines(spark, source_dir))
 
 
 def iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outlier counts by the 1.5 IQR rule with sketched quartiles."""
-    return profile.approx_iqr_outliers(clean_lines(spark, source_dir))
+    return profile.approx_iqr_outliers(measured_lines(spark, source_dir))
 
 
 def iqr_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,44 +56,44 @@ def iqr_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The countries with the most clean lines."""
-    return profile.value_counts(clean_lines(spark, source_dir), "country", k)
+    return profile.value_counts(measured_lines(spark, source_dir), "country", k)
 
 
 def shipment_mode_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean lines per shipment mode."""
-    return profile.value_counts(clean_lines(spark, source_dir), "shipment_mode")
+    return profile.value_counts(measured_lines(spark, source_dir), "shipment_mode")
 
 
 def top_product_groups(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The product groups with the most clean lines."""
-    return profile.value_counts(clean_lines(spark, source_dir), "product_group", k)
+    return profile.value_counts(measured_lines(spark, source_dir), "product_group", k)
 
 
 def lead_time_histogram(spark: SparkSession, source_dir: str, bins: int = 40) -> DataFrame:
     """Histogram of actual lead time."""
-    return profile.histogram(clean_lines(spark, source_dir), "actual_lead_time_days", bins)
+    return profile.histogram(measured_lines(spark, source_dir), "actual_lead_time_days", bins)
 
 
 def unit_price_log_histogram(spark: SparkSession, source_dir: str, bins: int = 40) -> DataFrame:
     """Histogram of unit price with bins equal in log10 space."""
-    return profile.log_histogram(clean_lines(spark, source_dir), "unit_price", bins)
+    return profile.log_histogram(measured_lines(spark, source_dir), "unit_price", bins)
 
 
 def lead_time_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kernel density curve of actual lead time."""
-    return profile.density(clean_lines(spark, source_dir), "actual_lead_time_days")
+    return profile.density(measured_lines(spark, source_dir), "actual_lead_time_days")
 
 
 def unit_price_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kernel density curve of unit price in log10 space."""
-    return profile.log_density(clean_lines(spark, source_dir), "unit_price")
+    return profile.log_density(measured_lines(spark, source_dir), "unit_price")
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairwise Pearson correlations of eight numeric columns."""
-    return profile.correlation_matrix(clean_lines(spark, source_dir))
+    return profile.correlation_matrix(measured_lines(spark, source_dir))
 
 
 def top_correlations(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The strongest correlations among distinct column pairs."""
-    return profile.top_correlations(clean_lines(spark, source_dir), k=k)
+    return profile.top_correlations(measured_lines(spark, source_dir), k=k)

@@ -60,6 +60,22 @@ DEDUPE_KEYS = [
     "line_item_value",
 ]
 
+# The other columns that the KPIs and the numeric profiles are computed from.
+MEASURED_COLUMNS = [
+    "country",
+    "shipment_mode",
+    "product_group",
+    "vendor",
+    "po_sent_to_vendor_date",
+    "scheduled_delivery_date",
+    "delivered_to_client_date",
+    "line_item_quantity",
+    "pack_price",
+    "unit_price",
+    "weight_kilograms",
+    "freight_cost_usd",
+]
+
 # Text columns that are trimmed and turn blank into NULL.
 BLANK_TO_NULL_COLUMNS = [
     "project_code",

@@ -1,14 +1,12 @@
 """Where jobs keep intermediate and output tables.
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only a local-mode session without that setting gets a fresh folder of its
-own; on a cluster the setting is required, because a machine-local folder
-is not visible to the other executors.
+Without that setting they use a folder in the warehouse, which the
+executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,9 +22,7 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cargolens-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -37,24 +37,6 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the session has cores.
-
-    A Parquet file stored as one large row group is read by one task, so
-    all per-row work before the first shuffle would run on one core. Such
-    a scan is redistributed round-robin across the default parallelism.
-    A large input already scans as many partitions and is returned as is,
-    without an extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) read the scan as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def read_shipment_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw line extract under the declared 33-column schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)

@@ -6,8 +6,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from cargolens.operators import cleaning
+from cargolens.functions import derive
+from cargolens.operators import cleaning, profile
 from cargolens.plans import build, kpis, profiling
 from cargolens.plans.inputs import raw_lines
 from cargolens.sources.tables import read_shipment_lines, table_path
@@ -73,3 +75,27 @@ def test_strict_build_stops_on_unparseable_values(spark, folder, scratch):
     with pytest.raises(build.CastFailureError):
         build.build_clean_table(raw, scratch, strict=True)
     assert build.build_clean_table(raw, scratch).clean.count() > 0
+
+
+def test_single_kpis_do_not_read_descriptive_columns(spark, folder):
+    plan = _plan(kpis.otd_by_country(spark, folder))
+    scan = plan[plan.index("ReadSchema") :].split("\n")[0]
+    assert "brand" not in scan and "dosage" not in scan and "country" in scan
+
+
+def test_build_with_a_broken_key_writes_no_tables(spark, folder, scratch):
+    raw = raw_lines(spark, folder).limit(20)
+    # Made-up second order line under the id of the first one.
+    broken = raw.unionByName(raw.limit(1).withColumn("project_code", F.lit("other")))
+    with pytest.raises(build.KeyViolationError):
+        build.build_clean_table(broken, scratch)
+    assert os.listdir(scratch) == ["staged_kept"]
+
+
+def test_large_quantities_and_ratios_are_reported(spark):
+    # Made-up values near the limits of their types.
+    values = spark.createDataFrame([(9999999999999, 1), (1, 1)], "line_item_quantity long, x int")
+    row = profile.describe_numeric(values, ["line_item_quantity"]).first()
+    assert (row["count"], row["mean"], row["max"]) == (2, 5000000000000.0, 9999999999999.0)
+    ratio = spark.range(1).select(derive.freight_cost_per_kg(F.lit("999999999999").cast("decimal(18,6)"), F.lit("0.0002").cast("decimal(18,6)")))
+    assert str(ratio.first()[0]) == "4999999999995000.00"
