@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from cargolens.llm.words import split_words
 
 END_ID = 1
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 
 def default_tokenizer() -> str:
@@ -21,13 +21,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def split_ending(word: str) -> tuple[str, ...]:
+    """The word and the signs at its end, which the tokenizer encodes apart, so that most words are encoded once whatever follows them."""
+    core = word.rstrip(".,;:!?%*#$&")
+    return (core, word[len(core) :]) if len(core) < len(word) and core[-1:].isalnum() else (word,)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins words across it."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # 32-bit ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text's closed by END_ID, and where each text begins."""
@@ -36,15 +42,17 @@ class WordTokenizer:
         distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        ids = [*(self.known[w] for w in distinct), [END_ID]]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())
-        which = np.insert(which.astype(np.int64), offsets[1:], len(distinct))
-        taken = lengths[which]
-        ends = np.cumsum(taken)
-        source = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - taken), taken) + np.arange(ends[-1] if len(ends) else 0)
-        bounds = np.concatenate(([0], ends))[np.concatenate(([0], offsets[1:] + np.arange(1, len(offsets))))]
-        return flat[source], bounds
+        new = [(w, split_ending(w)) for w in distinct if w not in self.known]
+        parts = list({part for _, split in new for part in split if part not in self.known})
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = array("I", found.ids).tobytes()
+        for word, split in new:
+            if len(split) > 1:
+                self.known[word] = self.known[split[0]] + self.known[split[1]]
+        ids = [*(self.known[w] for w in distinct), array("I", [END_ID]).tobytes()]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        which = np.insert(which, offsets[1:], len(distinct))
+        starts = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+        taken = pa.ListArray.from_arrays(pa.array(starts), pa.array(flat)).take(pa.array(which))
+        return taken.flatten().to_numpy(), taken.offsets.to_numpy()[np.concatenate(([0], offsets[1:] + np.arange(1, len(offsets))))].astype(np.int64)
