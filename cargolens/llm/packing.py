@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.llm.tables import documents
-from cargolens.llm.tokens import WordTokenizer, default_tokenizer
+from cargolens.llm.tokens import default_tokenizer, word_tokenizer
 from cargolens.llm.words import text_slices
 
 WINDOW = 2048
@@ -130,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = WordTokenizer(tokenizer), TaskContext.get().partitionId() << 40
+        encoder, sequence = word_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
         doc_ids, ids, lengths, held = [], [], [], 0
 
         def pack() -> pa.RecordBatch:

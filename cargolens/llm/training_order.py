@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cargolens.llm.packing import WINDOW
 from cargolens.llm.tables import documents
-from cargolens.llm.tokens import WordTokenizer, default_tokenizer
+from cargolens.llm.tokens import default_tokenizer, word_tokenizer
 from cargolens.llm.words import text_slices
 from cargolens.session import run_dir
 
@@ -55,7 +55,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Da
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         ids, owners = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
         def rows(size: int) -> pa.RecordBatch:

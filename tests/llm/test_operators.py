@@ -145,6 +145,15 @@ def test_balanced_sampling_keeps_both_totals():
     assert moved.sum() == pytest.approx(120) and (sizes * moved).sum() == pytest.approx((sizes * shares).sum())
 
 
+def test_words_are_encoded_as_in_their_texts():
+    texts = ["", None, " \t ", "...", "Don't, I'll! naïve… café», Ünï.; x²,. 12,3% a$$$ $$$ '.s", "İstanbul. ﬁne, ½. ß! é̂. 漢字。 \x1c a\x85b. \U0001f600."]
+    encoder = tokens.WordTokenizer(tokens.default_tokenizer())
+    for rows in (texts, texts, [None], []):
+        ids, bounds = encoder.encode(pa.array(rows, pa.string()))
+        whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids + [tokens.END_ID] for t in rows]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole
+
+
 def test_packing_holds_every_token_once(docs):
     path = tokens.default_tokenizer()
     plain, expected = tokens.Tokenizer.from_file(path), {}
