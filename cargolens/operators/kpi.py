@@ -143,9 +143,9 @@ def late_shipment_drivers(clean: DataFrame) -> DataFrame:
     )
 
 
-def top_late_shipment_drivers(clean: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` combinations with the most late lines; ties by the keys, NULL last."""
-    return late_shipment_drivers(clean).orderBy(
+def most_late(drivers: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` rows of ``late_shipment_drivers`` with the most late lines; ties by the keys, NULL last."""
+    return drivers.orderBy(
         F.col("late_shipments").desc(),
         F.col("country").asc_nulls_last(),
         F.col("shipment_mode").asc_nulls_last(),

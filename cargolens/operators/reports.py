@@ -30,13 +30,13 @@ def _mean_as_double(c: Column | str) -> Column:
     return (F.sum(x) / F.count(x)).cast("double")
 
 
-def country_otd_vs_average(clean: DataFrame, min_shipments: int | None = None) -> DataFrame:
+def country_otd_vs_average(countries: DataFrame, min_shipments: int | None = None) -> DataFrame:
     """Each country's rate beside the unweighted mean of the rounded country rates.
 
     With ``min_shipments`` only countries with at least that many lines
     appear and count toward the mean.
     """
-    countries = kpi.otd_by_country(clean).select("country", "total_shipments", RATE)
+    countries = countries.select("country", "total_shipments", RATE)
     if min_shipments is not None:
         countries = countries.where(F.col("total_shipments") >= min_shipments)
     average = countries.agg(_mean_as_double(RATE).alias("avg_country_rate"))
@@ -48,10 +48,10 @@ def _rank(order: list[Column]) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
-def mode_rankings(clean: DataFrame) -> DataFrame:
+def mode_rankings(modes: DataFrame, freight: DataFrame) -> DataFrame:
     """Modes ranked by on-time rate, mean lead time and freight share, each descending."""
-    modes = kpi.otd_by_shipment_mode(clean).select("shipment_mode", RATE, "avg_lead_time_days")
-    freight = kpi.freight_efficiency_by_mode(clean).select(
+    modes = modes.select("shipment_mode", RATE, "avg_lead_time_days")
+    freight = freight.select(
         F.col("shipment_mode").alias("_mode"), "avg_freight_pct_of_value"
     )
     joined = modes.join(freight, modes["shipment_mode"].eqNullSafe(freight["_mode"]), "left").drop("_mode")
@@ -71,18 +71,18 @@ def _vendor_value_order() -> list[Column]:
     return [F.col("total_order_value_usd").desc_nulls_first(), F.col("vendor").asc_nulls_last()]
 
 
-def top_vendors(clean: DataFrame, k: int = 10) -> DataFrame:
+def top_vendors(scorecard: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vendors with the largest order value, with their scorecard.
 
     A vendor with no known value leads, as in the scorecard's own order.
     """
-    return kpi.vendor_scorecard(clean).orderBy(*_vendor_value_order()).limit(k)
+    return scorecard.orderBy(*_vendor_value_order()).limit(k)
 
 
-def spend_share_by_product_group(clean: DataFrame) -> DataFrame:
+def spend_share_by_product_group(spend: DataFrame) -> DataFrame:
     """Spend per product group, summed from the rounded pair totals, and its share of all spend."""
     groups = (
-        kpi.spend_by_product_country(clean)
+        spend
         .groupBy("product_group")
         .agg(F.sum("total_spend").cast(T.DecimalType(22, 2)).alias("total_spend"))
     )
@@ -98,9 +98,9 @@ def combo_label(country: Column, mode: Column, vendor: Column) -> Column:
     return F.concat(country, sep, mode, sep, vendor)
 
 
-def top_late_drivers(clean: DataFrame, k: int = 15) -> DataFrame:
+def top_late_drivers(drivers: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` combinations with the most late lines, with a readable label."""
-    top = kpi.top_late_shipment_drivers(clean, k)
+    top = kpi.most_late(drivers, k)
     return top.withColumn("combo_label", combo_label(F.col("country"), F.col("shipment_mode"), F.col("vendor")))
 
 
@@ -111,14 +111,14 @@ BUDGET = "Budget / Low Performance"
 HIGHEST_RISK = "Highest Risk"
 
 
-def vendor_quadrants(clean: DataFrame, k: int = 10) -> DataFrame:
+def vendor_quadrants(scorecard: DataFrame, k: int = 10) -> DataFrame:
     """Place the top ``k`` vendors by value in price and reliability quadrants.
 
     The means are the unweighted means of those vendors' own figures; a
     value equal to a mean counts as high. Bubble size is the vendor's value
     relative to the largest of them, times 2000.
     """
-    top = top_vendors(clean, k).select("vendor", "avg_unit_price", RATE, "total_order_value_usd")
+    top = top_vendors(scorecard, k).select("vendor", "avg_unit_price", RATE, "total_order_value_usd")
     means = top.agg(
         _mean_as_double("avg_unit_price").alias("_mean_price"),
         _mean_as_double(RATE).alias("_mean_rate"),
@@ -148,9 +148,8 @@ def tier_order(tier: Column) -> Column:
     return expr
 
 
-def price_tier_bands(clean: DataFrame) -> DataFrame:
+def price_tier_bands(tiers: DataFrame) -> DataFrame:
     """Quantity tiers in numeric order with mean unit price ± one standard deviation."""
-    tiers = kpi.quantity_vs_price(clean)
     dec = T.DecimalType(18, 2)
     return tiers.select(
         "quantity_tier",
@@ -163,18 +162,18 @@ def price_tier_bands(clean: DataFrame) -> DataFrame:
     )
 
 
-def spend_by_country_product(clean: DataFrame) -> DataFrame:
+def spend_by_country_product(spend: DataFrame) -> DataFrame:
     """Spend regrouped by country and product group from the rounded pair totals."""
     return (
-        kpi.spend_by_product_country(clean)
+        spend
         .groupBy("country", "product_group")
         .agg(F.sum("total_spend").cast(T.DecimalType(22, 2)).alias("total_spend"))
     )
 
 
-def late_combos_by_vendor(clean: DataFrame) -> DataFrame:
+def late_combos_by_vendor(drivers: DataFrame) -> DataFrame:
     """Per vendor, the number of country and mode combinations with late lines."""
-    return kpi.late_shipment_drivers(clean).groupBy("vendor").agg(F.count(F.lit(1)).alias("combos"))
+    return drivers.groupBy("vendor").agg(F.count(F.lit(1)).alias("combos"))
 
 
 def _order_key(order: list[Column]) -> Column:
@@ -194,27 +193,29 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def kpi_summary(clean: DataFrame) -> DataFrame:
+def kpi_summary(
+    overall: DataFrame, countries: DataFrame, freight: DataFrame, scorecard: DataFrame, drivers: DataFrame, correlation: DataFrame
+) -> DataFrame:
     """One row of headline findings: delivery, cost, vendor, late drivers and pricing.
 
     Each pick is a min over an ordering key on a small KPI result; ties go
     to the group key ascending, NULL last. Picks without a candidate are
     NULL, and the top vendor is 'N/A' when there is no vendor at all.
     """
-    countries = kpi.otd_by_country(clean).where(F.col(RATE).isNotNull())
+    countries = countries.where(F.col(RATE).isNotNull())
     best = _pick(countries, "country", [_desc(RATE), *_nulls_last("country")], "best_country")
     worst = _pick(countries, "country", [F.col(RATE), *_nulls_last("country")], "worst_country")
-    freight = kpi.freight_efficiency_by_mode(clean).where(F.col("avg_freight_pct_of_value").isNotNull())
+    freight = freight.where(F.col("avg_freight_pct_of_value").isNotNull())
     cheapest = _pick(
         freight, "shipment_mode", [F.col("avg_freight_pct_of_value"), *_nulls_last("shipment_mode")], "cheapest_mode"
     )
     value_order = [F.col("total_order_value_usd").isNotNull(), _desc("total_order_value_usd"), *_nulls_last("vendor")]
-    vendor = kpi.vendor_scorecard(clean).agg(
+    vendor = scorecard.agg(
         F.when(F.count(F.lit(1)) == 0, F.lit("N/A"))
         .otherwise(F.min_by(F.col("vendor"), _order_key(value_order)))
         .alias("top_vendor")
     )
-    late = kpi.late_shipment_drivers(clean).withColumn(
+    late = drivers.withColumn(
         "_label", combo_label(F.col("country"), F.col("shipment_mode"), F.col("vendor"))
     )
     late_order = [
@@ -226,9 +227,8 @@ def kpi_summary(clean: DataFrame) -> DataFrame:
     late_pick = late.agg(F.min_by(F.struct("_label", "late_shipments"), _order_key(late_order)).alias("_w")).select(
         F.col("_w._label").alias("top_late_combo"), F.col("_w.late_shipments").alias("top_late_count")
     )
-    corr = kpi.quantity_price_correlation(clean)
-    out = kpi.otd_overall(clean).withColumnRenamed(RATE, "overall_otd_pct")
-    for part in (best, worst, cheapest, vendor, late_pick, corr):
+    out = overall.withColumnRenamed(RATE, "overall_otd_pct")
+    for part in (best, worst, cheapest, vendor, late_pick, correlation):
         out = _attach_row(out, part)
     return out.select(
         "overall_otd_pct",

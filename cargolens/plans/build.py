@@ -43,6 +43,7 @@ class CastFailureError(RuntimeError):
 @dataclass
 class BuildResult:
     clean: DataFrame
+    clean_path: str
     cast_failures: DataFrame
 
 
@@ -65,9 +66,13 @@ def load_raw_shipments(spark: SparkSession, source_dir: str, target: str | None
     return stored
 
 
-def load_raw_csv(spark: SparkSession, csv_path: str, target: str, multi_line: bool = False) -> tuple[DataFrame, int]:
-    """Load a CSV extract with a header into the raw table; a malformed row fails the job."""
-    return load_raw(read_raw_csv(spark, csv_path, multi_line), target)
+def import_csv(spark: SparkSession, csv_path: str, tables_dir: str, multi_line: bool = False) -> DataFrame:
+    """Start a folder of tables from a CSV extract with a header, for all other jobs to read; returns the load check.
+
+    A malformed row fails the job, and so does a folder that has the raw table already.
+    """
+    read_raw_csv(spark, csv_path, multi_line).write.mode("errorifexists").parquet(table_path(tables_dir, SHIPMENT_LINES))
+    return raw_load_check(spark, tables_dir)
 
 
 def load_check(raw: DataFrame, n: int = 5) -> DataFrame:
@@ -111,7 +116,7 @@ def build_clean_table(raw: DataFrame, target: str, strict: bool = False) -> Buil
         staged_clean = pool.submit(stage_snapshot, cleaning.clean_rows(kept), clean_root)
         failures_table, (version, data) = failures.result(), staged_clean.result()
     commit_snapshot(spark, clean_root, version, data)
-    return BuildResult(spark.read.parquet(data), failures_table)
+    return BuildResult(spark.read.parquet(data), data, failures_table)
 
 
 def build_clean_shipments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

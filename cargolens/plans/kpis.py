@@ -2,8 +2,8 @@
 derives the clean lines, and returns one KPI result.
 
 These are the entry points a scheduler or notebook calls; the logic
-lives in ``cargolens.operators.kpi`` and ``cargolens.operators.reports``,
-which take any clean DataFrame.
+lives in ``cargolens.operators.kpi``, which takes any clean DataFrame, and
+``cargolens.operators.reports``, which takes KPI results.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def late_shipment_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_shipment_drivers_top20(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The combinations with the most late lines."""
-    return kpi.top_late_shipment_drivers(measured_lines(spark, source_dir), k)
+    return kpi.most_late(late_shipment_drivers(spark, source_dir), k)
 
 
 def quantity_vs_price(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,42 +139,42 @@ def at_risk_shipments(spark: SparkSession, source_dir: str, as_of: dt.date | str
 
 def country_otd_vs_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country on-time rates against their plain average."""
-    return reports.country_otd_vs_average(measured_lines(spark, source_dir))
+    return reports.country_otd_vs_average(otd_by_country(spark, source_dir))
 
 
 def country_otd_vs_average_min50(spark: SparkSession, source_dir: str, min_shipments: int = 50) -> DataFrame:
     """Country on-time rates against their plain average, for countries with enough lines."""
-    return reports.country_otd_vs_average(measured_lines(spark, source_dir), min_shipments=min_shipments)
+    return reports.country_otd_vs_average(otd_by_country(spark, source_dir), min_shipments=min_shipments)
 
 
 def mode_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipment modes ranked three ways."""
-    return reports.mode_rankings(measured_lines(spark, source_dir))
+    return reports.mode_rankings(otd_by_shipment_mode(spark, source_dir), freight_efficiency_by_mode(spark, source_dir))
 
 
 def top_vendors(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The vendors with the largest order value."""
-    return reports.top_vendors(measured_lines(spark, source_dir), k)
+    return reports.top_vendors(vendor_scorecard(spark, source_dir), k)
 
 
 def spend_share_by_product_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and share of spend per product group."""
-    return reports.spend_share_by_product_group(measured_lines(spark, source_dir))
+    return reports.spend_share_by_product_group(spend_by_product_country(spark, source_dir))
 
 
 def top_late_drivers(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     """The combinations with the most late lines, labelled."""
-    return reports.top_late_drivers(measured_lines(spark, source_dir), k)
+    return reports.top_late_drivers(late_shipment_drivers(spark, source_dir), k)
 
 
 def vendor_quadrants(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top vendors placed in price and reliability quadrants."""
-    return reports.vendor_quadrants(measured_lines(spark, source_dir), k)
+    return reports.vendor_quadrants(vendor_scorecard(spark, source_dir), k)
 
 
 def price_tier_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity tiers with unit price bands."""
-    return reports.price_tier_bands(measured_lines(spark, source_dir))
+    return reports.price_tier_bands(quantity_vs_price(spark, source_dir))
 
 
 # Clean columns the executive summary reads.
@@ -203,14 +203,21 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     work_dir(spark)
     clean = measured_lines(spark, source_dir).select(*_SUMMARY_COLUMNS).checkpoint(eager=True)
-    return reports.kpi_summary(clean)
+    return reports.kpi_summary(
+        kpi.otd_overall(clean),
+        kpi.otd_by_country(clean),
+        kpi.freight_efficiency_by_mode(clean),
+        kpi.vendor_scorecard(clean),
+        kpi.late_shipment_drivers(clean),
+        kpi.quantity_price_correlation(clean),
+    )
 
 
 def spend_by_country_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per country and product group."""
-    return reports.spend_by_country_product(measured_lines(spark, source_dir))
+    return reports.spend_by_country_product(spend_by_product_country(spark, source_dir))
 
 
 def late_combos_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country and mode combinations with late lines per vendor."""
-    return reports.late_combos_by_vendor(measured_lines(spark, source_dir))
+    return reports.late_combos_by_vendor(late_shipment_drivers(spark, source_dir))

@@ -5,8 +5,8 @@ compute every output from the stored table, so the deduplication shuffle
 runs once per job instead of once per output. Each output is written as
 its own snapshot for dashboards to read.
 
-``publish_kpi_views`` registers the fact table and the nine KPI views
-under stable names, so SQL users and ad hoc statements can query them.
+``publish_kpi_views`` stores the fact table and the nine KPIs and keeps a
+view of each in the catalog under a stable name, for SQL users.
 """
 
 from __future__ import annotations
@@ -39,21 +39,28 @@ KPI_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "vw_quantity_vs_price": kpi.quantity_vs_price,
 }
 
-# Every output of the KPI reporting job.
+# The KPIs that the reporting job computes from the fact table.
 KPI_REPORT: dict[str, Callable[[DataFrame], DataFrame]] = {
     "otd_overall": kpi.otd_overall,
     **{name.removeprefix("vw_"): fn for name, fn in KPI_VIEWS.items()},
     "quantity_price_correlation": kpi.quantity_price_correlation,
-    "country_otd_vs_average": reports.country_otd_vs_average,
-    "mode_rankings": reports.mode_rankings,
-    "top_vendors": reports.top_vendors,
-    "spend_share_by_product_group": reports.spend_share_by_product_group,
-    "top_late_drivers": reports.top_late_drivers,
-    "vendor_quadrants": reports.vendor_quadrants,
-    "price_tier_bands": reports.price_tier_bands,
-    "spend_by_country_product": reports.spend_by_country_product,
-    "late_combos_by_vendor": reports.late_combos_by_vendor,
-    "kpi_summary": reports.kpi_summary,
+}
+
+# The rankings and the summary, each with the stored KPIs it is built from.
+RANKINGS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "country_otd_vs_average": (reports.country_otd_vs_average, ["otd_by_country"]),
+    "mode_rankings": (reports.mode_rankings, ["otd_by_shipment_mode", "freight_efficiency_by_mode"]),
+    "top_vendors": (reports.top_vendors, ["vendor_scorecard"]),
+    "spend_share_by_product_group": (reports.spend_share_by_product_group, ["spend_by_product_country"]),
+    "top_late_drivers": (reports.top_late_drivers, ["late_shipment_drivers"]),
+    "vendor_quadrants": (reports.vendor_quadrants, ["vendor_scorecard"]),
+    "price_tier_bands": (reports.price_tier_bands, ["quantity_vs_price"]),
+    "spend_by_country_product": (reports.spend_by_country_product, ["spend_by_product_country"]),
+    "late_combos_by_vendor": (reports.late_combos_by_vendor, ["late_shipment_drivers"]),
+    "kpi_summary": (
+        reports.kpi_summary,
+        ["otd_overall", "otd_by_country", "freight_efficiency_by_mode", "vendor_scorecard", "late_shipment_drivers", "quantity_price_correlation"],
+    ),
 }
 
 # Every output of the profiling job.
@@ -92,25 +99,25 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def write_reports(clean: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]], target: str) -> DataFrame:
-    """Compute each output from ``clean`` and store it as a snapshot under ``target``.
-
-    Returns one row per output: its name, stored path and row count.
-    """
-    spark = clean.sparkSession
+def write_reports(outputs: dict[str, DataFrame], target: str) -> dict[str, str]:
+    """Store each output as a snapshot under ``target``; returns the stored paths by name."""
 
-    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str]:
-        name, fn = item
-        return name, write_snapshot(fn(clean), f"{target}/{name}")
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        return name, write_snapshot(df, f"{target}/{name}")
 
     # The outputs are independent small jobs; submitting them from several
     # threads lets Spark schedule them side by side instead of one by one.
     with ThreadPoolExecutor(max_workers=min(8, len(outputs))) as pool:
-        written = list(pool.map(write, outputs.items()))
+        return dict(pool.map(write, outputs.items()))
+
+
+def _listing(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One row per stored output: its name, path and row count."""
     return _union_all(
         [
             spark.read.parquet(path).agg(F.lit(name).alias("report"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows"))
-            for name, path in written
+            for name, path in paths.items()
         ]
     )
 
@@ -120,24 +127,35 @@ def stored_clean(spark: SparkSession, source_dir: str, target: str) -> DataFrame
 
 
 def kpi_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Whole KPI reporting job: build the fact table once, then store every KPI, ranking and the summary."""
+    """Whole KPI reporting job: build the fact table once, store every KPI, and from those the rankings and the summary."""
     out = target or run_dir(spark, "kpi_report")
-    return write_reports(stored_clean(spark, source_dir, out), KPI_REPORT, out)
+    clean = stored_clean(spark, source_dir, out)
+    paths = write_reports({name: fn(clean) for name, fn in KPI_REPORT.items()}, out)
+    rankings = {name: fn(*(spark.read.parquet(paths[base]) for base in bases)) for name, (fn, bases) in RANKINGS.items()}
+    return _listing(spark, paths | write_reports(rankings, out))
 
 
 def profile_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Whole profiling job: build the fact table once, then store every profile."""
     out = target or run_dir(spark, "profile_report")
-    return write_reports(stored_clean(spark, source_dir, out), PROFILE_REPORT, out)
+    clean = stored_clean(spark, source_dir, out)
+    return _listing(spark, write_reports({name: fn(clean) for name, fn in PROFILE_REPORT.items()}, out))
 
 
 def publish_kpi_views(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Build and store the fact table, then publish it and the KPI views for SQL users.
+    """Build and store the fact table and the KPIs, then publish them as views for SQL users.
 
+    The views are kept in the session's catalog, so other sessions, and with
+    a lasting catalog later ones, can query them. Each run replaces them.
     Returns the published names with the row count of each.
     """
-    clean = stored_clean(spark, source_dir, target or run_dir(spark, "kpi_views"))
-    views = publish_views(clean)
-    return _union_all(
-        [spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("rows")) for name in views]
-    )
+    out = target or run_dir(spark, "kpi_views")
+    build = build_clean_table(raw_lines(spark, source_dir), f"{out}/build")
+    paths = {FACT_TABLE_VIEW: build.clean_path} | write_reports({name: fn(build.clean) for name, fn in KPI_VIEWS.items()}, out)
+    for name, path in paths.items():
+        # A table for each snapshot: statements that may not name files can still read the view.
+        table = f"{name}_{path.rpartition('/')[2].replace('-', '_')}"
+        spark.catalog.createTable(table, path=path, source="parquet")
+        spark.catalog.dropTempView(name)  # it would hide the view that lasts
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    return _listing(spark, paths).select(F.col("report").alias("view_name"), "rows")

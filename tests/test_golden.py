@@ -179,7 +179,7 @@ def test_quantity_vs_price_and_bands(clean):
         "10,000 -24,999": (1, D("12.00"), None),
         "25,000+": (1, D("-2.00"), None),
     }
-    bands = _tuples(reports.price_tier_bands(clean), ["tier_order"])
+    bands = _tuples(reports.price_tier_bands(kpi.quantity_vs_price(clean)), ["tier_order"])
     assert [(b[0], b[1], b[3], b[5], b[6]) for b in bands] == [
         ("Under 1,000", 1, D("10.00"), None, None),
         ("1,000 - 4,999", 2, D("20.00"), None, None),
@@ -209,18 +209,19 @@ def test_quality_report(raw, clean):
 
 
 def test_country_average_is_unweighted(clean):
-    rows = reports.country_otd_vs_average(clean).collect()
+    rows = reports.country_otd_vs_average(kpi.otd_by_country(clean)).collect()
     assert [r["avg_country_rate"] for r in rows] == [pytest.approx(37.5)] * 5
     assert len(rows) == 5
 
 
 def test_spend_share_by_product_group(clean):
-    got = {tuple(r) for r in reports.spend_share_by_product_group(clean).collect()}
+    got = {tuple(r) for r in reports.spend_share_by_product_group(kpi.spend_by_product_country(clean)).collect()}
     assert got == {("ARV", D("1000.00"), 48.8), ("HRDT", D("1000.00"), 48.8), (None, D("50.00"), 2.4)}
 
 
 def test_kpi_summary(clean):
-    row = reports.kpi_summary(clean).collect()[0].asDict()
+    parts = kpi.otd_overall, kpi.otd_by_country, kpi.freight_efficiency_by_mode, kpi.vendor_scorecard, kpi.late_shipment_drivers, kpi.quantity_price_correlation
+    row = reports.kpi_summary(*(part(clean) for part in parts)).collect()[0].asDict()
     assert row == {
         "overall_otd_pct": D("40.00"),
         "best_country": "Zimbabwe",

@@ -11,10 +11,13 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cargolens.functions import parse, text
 from cargolens.operators import cleaning
+from cargolens.plans.build import import_csv
+from cargolens.plans.inputs import raw_lines
 from cargolens.sources.tables import read_raw_csv
 from tests.helpers import raw_frame
 
@@ -110,6 +113,12 @@ def test_csv_empty_fields_quotes_and_bad_rows(spark, scratch):
     row = df.collect()[0]
     assert (row["id"], row["project_code"], row["pq_number"], row["po_so_number"]) == (1, None, "", 'x "q" y')
 
+    tables = os.path.join(scratch, "tables")
+    assert [(r["row_count"], r["id"]) for r in import_csv(spark, good, tables).collect()] == [(1, 1)]
+    assert raw_lines(spark, tables).collect() == [row]
+    with pytest.raises(AnalysisException):
+        import_csv(spark, good, tables)
+
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)
     with open(os.path.join(bad, "a.csv"), "w", encoding="utf-8") as f:

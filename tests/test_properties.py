@@ -105,7 +105,10 @@ def test_histogram_counts_sum_to_values(spark, folder, clean_pdf):
 
 def test_kpi_report_stores_every_output(spark, folder, scratch):
     listing = {r["report"]: r for r in reporting.kpi_report(spark, folder, target=scratch).collect()}
-    assert set(listing) == set(reporting.KPI_REPORT)
+    assert set(listing) == {*reporting.KPI_REPORT, *reporting.RANKINGS}
+    for name in ("kpi_summary", "vendor_quadrants", "mode_rankings"):
+        stored, direct = spark.read.parquet(listing[name]["path"]), getattr(kpis, name)(spark, folder)
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
     stored = spark.read.parquet(listing["otd_by_country"]["path"])
     direct = kpis.otd_by_country(spark, folder)
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
@@ -121,8 +124,10 @@ def test_profile_report_stores_every_output(spark, folder, scratch):
 def test_published_views_answer_sql(spark, folder, scratch):
     counts = {r["view_name"]: r["rows"] for r in reporting.publish_kpi_views(spark, folder, target=scratch).collect()}
     assert set(counts) == {reporting.FACT_TABLE_VIEW, *reporting.KPI_VIEWS}
-    by_sql = spark.sql("SELECT count(*) AS n FROM vw_otd_by_country").first()["n"]
-    assert by_sql == counts["vw_otd_by_country"]
+    other = spark.newSession()
+    for name in counts:
+        assert other.sql(f"SELECT count(*) AS n FROM {name}").first()["n"] == counts[name]
+    assert assistant.run_statement(other, "SELECT * FROM vw_otd_by_country").count() == counts["vw_otd_by_country"]
 
 
 def test_ad_hoc_results_equal_running_each_statement(spark, folder, scratch):
