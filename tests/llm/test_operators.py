@@ -229,6 +229,32 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(100, 104))
 
 
+def test_links_are_found_among_many_similar_vectors(spark):
+    """All vectors have a cosine of about 0.9 with each other, and 300 a partner near the threshold."""
+    rng = np.random.default_rng(2)
+    around = rng.standard_normal((12000, 128))
+    around /= np.linalg.norm(around, axis=1, keepdims=True)
+    around[:300] = around[300:600] + 1.65 * around[:300]
+    around /= np.linalg.norm(around, axis=1, keepdims=True)
+    vectors = np.hstack((np.full((12000, 1), 3.0), around)) / 10**0.5
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert expected.sum() > 300
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = rows_of(projection_dedup.near_duplicate_vectors(table), "vec_id")
+    assert [found[k]["n_links"] for k in range(12000)] == expected.tolist()
+
+
+@pytest.mark.parametrize("bits", [0, 3, 12])
+def test_every_length_of_bits_and_blocks_counts_links_once(spark, bits):
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((60, 16))
+    vectors = np.repeat(base, 5, axis=0) + 0.02 * rng.standard_normal((300, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate(vectors)], "rep long, copies long, embedding array<double>")
+    found = projection_dedup.linked_vectors(table, bits=bits, block_bytes=20 * 16 * 8).groupBy("rep").agg(F.sum("others").alias("others"))
+    assert {r["rep"]: r["others"] for r in found.collect()} == dict(enumerate((unit @ unit.T >= 0.95).sum(axis=1) - 1))
+
+
 def context_tree_log10(training: list[bytes], text: bytes, depth: int) -> float:
     """The definition, one choice at a time."""
     counts = defaultdict(lambda: [0, 0])
