@@ -1,9 +1,9 @@
 """Main text of web pages, by removing what recurs across the pages of a site.
 
-Every element outside the page's article is hashed with all it holds. The
-hashes are counted by host, and elements that recur on many pages of their
-host go. What a page itself names as a menu, an advert or the like goes
-too, which also covers hosts of few pages.
+Every element is hashed with all it holds, text included. The hashes are
+counted by host, and elements that recur in different surroundings on
+several pages go. What a page itself names as a menu, an advert or the like
+goes too, which also covers hosts of few pages.
 """
 
 from __future__ import annotations
@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from cargolens.llm.tables import pages
 from cargolens.llm.words import text_slices
 
-#: An element is part of the template if it is on so many pages of the host, and on this share of them.
+#: An element is part of the template if so many pages of the host have it in different surroundings, and this is the share of pages it must be on.
 MIN_PAGES = 3
 MIN_SHARE = 0.02
+#: Shorter texts (in UTF-8) recur by chance.
+MIN_BYTES = 24
 
 MAIN = frozenset(("article", "main"))
+#: An article so named, or in an element so named, is not the page's main text.
+MINOR = frozenset("card cards comment comments disqus excerpt preview related replies reply teaser teasers".split())
+#: Elements of running text.
+PROSE = frozenset(("p", "li", "dt", "dd", "td", "th", "tr", "blockquote", "pre", "caption", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"))
 UNREAD = frozenset(("script", "style", "noscript", "template", "iframe", "svg", "object", "textarea", "title"))
 FURNITURE = frozenset(("nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"))
@@ -46,17 +52,31 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_MAIN_TAG = re.compile(r"<(article|main)\b([^>]*)>", re.IGNORECASE)
+_TEXT_NEXT = re.compile(r"\s*[^\s<]")
+
+
+def _names(attrs: str) -> frozenset[str]:
+    found = " ".join("".join(m) for m in _NAMED.findall(attrs)) if "=" in attrs else ""
+    return frozenset(re.split(r"[^a-z0-9]+", found.lower())) if found else frozenset()
+
+
+def _mark(*parts: str) -> int:
+    return xxhash.xxh3_64_intdigest("\x00".join(parts)) >> 1
 
 
 class _Element:
-    __slots__ = ("tag", "names", "text", "marks", "in_main", "holds_main")
+    __slots__ = ("tag", "names", "text", "marks", "parts", "size", "bare", "minor", "is_main", "in_main", "holds_main")
 
-    def __init__(self, tag: str, attrs: str, in_main: bool) -> None:
-        self.tag, self.in_main, self.holds_main = tag, in_main, False
-        found = " ".join("".join(m) for m in _NAMED.findall(attrs)) if "=" in attrs else ""
-        self.names = frozenset(re.split(r"[^a-z0-9]+", found.lower())) if found else frozenset()
+    def __init__(self, tag: str, attrs: str, parent: _Element | None = None) -> None:
+        self.tag, self.names, self.holds_main = tag, _names(attrs), False
+        self.minor = parent is not None and (parent.minor or tag not in ("html", "body") and bool(self.names & MINOR))
+        self.is_main = tag in MAIN and not self.minor
+        self.in_main = parent is not None and (parent.in_main or parent.is_main)
         self.text: list[str] = []
         self.marks: list[str] = []
+        self.parts: list[int] = []  # hashes of the elements directly in this one that may be template
+        self.size, self.bare = 0, False  # bytes of text; whether some of it is in no element of its own
 
     def is_furniture(self) -> bool:
         if self.tag in FURNITURE:
@@ -66,37 +86,52 @@ class _Element:
         return bool(self.names & NAMES) or not self.in_main and (self.tag == "header" or bool(self.names & SITE_NAMES))
 
 
-def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
-    """The page's text without furniture and the elements in ``templates``, and the hashes of its elements outside the article.
+def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str, dict[int, int]]:
+    """The page's text without furniture and the elements in ``templates``, and the hashes of its elements, each with that of what it stands in.
 
-    With an article on the page, an element's hash covers its tags and
-    names; without one it covers the text too, as paragraphs have like tags.
+    Short texts recur by chance, so elements of running text and those in
+    the article need a longer one to count. Beside an article, a short text
+    in a named element, such as a counter, counts by the name alone.
     """
-    has_main = re.search(r"<(?:article|main)\b", page, re.IGNORECASE) is not None
-    stack, hashes = [_Element("", "", False)], set()
+    mains = [m[1].lower() for m in _MAIN_TAG.finditer(page) if not _names(m[2]) & MINOR]
+    has_main = "main" in mains or len(mains) == 1
+    stack, hashes = [_Element("", "")], {}
 
     def close() -> None:
         element, parent = stack.pop(), stack[-1]
-        parent.holds_main |= element.holds_main or element.tag in MAIN
+        parent.holds_main |= element.holds_main or element.is_main
+        parent.size += element.size
         drop = element.is_furniture()
-        if not element.in_main:
-            mark = xxhash.xxh3_64_intdigest("\x00".join((element.tag, *sorted(element.names), *element.marks))) >> 1
-            parent.marks.append(f"{mark:x}")
-            if not element.holds_main and element.tag not in MAIN and element.tag not in ("html", "body"):
-                hashes.add(mark)
-                drop |= mark in templates
+        mark = _mark(element.tag, *sorted(element.names), *element.marks)
+        parent.marks.append(f"{mark:x}")
+        if not drop:
+            hashes.update(dict.fromkeys(element.parts, mark))
+            if may_be_template(element, parent):
+                if element.size < MIN_BYTES and has_main and element.names:
+                    mark = _mark("name", element.tag, *sorted(element.names))
+                parent.parts.append(mark)
+                drop = mark in templates
         gap = "" if element.tag in INLINE else " "
         parent.text.append(gap)
         if not drop:
             parent.text.extend(element.text)
             parent.text.append(gap)
 
+    def may_be_template(element: _Element, parent: _Element) -> bool:
+        if not element.size or element.in_main or element.holds_main or element.is_main or element.tag in ("html", "body"):
+            return False
+        if element.tag in INLINE and (parent.bare or parent.tag in PROSE or parent.tag in INLINE or _TEXT_NEXT.match(page, at)):
+            return False  # a part of a sentence
+        return element.size >= MIN_BYTES or element.tag not in PROSE
+
     def add_text(text: str) -> None:
         if text:
             text = html.unescape(text) if "&" in text else text
             stack[-1].text.append(text)
-            if not has_main:
-                stack[-1].marks.append(" ".join(text.split()))
+            if words := " ".join(text.split()):
+                stack[-1].marks.append(words)
+                stack[-1].size += len(words.encode(errors="replace"))
+                stack[-1].bare = True
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -121,10 +156,11 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
                     break
                 if stack[depth].tag not in INLINE:
                     break
-            stack.append(_Element(tag, token["attrs"], stack[-1].in_main or stack[-1].tag in MAIN))
+            stack.append(_Element(tag, token["attrs"], stack[-1]))
     add_text(page[at:])
     while len(stack) > 1:
         close()
+    hashes.update(dict.fromkeys(stack[0].parts, _mark(*stack[0].marks)))
     return " ".join("".join(stack[0].text).split()), hashes
 
 
@@ -134,28 +170,29 @@ def host_of(url: str = "url"):
 
 
 def element_hashes(pages: DataFrame) -> DataFrame:
-    """Columns page_id, host, element: the hashes of each page's elements outside its article."""
+    """Columns page_id, host, element, around: the hashes of each page's elements and of what they stand in."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
+            found = [read_page(h or "")[1] for h in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "page_id": part.column("page_id"), "host": part.column("host"),
-                "elements": pa.array([list(read_page(h or "")[1]) for h in part.column("html").to_pylist()], pa.list_(pa.int64())),
+                "elements": pa.array([list(f) for f in found], pa.list_(pa.int64())), "arounds": pa.array([list(f.values()) for f in found], pa.list_(pa.int64())),
             })
 
-    hashed = pages.select("page_id", host_of().alias("host"), "html").mapInArrow(run, "page_id long, host string, elements array<long>")
-    return hashed.select("page_id", "host", F.explode("elements").alias("element"))
+    hashed = pages.select("page_id", host_of().alias("host"), "html").mapInArrow(run, "page_id long, host string, elements array<long>, arounds array<long>")
+    return hashed.select("page_id", "host", F.inline(F.arrays_zip("elements", "arounds")).alias("element", "around"))
 
 
 def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Columns page_id, url, text, one row per row of ``pages`` (page_id, url, html).
 
     Pages without an address share a host of their own. A null page has no
-    text; repeated rows count as pages each.
+    text; copies of a page count once.
     """
     elements = element_hashes(pages)
     sizes = pages.groupBy(host_of().alias("host")).agg(F.count("*").alias("host_pages"))
-    counts = elements.groupBy("host", "element").agg(F.count("*").alias("found")).where(F.col("found") >= min_pages)
+    counts = elements.groupBy("host", "element").agg(F.count_distinct("around").alias("found")).where(F.col("found") >= min_pages)
     templates = counts.join(sizes, "host").where(F.col("found") >= min_share * F.col("host_pages")).select("host", "element")
     by_page = elements.join(templates, ["host", "element"]).groupBy("page_id").agg(F.collect_set("element").alias("templates"))
     joined = pages.select("page_id", "url", "html").join(by_page.withColumnRenamed("page_id", "of_page"), F.expr("page_id <=> of_page"), "left")

@@ -215,6 +215,19 @@ def test_pages_lose_what_their_site_repeats(spark):
     assert [texts[10 + k] for k in range(5)] == [f"Story number {k} is here." for k in range(5)] and texts[20] == texts[21] == ""
 
 
+def texts_of(spark, pages: list[str]) -> list[str]:
+    rows = [(k, "http://a.example/x", page) for k, page in enumerate(pages)]
+    found = rows_of(site_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    return [found[k]["text"] for k in range(len(pages))]
+
+
+def test_unique_text_beside_articles_stays(spark):
+    page = "<body><div class='post'><p>Story {k} has its own words.</p><p>So it ends, {k}.</p></div>{more}</body>"
+    for more in ("<article class='comment'><p>Nice</p></article>", "<article><h3>Next</h3></article><article><h3>Last</h3></article>"):
+        found = texts_of(spark, [page.format(k=k, more=more) for k in range(6)])
+        assert all(text.startswith(f"Story {k} has its own words. So it ends, {k}.") for k, text in enumerate(found))
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 16))
