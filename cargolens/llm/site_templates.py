@@ -66,13 +66,14 @@ def _mark(*parts: str) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "names", "text", "marks", "parts", "size", "bare", "minor", "is_main", "in_main", "holds_main")
+    __slots__ = ("tag", "names", "text", "marks", "parts", "size", "bare", "minor", "is_main", "in_main", "in_text", "holds_main")
 
     def __init__(self, tag: str, attrs: str, parent: _Element | None = None) -> None:
         self.tag, self.names, self.holds_main = tag, _names(attrs), False
         self.minor = parent is not None and (parent.minor or tag not in ("html", "body") and bool(self.names & MINOR))
         self.is_main = tag in MAIN and not self.minor
         self.in_main = parent is not None and (parent.in_main or parent.is_main)
+        self.in_text = self.is_main or tag == "p" or parent is not None and parent.in_text
         self.text: list[str] = []
         self.marks: list[str] = []
         self.parts: list[int] = []  # hashes of the elements directly in this one that may be template
@@ -91,11 +92,14 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
 
     Short texts recur by chance, so elements of running text and those in
     the article need a longer one to count. Beside an article, a short text
-    in a named element, such as a counter, counts by the name alone.
+    in a named element, such as a counter, counts by the name alone. Where
+    most of the running text recurs, the pages are versions of one text,
+    which stays.
     """
     mains = [m[1].lower() for m in _MAIN_TAG.finditer(page) if not _names(m[2]) & MINOR]
     has_main = "main" in mains or len(mains) == 1
     stack, hashes = [_Element("", "")], {}
+    running, lost = 0, {}
 
     def close() -> None:
         element, parent = stack.pop(), stack[-1]
@@ -111,6 +115,8 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
                     mark = _mark("name", element.tag, *sorted(element.names))
                 parent.parts.append(mark)
                 drop = mark in templates
+                if drop and element.in_text:
+                    lost[mark] = lost.get(mark, 0) + element.size
         gap = "" if element.tag in INLINE else " "
         parent.text.append(gap)
         if not drop:
@@ -118,19 +124,22 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
             parent.text.append(gap)
 
     def may_be_template(element: _Element, parent: _Element) -> bool:
-        if not element.size or element.in_main or element.holds_main or element.is_main or element.tag in ("html", "body"):
+        if not element.size or element.holds_main or element.is_main or element.tag in ("html", "body"):
             return False
         if element.tag in INLINE and (parent.bare or parent.tag in PROSE or parent.tag in INLINE or _TEXT_NEXT.match(page, at)):
             return False  # a part of a sentence
-        return element.size >= MIN_BYTES or element.tag not in PROSE
+        return element.size >= MIN_BYTES or not element.in_main and element.tag not in PROSE
 
     def add_text(text: str) -> None:
+        nonlocal running
         if text:
             text = html.unescape(text) if "&" in text else text
             stack[-1].text.append(text)
             if words := " ".join(text.split()):
                 stack[-1].marks.append(words)
-                stack[-1].size += len(words.encode(errors="replace"))
+                size = len(words.encode(errors="replace"))
+                stack[-1].size += size
+                running += size * stack[-1].in_text
                 stack[-1].bare = True
 
     at = 0
@@ -160,6 +169,8 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
     add_text(page[at:])
     while len(stack) > 1:
         close()
+    if 2 * sum(lost.values()) > running:
+        return read_page(page, templates - lost.keys())
     hashes.update(dict.fromkeys(stack[0].parts, _mark(*stack[0].marks)))
     return " ".join("".join(stack[0].text).split()), hashes
 

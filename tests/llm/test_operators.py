@@ -228,6 +228,16 @@ def test_unique_text_beside_articles_stays(spark):
         assert all(text.startswith(f"Story {k} has its own words. So it ends, {k}.") for k, text in enumerate(found))
 
 
+def test_notices_in_articles_go_and_versions_of_a_text_stay(spark):
+    notice = "<div><b>Stay informed</b><p>We write to our readers every week.</p></div>"
+    story = "<article><p>Story {k} is told here in its own words, from the beginning to the end.</p>{notice}<p>Yes.</p><p>End {k}</p></article>"
+    found = texts_of(spark, [story.format(k=k, notice=notice) for k in range(5)])
+    assert found == [f"Story {k} is told here in its own words, from the beginning to the end. Yes. End {k}" for k in range(5)]
+    version = "<article><p>The same long story stands on all of these pages.</p><p>Version {k}</p></article>"
+    found = texts_of(spark, [version.format(k=k) for k in range(5)])
+    assert found == [f"The same long story stands on all of these pages. Version {k}" for k in range(5)]
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 16))
