@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from cargolens.llm.tables import pages
 from cargolens.llm.words import text_slices
 
-#: An element is part of the template if so many pages of the host have it in different surroundings, and this is the share of pages it must be on.
+#: An element is part of the template if so many pages of the host have it in different surroundings, however many pages there are.
 MIN_PAGES = 3
-MIN_SHARE = 0.02
 #: Shorter texts (in UTF-8) recur by chance.
 MIN_BYTES = 24
 
@@ -195,16 +194,15 @@ def element_hashes(pages: DataFrame) -> DataFrame:
     return hashed.select("page_id", "host", F.inline(F.arrays_zip("elements", "arounds")).alias("element", "around"))
 
 
-def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Columns page_id, url, text, one row per row of ``pages`` (page_id, url, html).
 
     Pages without an address share a host of their own. A null page has no
     text; copies of a page count once.
     """
     elements = element_hashes(pages)
-    sizes = pages.groupBy(host_of().alias("host")).agg(F.count("*").alias("host_pages"))
-    counts = elements.groupBy("host", "element").agg(F.count_distinct("around").alias("found")).where(F.col("found") >= min_pages)
-    templates = counts.join(sizes, "host").where(F.col("found") >= min_share * F.col("host_pages")).select("host", "element")
+    counts = elements.groupBy("host", "element").agg(F.count_distinct("around").alias("found"))
+    templates = counts.where(F.col("found") >= min_pages).select("host", "element")
     by_page = elements.join(templates, ["host", "element"]).groupBy("page_id").agg(F.collect_set("element").alias("templates"))
     joined = pages.select("page_id", "url", "html").join(by_page.withColumnRenamed("page_id", "of_page"), F.expr("page_id <=> of_page"), "left")
 

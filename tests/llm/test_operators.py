@@ -238,6 +238,12 @@ def test_notices_in_articles_go_and_versions_of_a_text_stay(spark):
     assert found == [f"The same long story stands on all of these pages. Version {k}" for k in range(5)]
 
 
+def test_menus_of_a_section_go_on_large_hosts(spark):
+    menu = "<div><span>Rowing</span> <span>Sailing</span> <span>Swimming</span></div>"
+    found = texts_of(spark, [f"<body>{menu * (k < 4)}<p>Story number {k} is here.</p></body>" for k in range(400)])
+    assert found == [f"Story number {k} is here." for k in range(400)]
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 16))
