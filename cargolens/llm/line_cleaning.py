@@ -1,4 +1,4 @@
-"""Line-first cleaning: drop the lines that are no prose, then the documents that lose too much by it."""
+"""Line-first cleaning: drop the lines that are no prose, and stock sentences in long lines, then the documents that lose too much by it."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ MAX_REPEAT_PERCENT = 30
 #: A document goes if its failed lines hold more than this share of its words.
 MAX_LOST_SHARE = 0.5
 
+#: A line of more characters loses its boilerplate sentences only, unless they are most of it; a longer sentence is no boilerplate.
+SHORT_LINE_CHARS = 120
+MAX_BOILERPLATE_CHARS = 240
+
 #: Sentences that sites and publishers put on every page.
 BOILERPLATE = re.compile(
     r"all rights reserved|licensed under|terms (?:of (?:use|service)|and conditions)|privacy policy|cookie (?:policy|settings)|"
@@ -29,6 +33,8 @@ BOILERPLATE = re.compile(
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 _BREAKS = re.compile(r"[|»›•·]| / | > ")
 _SENTENCE_END = re.compile(r"[.!?…:;。！？؟।\"'”’»)\]]\s*$")
+_SENTENCE = re.compile(r"""\s*.+?(?:[.!?؟।]["'”’»)\]]*(?=\s|$)|[。！？]|$)""", re.DOTALL)
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars {n_chars}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lost_words long, base_failed boolean, kept boolean"
 
@@ -46,17 +52,28 @@ def line_fault(line: str, n_words: int) -> str | None:
     return "boilerplate" if BOILERPLATE.search(line) else None
 
 
+def without_boilerplate(line: str) -> str:
+    """What stays of a line that has a boilerplate phrase; empty if the whole line goes."""
+    if len(line) <= SHORT_LINE_CHARS:
+        return ""
+    kept = [s for s in _SENTENCE.findall(line) if not BOILERPLATE.search(s) or len(s) > MAX_BOILERPLATE_CHARS]
+    rest = "".join(kept).strip()
+    return rest if 2 * len(rest) >= len(line) else ""
+
+
 def clean_text(text: str) -> tuple[str, int, int]:
-    """The text without its failed lines, the words lost with them, and the lines that repeat an earlier one."""
+    """The text without its failed lines and sentences, the words lost with them, and the lines that repeat an earlier one."""
     kept, lost, seen, repeats = [], 0, set(), 0
     for line in text.split("\n"):
-        n = len(re.findall(r"[^\x20\x09-\x0D]+", line))
+        n = len(_WORD.findall(line))
         if n:
             repeats += line in seen
             seen.add(line)
-            if line_fault(line, n):
-                lost += n
-                continue
+            if fault := line_fault(line, n):
+                line = without_boilerplate(line) if fault == "boilerplate" else ""
+                lost += n - len(_WORD.findall(line))
+                if not line:
+                    continue
         kept.append(line)
     return "\n".join(kept), lost, repeats
 

@@ -77,6 +77,14 @@ def test_line_cleaning_drops_lines_then_documents():
     assert line_cleaning.line_fault("BUY!! NOW!! CHEAP!! WATCHES!!", 4) == "punctuation"
 
 
+def test_long_lines_lose_only_their_boilerplate_sentence():
+    good = "The committee met again on Monday to settle the open questions of the budget."
+    assert line_cleaning.clean_text(f"{good} {good} See our privacy policy. {good}") == (f"{good} {good} {good}", 4, 0)
+    endless = "and so it went on " * 20 + "under the terms and conditions of the time"
+    assert line_cleaning.clean_text(endless) == (endless, 0, 0)
+    assert line_cleaning.clean_text("© Example Ltd. All rights reserved.") == ("", 6, 0)
+
+
 def fingerprint(text: str | None) -> int:
     w = words((text or "").lower())
     hashes = [xxhash.xxh64_intdigest(" ".join(w[k : k + 4]), 42) for k in range(max(1, len(w) - 3))] if w else []
