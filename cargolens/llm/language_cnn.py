@@ -152,8 +152,11 @@ def held_out(folds: int = 3, fold: int = 1):
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents in a language that the labels know, under the language found."""
-    found = identify_languages(docs, learn_languages(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
+    """The documents in a language that the labels know, under the language found; all documents as they are if none has a label."""
+    network = learn_languages(docs)
+    if network is None:
+        return docs.select("doc_id", "text", "lang", "source", "n_chars")
+    found = identify_languages(docs, network).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
     return found.select("doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars")
 
 

@@ -211,6 +211,11 @@ def test_languages_are_told_apart(spark, docs):
     assert {found[k]["lang_pred"] for k in (40, 41)} == {"und"}
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None, "s", 11), (2, "More words.", None, "s", 11)], DOC)
+    assert language_cnn.keep_known_languages(spark, docs, "").count() == 2
+
+
 def test_pages_lose_what_their_site_repeats(spark):
     frame = '<html><body><div class="top7">Shop {k}</div><article><h1>Title {k}</h1><p>Same words. &amp;\n {k}<p>More</article><footer>c</footer></body></html>'
     rows = [(k, "http://a.example/x", frame.format(k=k)) for k in range(6)]
