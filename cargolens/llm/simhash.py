@@ -29,6 +29,8 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+#: Shingles whose bits are counted in one go, however long a text is.
+SHINGLES_AT_ONCE = 1 << 16
 #: Rows of a bucket that are compared in one go; a larger bucket is compared block by block.
 BLOCK_ROWS = 4096
 
@@ -36,24 +38,25 @@ BLOCK_ROWS = 4096
 def fingerprints_of(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     """The 64-bit SimHash of each text's word shingles; zero for a text without words."""
     words, offsets = split_words(texts, lower=True)
-    result = np.zeros(len(offsets) - 1, np.uint64)
     if not len(words):
-        return result
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_py().encode()
+        return np.zeros(len(offsets) - 1, np.uint64)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer().to_pybytes()
     ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
     n_words = np.diff(offsets)
     n_shingles = np.where(n_words > 0, np.maximum(n_words - shingle + 1, 1), 0)
-    text = np.repeat(np.arange(len(n_words)), n_shingles)
     bounds = np.concatenate(([0], np.cumsum(n_shingles)))
-    first = offsets[text] + np.arange(len(text)) - bounds[text]
-    last = np.minimum(first + shingle, offsets[text + 1]) - 1
+    ones = np.zeros((len(n_words), BITS), np.int64)
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[a:b], HASH_SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())), np.uint64, len(text))
-    some = np.flatnonzero(n_shingles)
-    ones = np.add.reduceat(_unpack(hashes), bounds[some], axis=0, dtype=np.int64)
-    result[some] = np.packbits(2 * ones > n_shingles[some, None], axis=1).view(">u8").ravel()
-    return result
+    for begin in range(0, int(bounds[-1]), SHINGLES_AT_ONCE):
+        own = np.arange(begin, min(begin + SHINGLES_AT_ONCE, bounds[-1]))
+        text = np.searchsorted(bounds, own, side="right") - 1
+        first = offsets[text] + own - bounds[text]
+        last = np.minimum(first + shingle, offsets[text + 1]) - 1
+        hashes = np.fromiter((digest(joined[a:b], HASH_SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())), np.uint64, len(own))
+        new = np.flatnonzero(np.diff(text, prepend=-1))
+        ones[text[new]] += np.add.reduceat(_unpack(hashes), new, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > n_shingles[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _unpack(values: np.ndarray) -> np.ndarray:
