@@ -15,6 +15,7 @@ task ever needs the whole model.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ DEPTH = 5
 CHUNK_BYTES = 32 << 20
 #: Contexts of one task share their last bytes; so many are left to the small table of short contexts.
 SHARED = 2
+#: Byte strings that are handled in one go, however long a text is.
+STRINGS_AT_ONCE = 1 << 20
 END = b"\n"
 _WORD_BIT = np.uint64(1 << 63)
 
@@ -41,24 +44,28 @@ def word_keys(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words)) | _WORD_BIT
 
 
-def byte_strings(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the strings of DEPTH bytes and the next one, as numbers, and where each text begins.
+def byte_strings(words: pa.Array, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The strings of DEPTH bytes and the next one in all texts, as numbers, and each one's text, some at a time.
 
-    The text is its words with single spaces between them and an end byte;
+    A text is its words with single spaces between them and an end byte;
     before it stand end bytes.
     """
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words), " ")
-    lengths = pc.binary_length(joined).to_numpy().astype(np.int64) + 1
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words), " ").cast(pa.binary())
     gap = END * (DEPTH + 1)
-    buffer = np.frombuffer(gap[1:] + gap.join(joined.cast(pa.binary()).to_pylist()) + END, np.uint8)
-    keys = np.zeros(len(buffer) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        keys <<= np.uint64(8)
-        keys |= buffer[k : len(keys) + k]
-    coded = np.ones(len(keys), bool)
-    starts = np.cumsum(lengths + DEPTH) - DEPTH
-    coded[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = False
-    return keys[coded], np.concatenate(([0], np.cumsum(lengths)))
+    buffer = np.frombuffer(gap[1:] + gap.join(joined.to_pylist()) + END, np.uint8)
+    starts = np.cumsum(pc.binary_length(joined).to_numpy().astype(np.int64) + 1 + DEPTH)
+    for begin in range(0, len(buffer) - DEPTH, STRINGS_AT_ONCE):
+        part = buffer[begin : begin + STRINGS_AT_ONCE + DEPTH]
+        keys = np.zeros(len(part) - DEPTH, np.uint64)
+        for k in range(DEPTH + 1):
+            keys <<= np.uint64(8)
+            keys |= part[k : len(keys) + k]
+        first, last = np.searchsorted(starts, (begin, begin + len(keys) - 1), side="right")
+        ends = np.clip(starts[first : last + 1] - begin, 0, len(keys))
+        text = np.repeat(np.arange(first, last + 1), np.diff(ends, prepend=0))
+        # The strings that end in the bytes before the next text are none of this one's.
+        coded = np.arange(begin, begin + len(keys)) < starts[text] - DEPTH
+        yield keys[coded], text[coded]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -148,8 +155,17 @@ class ShortContexts:
 
 
 def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
+    """The distinct of several lists of sorted keys, with their summed counts; one range of keys after another, to save memory."""
+    spread = np.sort(np.concatenate([k[:: 1 << 12] for k in keys]))
+    borders = np.unique(spread[:: len(spread) // 32 + 1])[1:]
+    cuts = [[0, *np.searchsorted(k, borders), len(k)] for k in keys]
+    parts, totals = [], []
+    for part in range(len(borders) + 1):
+        some = [slice(c[part], c[part + 1]) for c in cuts]
+        distinct, which = np.unique(np.concatenate([k[x] for k, x in zip(keys, some)]), return_inverse=True)
+        parts.append(distinct)
+        totals.append(np.bincount(which, np.concatenate([n[x] for n, x in zip(counts, some)]), len(distinct)).astype(np.int64))
+    return np.concatenate(parts), np.concatenate(totals)
 
 
 def _requests(chunk: pa.Table) -> pa.Table:
@@ -158,17 +174,17 @@ def _requests(chunk: pa.Table) -> pa.Table:
     for part in text_slices(chunk.to_batches()):
         words, offsets = split_words(part.column("text"), lower=True)
         learn = part.column("training").to_numpy(zero_copy_only=False)
-        strings, bounds = byte_strings(words, offsets)
         coded = words.dictionary_encode()
         named = word_keys(coded.dictionary.to_pylist())
         used = np.bincount(coded.indices.to_numpy(), np.repeat(learn, np.diff(offsets)), len(named))
-        trained = np.repeat(learn, np.diff(bounds))
-        for some, n in ((strings[trained], 1), (strings[~trained], 0)):
-            distinct, found = np.unique(some, return_counts=True)
-            keys.append(distinct)
-            counts.append(found * n)
-        keys += [named, word_keys([END.decode()])]
-        counts += [used, np.array([learn.sum()])]
+        for strings, text in byte_strings(words, offsets):
+            for some, n in ((strings[learn[text]], 1), (strings[~learn[text]], 0)):
+                distinct, found = np.unique(some, return_counts=True)
+                keys.append(distinct)
+                counts.append(found.astype(np.int32) * n)
+        order = np.argsort(named)
+        keys += [named[order], word_keys([END.decode()])]
+        counts += [used[order], np.array([learn.sum()])]
     distinct, total = _sums(keys, counts)
     return pa.table({"chunk": np.full(len(distinct), chunk.column("chunk")[0].as_py(), np.int32), "key": distinct.view(np.int64), "n": total})
 
@@ -195,14 +211,17 @@ def _score(chunk: pa.Table, answers: pa.Table, n_tokens: int, n_words: int) -> p
     parts = []
     for part in text_slices(chunk.to_batches()):
         words, offsets = split_words(part.column("text"), lower=True)
-        strings, bounds = byte_strings(words, offsets)
+        score, n_bytes = np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
+        for strings, text in byte_strings(words, offsets):
+            score += np.bincount(text, values[_find(keys, strings)], part.num_rows)
+            n_bytes += np.bincount(text, minlength=part.num_rows)
         coded = words.dictionary_encode()
         found = values[_find(keys, word_keys(coded.dictionary.to_pylist()))][coded.indices.to_numpy()]
         parts.append(pa.table({
             "doc_id": part.column("doc_id"), "held_out": pc.invert(part.column("training")), "n_tokens": np.diff(offsets) + 1,
             "n_known": per_text(found > 0, offsets) + int(ends > 0), "train_tokens": np.full(part.num_rows, n_tokens),
             "base_score": per_text(np.log10(found + 0.1) - scale, offsets) + math.log10(ends + 0.1) - scale,
-            "score": per_text(values[_find(keys, strings)], bounds), "n_bytes": np.diff(bounds),
+            "score": score, "n_bytes": n_bytes,
         }))
     return pa.concat_tables(parts)
 
