@@ -7,9 +7,10 @@ prints them all); SOURCE_DIR is the folder holding shipment_lines.parquet,
 shipment_feed.parquet and assistant_requests.parquet. The result is shown,
 or written as Parquet to ``--output`` as a new snapshot.
 
-    python -m cargolens import_csv EXTRACT.csv --output SOURCE_DIR
+    python -m cargolens load_raw_csv EXTRACT.csv --output SOURCE_DIR
 
-starts such a folder from a CSV extract with a header.
+loads the raw table of such a folder from a CSV extract with a header,
+replacing an older one, and shows its row count and a few rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cargolens.jobs import JOBS
-from cargolens.plans.build import import_csv
+from cargolens.plans.build import load_check, load_raw_csv
 from cargolens.sources.tables import write_snapshot
 
 
@@ -37,9 +38,9 @@ def main(argv: list[str] | None = None) -> int:
         for name, job in sorted(JOBS.items()):
             print(f"{name:32s} {(job.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job == "import_csv" and args.source_dir and args.output:
-        spark = SparkSession.builder.appName("cargolens-import_csv").getOrCreate()
-        import_csv(spark, args.source_dir, args.output).show(truncate=False)
+    if args.job == "load_raw_csv" and args.source_dir and args.output:
+        spark = SparkSession.builder.appName("cargolens-load_raw_csv").getOrCreate()
+        load_check(load_raw_csv(spark, args.source_dir, args.output)).show(truncate=False)
         return 0
     if args.job not in JOBS or not args.source_dir:
         parser.error("give a known job name and the folder of input tables")

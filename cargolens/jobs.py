@@ -55,6 +55,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kpi_summary": kpis.kpi_summary,
     "spend_by_country_product": kpis.spend_by_country_product,
     "late_combos_by_vendor": kpis.late_combos_by_vendor,
+    "late_delivery_risk": kpis.late_delivery_risk,
+    "yearly_kpi_cube": kpis.yearly_kpi_cube,
+    "country_delay_attribution": kpis.country_delay_attribution,
     "kpi_report": reporting.kpi_report,
     "table_profile": profiling.table_profile,
     "missing_summary": profiling.missing_summary,
@@ -72,6 +75,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "unit_price_density": profiling.unit_price_density,
     "correlation_matrix": profiling.correlation_matrix,
     "top_correlations": profiling.top_correlations,
+    "vendor_price_outliers": profiling.vendor_price_outliers,
+    "name_spelling_groups": profiling.name_spelling_groups,
     "profile_report": reporting.profile_report,
     "strip_sql_fences": assistant.strip_sql_fences,
     "screen_generated_sql": assistant.screen_generated_sql,

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from cargolens.operators import cleaning, profile, quality
 from cargolens.plans.inputs import clean_lines, raw_lines
 from cargolens.session import run_dir
+from cargolens.sources.csv_extract import read_raw_csv
 from cargolens.sources.tables import (
     SHIPMENT_LINES,
     commit_snapshot,
-    read_raw_csv,
-    read_shipment_lines,
     replace_table,
     stage_snapshot,
-    table_path,
     write_snapshot,
 )
 
@@ -61,18 +59,18 @@ def load_raw(raw: DataFrame, target: str) -> tuple[DataFrame, int]:
 
 def load_raw_shipments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw line extract into the raw table under the declared schema, values untouched."""
-    extract = read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES))
-    stored, _ = load_raw(extract, target or run_dir(spark, "raw_shipments"))
+    stored, _ = load_raw(raw_lines(spark, source_dir), target or run_dir(spark, "raw_shipments"))
     return stored
 
 
-def import_csv(spark: SparkSession, csv_path: str, tables_dir: str, multi_line: bool = False) -> DataFrame:
-    """Start a folder of tables from a CSV extract with a header, for all other jobs to read; returns the load check.
+def load_raw_csv(spark: SparkSession, csv_path: str, tables_dir: str) -> DataFrame:
+    """Load the line extract from its CSV file or folder into the raw table of ``tables_dir``, for all other jobs to read.
 
-    A malformed row fails the job, and so does a folder that has the raw table already.
+    The new table replaces an older one as one snapshot. A malformed record
+    fails the job and leaves the old table.
     """
-    read_raw_csv(spark, csv_path, multi_line).write.mode("errorifexists").parquet(table_path(tables_dir, SHIPMENT_LINES))
-    return raw_load_check(spark, tables_dir)
+    stored, _ = load_raw(read_raw_csv(spark, csv_path), f"{tables_dir.rstrip('/')}/{SHIPMENT_LINES}")
+    return stored
 
 
 def load_check(raw: DataFrame, n: int = 5) -> DataFrame:
@@ -83,11 +81,8 @@ def load_check(raw: DataFrame, n: int = 5) -> DataFrame:
 
 
 def raw_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sanity check after the load: total row count plus a five-row sample.
-
-    It reads the extract as stored: a sample and a count need no spreading.
-    """
-    return load_check(read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES)))
+    """Sanity check after the load: total row count plus a five-row sample."""
+    return load_check(raw_lines(spark, source_dir))
 
 
 def build_clean_table(raw: DataFrame, target: str, strict: bool = False) -> BuildResult:

@@ -9,6 +9,7 @@ from cargolens.sources.tables import (
     ASSISTANT_REQUESTS,
     SHIPMENT_FEED,
     SHIPMENT_LINES,
+    latest_snapshot,
     read_feed,
     read_requests,
     read_shipment_lines,
@@ -17,8 +18,9 @@ from cargolens.sources.tables import (
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw line extract in ``source_dir``."""
-    return read_shipment_lines(spark, table_path(source_dir, SHIPMENT_LINES))
+    """The raw line extract in ``source_dir``: the one last loaded from CSV, or else the Parquet table put there."""
+    loaded = latest_snapshot(spark, f"{source_dir.rstrip('/')}/{SHIPMENT_LINES}")
+    return read_shipment_lines(spark, loaded or table_path(source_dir, SHIPMENT_LINES))
 
 
 def clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:

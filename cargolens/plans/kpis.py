@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.operators import kpi, reports
+from cargolens.operators import cube, kpi, reports, risk
 from cargolens.plans.inputs import measured_lines
 from cargolens.session import work_dir
 
@@ -221,3 +221,18 @@ def spend_by_country_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_combos_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country and mode combinations with late lines per vendor."""
     return reports.late_combos_by_vendor(late_shipment_drivers(spark, source_dir))
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Chance of late delivery of every line scheduled since ``cutoff``, learned from the lines delivered before it."""
+    return risk.late_delivery_risk(measured_lines(spark, source_dir), cutoff)
+
+
+def yearly_kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly volume, value and punctuality beside the year before, for any mix of country, mode and product group."""
+    return cube.yearly_kpi_cube(measured_lines(spark, source_dir))
+
+
+def country_delay_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time lines of each country against what its vendors and modes achieve elsewhere."""
+    return cube.country_delay_attribution(measured_lines(spark, source_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.operators import profile
+from cargolens.operators import names, prices, profile
 from cargolens.plans.inputs import clean_lines, measured_lines
 from cargolens.session import work_dir
 
@@ -97,3 +97,13 @@ def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_correlations(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The strongest correlations among distinct column pairs."""
     return profile.top_correlations(measured_lines(spark, source_dir), k=k)
+
+
+def vendor_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose unit price is far from the same product's median price across vendors."""
+    return prices.price_outliers(_checkpointed(spark, source_dir, ["id", "item_description", "vendor", "unit_price"]))
+
+
+def name_spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor and country names that cleaning leaves apart, each with the commonest spelling of the same name."""
+    return names.spelling_groups(measured_lines(spark, source_dir), ["vendor", "country"])

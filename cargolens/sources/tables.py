@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cargolens.schema import FEED_SCHEMA, RAW_SCHEMA, REQUESTS_SCHEMA
 
@@ -52,43 +51,6 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUESTS_SCHEMA).parquet(path)
 
 
-# Stands in for a quoted empty CSV field while parsing, so that it can be
-# told apart from an unquoted empty field, which is NULL.
-_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
-
-
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw lines from UTF-8 CSV with a header, mapped by position to the 33 columns.
-
-    An unquoted empty field is NULL and a quoted empty field is ''. A
-    doubled quote inside quotes is one quote. A row with the wrong number
-    of fields or a non-integer id fails the read. ``multi_line`` allows
-    quoted newlines, at the price of reading each file in one task.
-    """
-    df = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", _QUOTED_EMPTY)
-        .option("mode", "FAILFAST")
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return df.select(
-        *[
-            F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in RAW_SCHEMA.fields
-        ]
-    )
-
-
 def stage_snapshot(df: DataFrame, root: str) -> tuple[str, str]:
     """Write ``df`` as a new, not yet visible snapshot of the table at ``root``.
 

@@ -11,14 +11,13 @@ import os
 from decimal import Decimal as D
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cargolens.functions import parse, text
 from cargolens.operators import cleaning
-from cargolens.plans.build import import_csv
+from cargolens.plans.build import load_raw_csv
 from cargolens.plans.inputs import raw_lines
-from cargolens.sources.tables import read_raw_csv
+from cargolens.sources.csv_extract import MalformedCsvError, read_raw_csv
 from tests.helpers import raw_frame
 
 
@@ -114,10 +113,9 @@ def test_csv_empty_fields_quotes_and_bad_rows(spark, scratch):
     assert (row["id"], row["project_code"], row["pq_number"], row["po_so_number"]) == (1, None, "", 'x "q" y')
 
     tables = os.path.join(scratch, "tables")
-    assert [(r["row_count"], r["id"]) for r in import_csv(spark, good, tables).collect()] == [(1, 1)]
-    assert raw_lines(spark, tables).collect() == [row]
-    with pytest.raises(AnalysisException):
-        import_csv(spark, good, tables)
+    for _ in range(2):
+        assert load_raw_csv(spark, good, tables).collect() == [row]
+        assert raw_lines(spark, tables).collect() == [row]
 
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)
@@ -125,7 +123,8 @@ def test_csv_empty_fields_quotes_and_bad_rows(spark, scratch):
         f.write(header + "\n")
         f.write("1,a,b\n")
     with pytest.raises(Exception):
-        read_raw_csv(spark, bad).collect()
+        load_raw_csv(spark, bad, tables)
+    assert raw_lines(spark, tables).collect() == [row]
 
     not_int = os.path.join(scratch, "notint")
     os.makedirs(not_int)
@@ -136,6 +135,31 @@ def test_csv_empty_fields_quotes_and_bad_rows(spark, scratch):
         read_raw_csv(spark, not_int).collect()
 
 
+def test_csv_values_may_hold_line_breaks_wherever_a_file_is_split(spark, scratch):
+    notes = ["plain", 'says "yes"', "two\nlines", "\n\n", "a,\r\nb\\", " spaced ", "", None, "\n\"\n\"", "x" * 300]
+    rows = [{"id": k if k % 9 else None, "item_description": notes[k % len(notes)], "vendor": notes[k * 7 % len(notes)]} for k in range(400)]
+    lines = raw_frame(spark, rows)
+    folder = os.path.join(scratch, "csv")
+    quoting = {"quote": '"', "escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    lines.coalesce(2).write.options(header=True, **quoting).csv(folder)
+    usual = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in usual:
+            spark.conf.set(name, "2000")
+        got = read_raw_csv(spark, folder).checkpoint()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert got.exceptAll(lines).count() == lines.exceptAll(got).count() == 0
+
+
+def test_csv_quotes_that_never_end_are_refused(spark, scratch):
+    with open(os.path.join(scratch, "open.csv"), "w", encoding="utf-8") as f:
+        f.write("id" + ",c" * 32 + "\n1,\"never closed" + "," * 31 + "\n2" + "," * 32 + "\n")
+    with pytest.raises(MalformedCsvError):
+        read_raw_csv(spark, os.path.join(scratch, "open.csv"))
+
+
 def test_removed_copies_are_emitted_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "_EMIT_CHUNK", 2)
     rows = [{"id": 4, "project_code": "P"}] * 7 + [{"id": 9, "project_code": "P"}] * 3 + [{"id": None}] * 2

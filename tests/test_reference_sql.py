@@ -15,7 +15,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from cargolens.operators import cleaning, feed, kpi, profile, quality, reports, screening
+from cargolens.operators import cleaning, cube, feed, kpi, prices, profile, quality, reports, screening
 from cargolens.plans import assistant, build, kpis, profiling
 from cargolens.plans import feed as feed_jobs
 from cargolens.streaming import feed_stream
@@ -72,6 +72,9 @@ CASES = {
     "lead_time_histogram": (profiling.lead_time_histogram, profile.LEAD_TIME_HISTOGRAM_SQL),
     "unit_price_log_histogram": (profiling.unit_price_log_histogram, profile.UNIT_PRICE_LOG_HISTOGRAM_SQL),
     "table_profile": (profiling.table_profile, profile.TABLE_PROFILE_SQL),
+    "vendor_price_outliers": (profiling.vendor_price_outliers, prices.PRICE_OUTLIERS_SQL),
+    "yearly_kpi_cube": (kpis.yearly_kpi_cube, cube.YEARLY_KPI_CUBE_SQL),
+    "country_delay_attribution": (kpis.country_delay_attribution, cube.COUNTRY_DELAY_ATTRIBUTION_SQL),
 }
 
 RAW_CASES = {
