@@ -20,6 +20,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "country_name_variants": build.country_name_variants,
     "raw_missing_summary": build.raw_missing_summary,
     "publish_kpi_views": reporting.publish_kpi_views,
+    "assistant_schema_catalog": reporting.assistant_schema_catalog,
+    "kpi_changes_after_merge": reporting.kpi_changes_after_merge,
     "otd_overall": kpis.otd_overall,
     "otd_by_country": kpis.otd_by_country,
     "otd_by_shipment_mode": kpis.otd_by_shipment_mode,

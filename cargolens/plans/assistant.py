@@ -8,6 +8,7 @@ replies.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -64,10 +65,17 @@ def run_statement(spark: SparkSession, statement: str) -> DataFrame:
     )
     if row["reason"] != screening.OK:
         raise RejectedStatement(row["reason"])
+    if calls_java(row["runnable"]):
+        raise RejectedStatement("calls Java code")
     with tables_only(spark):
         return spark.sql(row["runnable"])
 
 
+def calls_java(statement: str) -> bool:
+    """Whether a statement names a function that runs any Java method, which could write files or stop the session."""
+    return re.search(r"\b(?:reflect|try_reflect|java_method)\s*\(", statement.replace("`", ""), re.IGNORECASE) is not None
+
+
 @contextmanager
 def tables_only(spark: SparkSession) -> Iterator[None]:
     """Statements analysed meanwhile cannot name a file's path as a table."""
@@ -112,6 +120,8 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
 
     def run(item: tuple[int, str]) -> tuple[str, str] | None:
         i, sql = item
+        if calls_java(sql):
+            return sql, "error: calls Java code"
         try:
             result = spark.sql(sql)
             rows = result_rows(result).select(F.lit(sql).alias("statement"), F.lit("ok").alias("status"), "result_row")

@@ -11,14 +11,16 @@ view of each in the catalog under a stable name, for SQL users.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.operators import kpi, profile, reports
+from cargolens.operators import changes, kpi, profile, reports
 from cargolens.plans.build import build_clean_table
+from cargolens.plans.feed import rebuild_clean_after_merge
 from cargolens.plans.inputs import raw_lines
 from cargolens.session import run_dir
 from cargolens.sources.tables import write_snapshot
@@ -142,20 +144,63 @@ def profile_report(spark: SparkSession, source_dir: str, target: str | None = No
     return _listing(spark, write_reports({name: fn(clean) for name, fn in PROFILE_REPORT.items()}, out))
 
 
-def publish_kpi_views(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Build and store the fact table and the KPIs, then publish them as views for SQL users.
+def kpi_changes_after_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every KPI figure that the merged feed changes, before and after.
 
-    The views are kept in the session's catalog, so other sessions, and with
-    a lasting catalog later ones, can query them. Each run replaces them.
-    Returns the published names with the row count of each.
+    Both versions of the fact table and of the KPIs are stored under the
+    target, so a change can be followed to its lines.
     """
-    out = target or run_dir(spark, "kpi_views")
-    build = build_clean_table(raw_lines(spark, source_dir), f"{out}/build")
-    paths = {FACT_TABLE_VIEW: build.clean_path} | write_reports({name: fn(build.clean) for name, fn in KPI_VIEWS.items()}, out)
+    out = target or run_dir(spark, "kpi_changes")
+    versions = {"before": stored_clean(spark, source_dir, f"{out}/before"), "after": rebuild_clean_after_merge(spark, source_dir, f"{out}/after")}
+    stored = []
+    for name, clean in versions.items():
+        paths = write_reports({kpi_name: fn(clean) for kpi_name, fn in KPI_REPORT.items()}, f"{out}/{name}")
+        stored.append({kpi_name: spark.read.parquet(path) for kpi_name, path in paths.items()})
+    return changes.changed_figures(*stored)
+
+
+def publish(spark: SparkSession, source_dir: str, target: str) -> dict[str, str]:
+    """Store the fact table and the KPIs and keep a view of each in the catalog; returns the stored paths by view.
+
+    Older views of these names are replaced, and the catalog entries that
+    stood for their tables go; stored files stay.
+    """
+    build = build_clean_table(raw_lines(spark, source_dir), f"{target}/build")
+    paths = {FACT_TABLE_VIEW: build.clean_path} | write_reports({name: fn(build.clean) for name, fn in KPI_VIEWS.items()}, target)
     for name, path in paths.items():
         # A table for each snapshot: statements that may not name files can still read the view.
         table = f"{name}_{path.rpartition('/')[2].replace('-', '_')}"
         spark.catalog.createTable(table, path=path, source="parquet")
         spark.catalog.dropTempView(name)  # it would hide the view that lasts
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+        for old in spark.catalog.listTables(pattern=f"{name}_*"):
+            if re.fullmatch(rf"{name}_\d{{20}}_[0-9a-f]{{8}}", old.name) and old.name != table:
+                spark.sql(f"DROP TABLE IF EXISTS {old.name}")
+    return paths
+
+
+def publish_kpi_views(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build and store the fact table and the KPIs, then publish them as views for SQL users.
+
+    The views are kept in the session's catalog, so other sessions, and with
+    a lasting catalog later ones, can query them. Each run replaces them.
+    Returns the published names with the row count of each.
+    """
+    paths = publish(spark, source_dir, target or run_dir(spark, "kpi_views"))
     return _listing(spark, paths).select(F.col("report").alias("view_name"), "rows")
+
+
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Row count and description of tables or views, as text for a language model's prompt: table_name, row_count, schema_text."""
+    rows = []
+    for name in names:
+        table = spark.table(name)
+        columns = "".join(f"\n  - {f.name} ({f.dataType.simpleString()})" for f in table.schema.fields)
+        rows.append(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.lit(f"Table: {name}\nColumns:{columns}").alias("schema_text")))
+    return _union_all(rows)
+
+
+def assistant_schema_catalog(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the fact table and the KPI views for later sessions, and describe each as a new session finds it."""
+    paths = publish(spark, source_dir, target or run_dir(spark, "kpi_views"))
+    return describe_tables(spark.newSession(), list(paths))

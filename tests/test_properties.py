@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cargolens.operators import cleaning, profile
+from cargolens.operators import changes, cleaning, profile
 from cargolens.plans import assistant, build, kpis, profiling, reporting
 from cargolens.plans.inputs import clean_lines, raw_lines
 
@@ -130,6 +131,43 @@ def test_published_views_answer_sql(spark, folder, scratch):
     assert assistant.run_statement(other, "SELECT * FROM vw_otd_by_country").count() == counts["vw_otd_by_country"]
 
 
+def test_the_catalog_describes_what_a_new_session_finds(spark, folder, scratch):
+    rows = {}
+    for run in ("first", "again"):
+        rows[run] = {r["table_name"]: r for r in reporting.assistant_schema_catalog(spark, folder, target=f"{scratch}/{run}").collect()}
+    assert rows["first"] == rows["again"] and set(rows["again"]) == {reporting.FACT_TABLE_VIEW, *reporting.KPI_VIEWS}
+    assert rows["again"]["vw_otd_by_country"]["schema_text"] == (
+        "Table: vw_otd_by_country\nColumns:\n  - country (string)\n  - total_shipments (bigint)\n  - on_time_shipments (bigint)\n"
+        "  - on_time_delivery_rate_pct (decimal(5,2))"
+    )
+    # One table stands behind each view, however often they are published.
+    assert len([t for t in spark.catalog.listTables() if t.name.startswith("vw_monthly_trend")]) == 2
+
+
+def test_kpi_changes_match_reference(spark, tables_root, scratch):
+    folder = os.path.join(tables_root, "sf0.001")
+    con = duckdb.connect()
+    for name in ("shipment_lines", "shipment_feed"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    expected = con.execute(changes.KPI_CHANGES_AFTER_MERGE_SQL).fetchall()
+    got = reporting.kpi_changes_after_merge(spark, folder, target=scratch).collect()
+    assert expected and sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_changed_figures_tell_missing_from_equal(spark):
+    def version(rows):
+        return {"k": spark.createDataFrame(rows, "country string, n long, rate double")}
+
+    before = version([("A", 1, 0.5), (None, 2, None), ("gone", 3, None), ("same", 4, None)])
+    after = version([("A", 1, 0.25), (None, 3, None), ("", 5, None), ("same", 4, None)])
+    found = {(r.country, r.measure): (r.value_before, r.value_after) for r in changes.changed_figures(before, after).collect()}
+    assert found == {
+        ("A", "rate"): (Decimal("0.500"), Decimal("0.250")), (None, "n"): (Decimal("2.000"), Decimal("3.000")),
+        ("gone", "n"): (Decimal("3.000"), None), ("", "n"): (None, Decimal("5.000")),
+    }
+    assert changes.changed_figures(before, before).collect() == []
+
+
 def test_ad_hoc_results_equal_running_each_statement(spark, folder, scratch):
     out = assistant.ad_hoc_sql(spark, folder, target=scratch)
     rows = out.collect()

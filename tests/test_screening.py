@@ -74,6 +74,9 @@ def test_run_statement_rejects_and_runs(spark):
     with pytest.raises(RejectedStatement):
         run_statement(spark, "DROP TABLE t")
     assert run_statement(spark, "SELECT 41 + 1 AS x;").collect()[0]["x"] == 42
+    for call in ("reflect(", "Java_Method (", "system.builtin.`try_reflect`("):
+        with pytest.raises(RejectedStatement, match="Java"):
+            run_statement(spark, f"SELECT {call}'java.lang.System', 'getProperty', 'user.name')")
 
 
 def test_statements_cannot_read_files_by_path(spark, small_tables):
