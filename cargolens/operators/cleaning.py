@@ -40,7 +40,7 @@ def row_fingerprint(columns: list[str]) -> Column:
 
 
 def dedupe_keep_first(
-    raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id", tie_breaks: list[list[str]] | None = None
+    raw: DataFrame, keys: list[str] = DEDUPE_KEYS, id_col: str = "id", tie_breaks: list[str] | None = None
 ) -> DataFrame:
     """Keep one row per key: the lowest id, NULL last, comparing the raw text exactly.
 
@@ -50,15 +50,15 @@ def dedupe_keep_first(
     share of the rows is cut to one row per input partition before it
     moves. Only the columns a consumer reads travel through the shuffle.
 
-    Rows of one key and id are told apart by the measured columns first,
-    then by the others. A consumer of measured columns alone passes them as
-    the only ``tie_breaks``: it gets the same values and need not read the
-    rest.
+    Rows of one key and id are told apart by their values, those of the
+    measured columns first. A consumer of measured columns alone passes
+    them as the only ``tie_breaks``: it gets the same values and need not
+    read the rest. One that needs the ids alone passes none.
     """
     if tie_breaks is None:
         measured = [c for c in MEASURED_COLUMNS if c in raw.columns]
-        tie_breaks = [measured, [c for c in raw.columns if c != id_col and c not in measured]]
-    order = [F.col(id_col).asc_nulls_last(), *[row_fingerprint(columns).asc() for columns in tie_breaks]]
+        tie_breaks = [*measured, *(c for c in raw.columns if c not in (id_col, *keys, *measured))]
+    order = [F.col(id_col).asc_nulls_last(), *(F.col(c).asc_nulls_first() for c in tie_breaks)]
     w = Window.partitionBy(*keys).orderBy(*order)
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -133,7 +133,7 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
 def measured_shipments(raw: DataFrame) -> DataFrame:
     """The columns of the fact table that KPIs and numeric profiles use, without reading the others."""
     columns = ["id", *DEDUPE_KEYS, *MEASURED_COLUMNS, *CLEAN_COLUMNS[33:]]
-    return clean_rows(dedupe_keep_first(raw, tie_breaks=[MEASURED_COLUMNS])).select(*columns)
+    return clean_rows(dedupe_keep_first(raw, tie_breaks=MEASURED_COLUMNS)).select(*columns)
 
 
 def _parsed_for_checks() -> list[tuple[str, Column, Column]]:
@@ -268,11 +268,8 @@ def _duckdb_ratio(num: str, den: str) -> str:
 
 def duckdb_clean_sql(source: str = "shipment_lines", dedupe: bool = True, keep: tuple[str, ...] = ()) -> str:
     """The cleaning rules in DuckDB SQL over ``source``, optionally without deduplication."""
-    def digest(columns: list[str]) -> str:
-        fields = ", ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '-')" for c in columns)
-        return f"md5(concat_ws('|', {fields})) ASC"
-
-    others = f"{digest(MEASURED_COLUMNS)}, {digest([c for c in RAW_COLUMNS if c != 'id' and c not in MEASURED_COLUMNS])}"
+    values = [*MEASURED_COLUMNS, *(c for c in RAW_COLUMNS if c not in ("id", *DEDUPE_KEYS, *MEASURED_COLUMNS))]
+    others = ", ".join(f"{c} ASC NULLS FIRST" for c in values)
     typed = {k: k for k in keep}
     typed["id"] = "id"
     for c in BLANK_TO_NULL_COLUMNS:

@@ -119,25 +119,24 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _describe(df: DataFrame, cols: list[str], exact: bool) -> DataFrame:
-    """One grouped aggregation over the values in long form, one group per column.
+    """Counts, means and extremes of all columns in one wide aggregation, and their quartiles.
 
-    Each column's statistics are computed in their own group, so the
-    columns are summarized in parallel and every aggregate stays small.
-    Exact quartiles come from ``ranked_quantiles``; sketched ones are
-    computed in the same aggregation.
+    Exact quartiles come from ``ranked_quantiles`` over the values in long
+    form; sketched ones are computed in the same aggregation.
     """
-    long = _long_values(df, cols)
-    aggs = [
-        F.count("v").alias("count"),
-        (F.sum("d") / F.count("d")).cast("double").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ]
+
+    def statistics(c: str) -> Column:
+        v, d = _double(c), F.col(c).cast(WIDE)
+        own = [
+            F.count(v).alias("count"), (F.sum(d) / F.count(d)).cast("double").alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
+        ]
+        return F.struct(*own) if exact else F.struct(*own, approx_quartiles(v).alias("q"))
+
+    wide = df.agg(*(statistics(c).alias(f"_s{i}") for i, c in enumerate(cols)))
+    stats = wide.select(_rows(*(F.struct(F.lit(i).alias("pos"), F.col(f"_s{i}").alias("s")) for i in range(len(cols))))).select("pos", "s.*")
     if exact:
-        stats = long.groupBy("pos").agg(*aggs).join(ranked_quantiles(long.select("pos", "v")), "pos", "left")
-    else:
-        stats = long.groupBy("pos").agg(*aggs, approx_quartiles(F.col("v")).alias("q"))
+        stats = stats.join(ranked_quantiles(_long_values(df, cols).select("pos", "v")), "pos", "left")
     out = _column_grid(df.sparkSession, cols).join(stats, "pos", "left")
 
     def r(x: Column) -> Column:
@@ -415,24 +414,20 @@ def log_density(df: DataFrame, col: str, points: int = 200, bins: int = 40) -> D
 def correlation_matrix(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, each over the rows where both are present.
 
-    Each row is turned into one (pair, x, y) row per pair of the upper
-    triangle and diagonal, and a grouped aggregation per pair computes the
-    correlation with partial aggregation before the shuffle; the lower
-    triangle mirrors it. NULL where a pair has fewer than two rows or a
-    constant column.
+    Each row becomes one for each column, which is compared with the
+    columns from it on; the lower triangle mirrors the upper one. NULL
+    where a pair has fewer than two rows or a constant column.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    values = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _double(cols[i]).alias("x"), _double(cols[j]).alias("y"))
-            for i, j in pairs
-        ]
-    )
-    corr = (
-        df.select(F.inline(values))
-        .groupBy("i", "j")
-        .agg(round_half_even(pearson("x", "y"), 2).alias("corr"))
-    )
+    n = len(cols)
+    # Column i meets column i + k as the k-th of its others, NULL past the last.
+    rows = F.array(*(
+        F.struct(F.lit(i).alias("i"), _double(cols[i]).alias("x"), *(
+            (_double(cols[i + k]) if i + k < n else F.lit(None).cast("double")).alias(f"y{k}") for k in range(n)
+        )) for i in range(n)
+    ))
+    by_column = df.select(F.inline(rows)).groupBy("i").agg(*(round_half_even(pearson("x", f"y{k}"), 2).alias(f"c{k}") for k in range(n)))
+    pairs = F.array(*(F.struct((F.col("i") + k).alias("j"), F.col(f"c{k}").alias("corr")) for k in range(n)))
+    corr = by_column.select("i", F.inline(pairs))
     spark = df.sparkSession
     grid = literal_rows(
         spark,

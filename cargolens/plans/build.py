@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.operators import cleaning, profile, quality
-from cargolens.plans.inputs import clean_lines, raw_lines
+from cargolens.plans.inputs import measured_lines, raw_lines
 from cargolens.session import run_dir
 from cargolens.sources.csv_extract import read_raw_csv
 from cargolens.sources.tables import (
@@ -130,12 +130,12 @@ def cast_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids of the kept lines that are NULL or repeated, with their counts."""
-    return cleaning.key_violations(_kept_lines(spark, source_dir).select("id"))
+    return cleaning.key_violations(cleaning.dedupe_keep_first(raw_lines(spark, source_dir), tie_breaks=[]).select("id"))
 
 
 def shipment_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-line data-quality report over the raw and clean tables."""
-    return quality.quality_report(raw_lines(spark, source_dir), clean_lines(spark, source_dir))
+    return quality.quality_report(raw_lines(spark, source_dir), measured_lines(spark, source_dir))
 
 
 def dedupe_removed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
