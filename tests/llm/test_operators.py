@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -387,3 +388,26 @@ def test_splitting_words_matches_the_pattern():
     texts = [" a  b\x0b c d ", None, "", "\n", "x"]
     found, offsets = split_words(pa.array(texts, pa.string()))
     assert [found.to_pylist()[a:b] for a, b in zip(offsets, offsets[1:])] == [words(t) for t in texts]
+
+
+def test_memory_does_not_grow_with_the_shingles_of_a_text():
+    texts = pa.array(["ab cd " * 700_000])
+    tracemalloc.start()
+    simhash.fingerprints_of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The bits of all 1.4 million shingles alone would take 717 MB as numbers of 8 bytes.
+    assert peak < 250 << 20
+
+
+def test_byte_strings_are_the_same_however_they_are_cut(monkeypatch):
+    words, offsets = split_words(pa.array(["one two", None, "", "x", "a longer text of several words", "end"]))
+
+    def strings() -> list[tuple[int, int]]:
+        return [(int(t), int(k)) for keys, text in context_tree.byte_strings(words, offsets) for k, t in zip(keys, text)]
+
+    whole = strings()
+    assert Counter(t for t, _ in whole) == {0: 8, 1: 1, 2: 1, 3: 2, 4: 31, 5: 4}
+    for size in (1, 3, 7, 20):
+        monkeypatch.setattr(context_tree, "STRINGS_AT_ONCE", size)
+        assert strings() == whole
