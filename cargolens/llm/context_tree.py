@@ -34,7 +34,11 @@ CHUNK_BYTES = 32 << 20
 #: Contexts of one task share their last bytes; so many are left to the small table of short contexts.
 SHARED = 2
 #: Byte strings that are handled in one go, however long a text is.
-STRINGS_AT_ONCE = 1 << 20
+STRINGS_AT_ONCE = 1 << 18
+#: Bytes of texts that are cut into words in one go, unless one text is longer.
+SLICE_BYTES = 1 << 20
+#: Keys that a chunk gathers before it adds up their counts.
+GATHERED_KEYS = 1 << 21
 END = b"\n"
 _WORD_BIT = np.uint64(1 << 63)
 
@@ -171,7 +175,7 @@ def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
 def _requests(chunk: pa.Table) -> pa.Table:
     """Every byte string and word of a chunk, with its count in the training texts."""
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part in text_slices(chunk.to_batches()):
+    for part in text_slices(chunk.to_batches(), limit=SLICE_BYTES):
         words, offsets = split_words(part.column("text"), lower=True)
         learn = part.column("training").to_numpy(zero_copy_only=False)
         coded = words.dictionary_encode()
@@ -185,6 +189,8 @@ def _requests(chunk: pa.Table) -> pa.Table:
         order = np.argsort(named)
         keys += [named[order], word_keys([END.decode()])]
         counts += [used[order], np.array([learn.sum()])]
+        if sum(map(len, keys)) > len(keys[0]) + GATHERED_KEYS:
+            keys, counts = ([x] for x in _sums(keys, counts))
     distinct, total = _sums(keys, counts)
     return pa.table({"chunk": np.full(len(distinct), chunk.column("chunk")[0].as_py(), np.int32), "key": distinct.view(np.int64), "n": total})
 
@@ -209,7 +215,7 @@ def _score(chunk: pa.Table, answers: pa.Table, n_tokens: int, n_words: int) -> p
     scale = math.log10(n_tokens + 0.1 * (n_words + 1))
     ends = values[_find(keys, word_keys([END.decode()]))][0] if chunk.num_rows else 0
     parts = []
-    for part in text_slices(chunk.to_batches()):
+    for part in text_slices(chunk.to_batches(), limit=SLICE_BYTES):
         words, offsets = split_words(part.column("text"), lower=True)
         score, n_bytes = np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
         for strings, text in byte_strings(words, offsets):
