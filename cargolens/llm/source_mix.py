@@ -10,7 +10,6 @@ two a source are left, which are rounded to come nearest the target.
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -93,20 +92,21 @@ def land(sizes: np.ndarray, shares: np.ndarray, due: float) -> np.ndarray:
     return shares
 
 
-def _settle(frame: pd.DataFrame, last: bool) -> pd.DataFrame:
+def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values(["size", "doc_id"], ascending=False, kind="stable").reset_index(drop=True)
     seed = [int(frame["source_id"][0]), int(frame["part"][0]), len(frame)]
     sizes, due = frame["size"].to_numpy(), (frame["size"] * frame["share"]).sum()
     share = balance(sizes, frame["share"].to_numpy(), np.random.default_rng(seed))
-    frame["share"] = land(sizes, share, due) if last else share
+    frame["share"] = land(sizes, share, due) if frame["last"][0] else share
     return frame
 
 
 def sample_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Columns doc_id, size, source_size, target, copies for the documents of ``sized`` (doc_id, source, size).
 
-    Reruns agree. Sources without words take no copies; repeated rows are
-    documents of their own.
+    Reruns agree, and a source is sampled alike whatever the other sources
+    hold. Sources without words take no copies; repeated rows are documents
+    of their own.
     """
     work_dir(sized.sparkSession)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -115,17 +115,15 @@ def sample_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
     most = targets.agg(F.max("docs")).first()[0] or 0
     done, level = [], 0
     while True:
-        last = most <= GROUP_ROWS
         parts = F.ceil(F.col("docs") / GROUP_ROWS)
-        rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(level)), parts))
-        settle = partial(_settle, last=last)
-        rows = rows.groupBy("source_id", "part").applyInPandas(lambda frame: settle(frame), rows.schema).checkpoint()
-        if last:
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(level)), parts)).withColumn("last", parts == 1)
+        rows = rows.groupBy("source_id", "part").applyInPandas(lambda frame: _settle(frame), rows.schema).checkpoint()
+        if most <= GROUP_ROWS:
             break
-        done.append(rows.where("share in (0, 1)"))
+        done.append(rows.where("last or share in (0, 1)"))
         # Two documents at most are open in each part, and so many parts were there.
         most = 2 * -(-most // GROUP_ROWS)
-        rows = rows.where("share not in (0, 1)").withColumn("docs", 2 * parts)
+        rows = rows.where("not last and share not in (0, 1)").withColumn("docs", 2 * parts)
         level += 1
     for settled in done:
         rows = rows.unionByName(settled)
