@@ -1,4 +1,4 @@
-"""Line-first cleaning: drop the lines that are no prose, and stock sentences in long lines, then the documents that lose too much by it."""
+"""Line-first cleaning: drop the lines that are no prose, and stock sentences in the others, then the documents that lose too much by it."""
 
 from __future__ import annotations
 
@@ -20,14 +20,13 @@ MAX_REPEAT_PERCENT = 30
 #: A document goes if its failed lines hold more than this share of its words.
 MAX_LOST_SHARE = 0.5
 
-#: A line of more characters loses its boilerplate sentences only, unless they are most of it; a longer sentence is no boilerplate.
-SHORT_LINE_CHARS = 120
-MAX_BOILERPLATE_CHARS = 240
+#: A stock phrase makes so many words of its sentence boilerplate; a longer sentence needs more phrases, or merely mentions them.
+PHRASE_WORDS = 40
 
 #: Sentences that sites and publishers put on every page.
 BOILERPLATE = re.compile(
     r"all rights reserved|licensed under|terms (?:of (?:use|service)|and conditions)|privacy policy|cookie (?:policy|settings)|"
-    r"(?:uses?|accept) cookies|enable javascript|subscribe to our newsletter|share (?:this|on) (?:page|article|facebook|twitter)",
+    r"©|copyright (?:\(c\)|\d{4})|(?:uses?|accept) cookies|enable javascript|subscribe to our newsletter|share (?:this|on) (?:page|article|facebook|twitter)",
     re.IGNORECASE,
 )
 _SYMBOL = re.compile(r"[#*$%&|<>]")
@@ -53,12 +52,13 @@ def line_fault(line: str, n_words: int) -> str | None:
 
 
 def without_boilerplate(line: str) -> str:
-    """What stays of a line that has a boilerplate phrase; empty if the whole line goes."""
-    if len(line) <= SHORT_LINE_CHARS:
-        return ""
-    kept = [s for s in _SENTENCE.findall(line) if not BOILERPLATE.search(s) or len(s) > MAX_BOILERPLATE_CHARS]
-    rest = "".join(kept).strip()
-    return rest if 2 * len(rest) >= len(line) else ""
+    """The line without its boilerplate sentences; empty if it has no others."""
+    kept = []
+    for sentence in _SENTENCE.findall(line):
+        phrases = len(BOILERPLATE.findall(sentence))
+        if not phrases or phrases * PHRASE_WORDS < len(_WORD.findall(sentence)):
+            kept.append(sentence)
+    return "".join(kept).strip()
 
 
 def clean_text(text: str) -> tuple[str, int, int]:
