@@ -28,6 +28,8 @@ MIN_BYTES = 24
 MAIN = frozenset(("article", "main"))
 #: An article so named, or in an element so named, is not the page's main text.
 MINOR = frozenset("card cards comment comments disqus excerpt preview related replies reply teaser teasers".split())
+#: These introduce what follows, so in an article they are template only if that goes.
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6", "dt"))
 #: Elements of running text.
 PROSE = frozenset(("p", "li", "dt", "dd", "td", "th", "tr", "blockquote", "pre", "caption", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"))
 UNREAD = frozenset(("script", "style", "noscript", "template", "iframe", "svg", "object", "textarea", "title"))
@@ -65,7 +67,7 @@ def _mark(*parts: str) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "names", "text", "marks", "parts", "size", "bare", "minor", "is_main", "in_main", "in_text", "holds_main")
+    __slots__ = ("tag", "names", "text", "marks", "parts", "size", "bare", "own", "units", "gone", "waiting", "minor", "is_main", "in_main", "in_text", "holds_main")
 
     def __init__(self, tag: str, attrs: str, parent: _Element | None = None) -> None:
         self.tag, self.names, self.holds_main = tag, _names(attrs), False
@@ -77,6 +79,9 @@ class _Element:
         self.marks: list[str] = []
         self.parts: list[int] = []  # hashes of the elements directly in this one that may be template
         self.size, self.bare = 0, False  # bytes of text; whether some of it is in no element of its own
+        self.own = 0  # bytes of text that is in no other block
+        self.units, self.gone = 0, 0  # blocks of running text, and those of them that are template
+        self.waiting: list[int] = []  # places in ``text`` of recurring headings, until it is known what follows them
 
     def is_furniture(self) -> bool:
         if self.tag in FURNITURE:
@@ -91,20 +96,27 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
 
     Short texts recur by chance, so elements of running text and those in
     the article need a longer one to count. Beside an article, a short text
-    in a named element, such as a counter, counts by the name alone. Where
-    most of the running text recurs, the pages are versions of one text,
-    which stays.
+    in a named element, such as a counter, counts by the name alone. A
+    heading in an article stays unless what it introduces goes. Where more
+    than half of the blocks of running text recur, however long they are,
+    the pages are versions of one text, which stays.
     """
     mains = [m[1].lower() for m in _MAIN_TAG.finditer(page) if not _names(m[2]) & MINOR]
     has_main = "main" in mains or len(mains) == 1
     stack, hashes = [_Element("", "")], {}
-    running, lost = 0, {}
+    lost = set()
 
     def close() -> None:
         element, parent = stack.pop(), stack[-1]
         parent.holds_main |= element.holds_main or element.is_main
         parent.size += element.size
         drop = element.is_furniture()
+        heading = element.tag in HEADINGS and parent.in_text
+        if element.tag in INLINE:
+            parent.own += element.own
+        elif element.in_text and not heading and (element.bare or element.tag in PROSE):
+            element.units += element.own >= MIN_BYTES // 2
+        waits = False
         mark = _mark(element.tag, *sorted(element.names), *element.marks)
         parent.marks.append(f"{mark:x}")
         if not drop:
@@ -115,12 +127,24 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
                 parent.parts.append(mark)
                 drop = mark in templates
                 if drop and element.in_text:
-                    lost[mark] = lost.get(mark, 0) + element.size
+                    lost.add(mark)
+                    element.gone = element.units
+                waits = drop and heading
+            parent.units += element.units
+            parent.gone += element.gone
         gap = "" if element.tag in INLINE else " "
         parent.text.append(gap)
-        if not drop:
+        if waits:
+            parent.waiting.append(len(parent.text))
+            parent.text.append("".join(element.text))
+        elif drop:
+            for place in parent.waiting:
+                parent.text[place] = ""
+        else:
             parent.text.extend(element.text)
-            parent.text.append(gap)
+        if element.size and not waits:
+            parent.waiting = []
+        parent.text.append(gap)
 
     def may_be_template(element: _Element, parent: _Element) -> bool:
         if not element.size or element.holds_main or element.is_main or element.tag in ("html", "body"):
@@ -130,7 +154,6 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
         return element.size >= MIN_BYTES or not element.in_main and element.tag not in PROSE
 
     def add_text(text: str) -> None:
-        nonlocal running
         if text:
             text = html.unescape(text) if "&" in text else text
             stack[-1].text.append(text)
@@ -138,8 +161,9 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
                 stack[-1].marks.append(words)
                 size = len(words.encode(errors="replace"))
                 stack[-1].size += size
-                running += size * stack[-1].in_text
+                stack[-1].own += size
                 stack[-1].bare = True
+                stack[-1].waiting = []
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -168,8 +192,8 @@ def read_page(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
     add_text(page[at:])
     while len(stack) > 1:
         close()
-    if 2 * sum(lost.values()) > running:
-        return read_page(page, templates - lost.keys())
+    if 2 * stack[0].gone > stack[0].units:
+        return read_page(page, templates - lost)
     hashes.update(dict.fromkeys(stack[0].parts, _mark(*stack[0].marks)))
     return " ".join("".join(stack[0].text).split()), hashes
 

@@ -78,12 +78,15 @@ def test_line_cleaning_drops_lines_then_documents():
     assert line_cleaning.line_fault("BUY!! NOW!! CHEAP!! WATCHES!!", 4) == "punctuation"
 
 
-def test_long_lines_lose_only_their_boilerplate_sentence():
+def test_lines_lose_only_their_boilerplate_sentences():
     good = "The committee met again on Monday to settle the open questions of the budget."
     assert line_cleaning.clean_text(f"{good} {good} See our privacy policy. {good}") == (f"{good} {good} {good}", 4, 0)
     endless = "and so it went on " * 20 + "under the terms and conditions of the time"
     assert line_cleaning.clean_text(endless) == (endless, 0, 0)
     assert line_cleaning.clean_text("© Example Ltd. All rights reserved.") == ("", 6, 0)
+    assert line_cleaning.clean_text(f"{good} See our privacy policy.") == (good, 4, 0)
+    licence = "This text is licensed under the terms of use and the privacy policy of the publisher, " * 4 + "always."
+    assert line_cleaning.clean_text(f"{good} {licence} {good}") == (f"{good} {good}", len(words(licence)), 0)
 
 
 def fingerprint(text: str | None) -> int:
@@ -146,6 +149,23 @@ def test_mix_meets_targets_and_repeats(docs):
         assert due <= 2 * sizes[source] + 1e-6 and abs(taken[source] - due) <= largest[source] / 2
 
 
+def test_sources_are_sampled_alike_beside_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "GROUP_ROWS", 50)
+    rng = random.Random(2)
+    small = [(k, "small", rng.randint(500, 900)) for k in range(40)]
+    mixes = []
+    for others in (45, 400):
+        rows = small + [(1000 + k, "large", rng.randint(1, 90)) for k in range(others)]
+        sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+        targets = sized.groupBy("source").agg(F.count("*").alias("docs"), F.sum("size").alias("source_size"))
+        targets = targets.selectExpr("source", "ascii(source) as source_id", "docs", "source_size", "source_size * 0.4 as target")
+        found = source_mix.sample_copies(sized, targets).collect()
+        assert len(found) == len(rows)
+        mixes.append({r["doc_id"]: r["copies"] for r in found if r["doc_id"] < 1000})
+    taken = sum(size * mixes[0][k] for k, _, size in small)
+    assert mixes[0] == mixes[1] and abs(taken / sum(s[2] for s in small) - 0.4) < 0.005
+
+
 def test_balanced_sampling_keeps_both_totals():
     rng = np.random.default_rng(1)
     sizes, shares = rng.integers(1, 500, 400), np.full(400, 0.3)
@@ -252,6 +272,20 @@ def test_notices_in_articles_go_and_versions_of_a_text_stay(spark):
     assert found == [f"The same long story stands on all of these pages. Version {k}" for k in range(5)]
 
 
+def test_notices_in_short_articles_go(spark):
+    notice = "<div><h4>Become a member</h4><p>Members read every story of the week before all others do, and support our work.</p></div>"
+    found = texts_of(spark, [f"<article><h1>Title {k}</h1><p>Rain fell on day {k}.</p>{notice}</article>" for k in range(5)])
+    assert found == [f"Title {k} Rain fell on day {k}." for k in range(5)]
+
+
+def test_common_headings_stay_with_unique_text(spark):
+    story = "<article><p>The story of town {k} fills this page.</p><h2>Frequently asked questions</h2><p>Who lives in town {k}, and why?</p>{more}</article>"
+    found = texts_of(spark, [story.format(k=k, more="") for k in range(5)])
+    assert found == [f"The story of town {k} fills this page. Frequently asked questions Who lives in town {k}, and why?" for k in range(5)]
+    more = "<h2>How to support the work we do</h2><p>Tell all your friends about these pages.</p>"
+    assert texts_of(spark, [story.format(k=k, more=more) for k in range(5)]) == found
+
+
 def test_menus_of_a_section_go_on_large_hosts(spark):
     menu = "<div><span>Rowing</span> <span>Sailing</span> <span>Swimming</span></div>"
     found = texts_of(spark, [f"<body>{menu * (k < 4)}<p>Story number {k} is here.</p></body>" for k in range(400)])
