@@ -79,10 +79,12 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return data
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Data folder of the newest committed snapshot at ``root``, or None."""
+def latest_snapshot(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Data folder of the newest committed snapshot at ``root``, of a version below ``before`` if given, or None."""
     try:
         commits = spark.read.schema("version string, path string").json(f"{root.rstrip('/')}/commits")
+        if before:
+            commits = commits.where(F.col("version") < before)
         newest = commits.agg(F.max_by("path", "version").alias("path")).first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -151,10 +151,14 @@ def test_streams_survive_a_restart(spark, scratch):
 
     jobs = {
         "clean": feed_stream.start_clean_feed,
-        "versions": feed_stream.start_line_versions,
+        "otd": feed_stream.start_on_time_delivery,
+        "alerts": feed_stream.start_alerts,
     }
+    otd, alerts = (os.path.join(scratch, job, "sink") for job in ("otd", "alerts"))
     for job, start in jobs.items():
         run(start, job)
+    assert {tuple(r) for r in feed_stream.on_time_delivery(spark, otd).collect()} == _batch_otd_over_latest(spark, rows[:4])
+    assert [tuple(r) for r in feed_stream.changed_alerts(spark, alerts).collect()] == [(2, "raised")]
     _write_feed(spark, rows[4:] + rows[2:3], source, "part2")
     for job, start in jobs.items():
         run(start, job)
@@ -164,14 +168,40 @@ def test_streams_survive_a_restart(spark, scratch):
     cleaned = spark.read.parquet(os.path.join(scratch, "clean", "sink"))
     assert sorted(r["feed_id"] for r in cleaned.collect()) == [10, 11, 12, 13, 14, 15, 16, 17]
 
-    versions = spark.read.schema(feed_stream.VERSION_SCHEMA).parquet(os.path.join(scratch, "versions", "sink"))
-    got = {tuple(r) for r in feed_stream.otd_from_versions(versions).collect()}
-    assert got == _batch_otd_over_latest(spark, rows)
+    assert {tuple(r) for r in feed_stream.on_time_delivery(spark, otd).collect()} == _batch_otd_over_latest(spark, rows)
 
-    alerts = {r["id"]: r["days_overdue"] for r in feed_stream.current_alerts(versions).collect()}
+    open_ = {r["id"]: r["days_overdue"] for r in feed_stream.open_alerts(spark, alerts).collect()}
     # Line 2's latest version is undelivered and was received 2024-02-01, 22 days after it was due.
     # Line 1's latest version is delivered; line 3's newer version is delivered; line 4's is delivered.
-    assert alerts == {2: 22}
+    assert open_ == {2: 22}
+
+
+def test_alerts_are_raised_and_withdrawn_as_versions_arrive(spark, scratch):
+    base = {"country": "kenya", "scheduled_delivery_date": "2024-01-10"}
+    overdue, delivered = {**base, "delivered_to_client_date": ""}, {**base, "delivered_to_client_date": "2024-01-30"}
+    source, target, checkpoint = (os.path.join(scratch, name) for name in ("feed", "alerts", "checkpoint"))
+    os.makedirs(source)
+    steps = [
+        ([_record(1, 1, 1, 2, **overdue), _record(2, 2, 1, 2, **overdue), _record(3, None, 1, 2, **overdue)], {1: "raised", 2: "raised"}, {1, 2}),
+        ([_record(4, 1, 5, 6, **delivered), _record(5, 3, 5, 6, **overdue)], {1: "withdrawn", 3: "raised"}, {2, 3}),
+        # An older version of line 1 comes late, and line 2 again as it was.
+        ([_record(6, 1, 3, 9, **overdue), _record(2, 2, 1, 2, **overdue)], {}, {2, 3}),
+    ]
+    for step, (rows, changes, open_) in enumerate(steps):
+        _write_feed(spark, rows, source, f"part{step}")
+        stream = feed_stream.read_feed_stream(spark, os.path.join(source, "*"))
+        feed_stream.start_alerts(stream, target, checkpoint, available_now=True).awaitTermination()
+        assert dict(map(tuple, feed_stream.changed_alerts(spark, target).collect())) == changes
+        assert {r["id"] for r in feed_stream.open_alerts(spark, target).collect()} == open_
+
+
+def test_a_repeated_batch_starts_from_the_table_before_it(spark, scratch):
+    table = os.path.join(scratch, "t")
+    for batch, value in ((0, 10), (1, 11), (1, 12)):
+        feed_stream._store(spark.range(value, value + 1), table, batch)
+    assert feed_stream._stored_before(spark, table, 0) is None
+    assert feed_stream._stored_before(spark, table, 1).first()[0] == 10
+    assert feed_stream._stored_before(spark, table, 2).first()[0] == read_snapshot(spark, table).first()[0] == 12
 
 
 def test_older_files_that_arrive_late_are_kept(spark, scratch, small_tables):
