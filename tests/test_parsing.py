@@ -165,3 +165,11 @@ def test_removed_copies_are_emitted_in_pieces(spark, monkeypatch):
     rows = [{"id": 4, "project_code": "P"}] * 7 + [{"id": 9, "project_code": "P"}] * 3 + [{"id": None}] * 2
     got = sorted((r[0] or 0, r[1] or 0) for r in cleaning.dedupe_removed_rows(raw_frame(spark, rows)).collect())
     assert got == [(0, 0)] + [(4, 4)] * 6 + [(9, 4)] * 3
+
+
+def test_dates_are_cast_and_not_read_by_a_pattern(spark):
+    # Values made up for the test.
+    texts = ["6/2/99", "2-jun-2019", "31-Xyz-2019", "12019-06-02", "2019-02-30", "2019-06"]
+    dates = spark.createDataFrame([(t,) for t in texts], "t string").select(parse.parse_date("t").alias("d"))
+    assert [r.d and r.d.isoformat() for r in dates.collect()] == ["1999-06-02", "2019-06-02", None, None, None, None]
+    assert "gettimestamp" not in dates._jdf.queryExecution().toString()
