@@ -8,6 +8,9 @@ own, and a small table with one row for each part carries the sums on.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,28 @@ class MalformedCsvError(RuntimeError):
 _QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
 
+def running_counts(lines: DataFrame) -> DataFrame:
+    """``lines`` with counts over the lines up to each in its part of a file: they stay in the order and the task they are read in.
+
+    ``odd`` tells whether the quotes before a line are odd in number;
+    ``begun0`` and ``begun1`` are the records begun up to it if the part
+    begins outside quotes, and if inside.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, so_far = None, (0, 0, 0)
+        for frame in frames:
+            for part, rows in frame.groupby(["file", "start"], sort=False):
+                quotes, begun0, begun1 = so_far if part == last else (0, 0, 0)
+                total = rows["quotes"].cumsum() + quotes
+                odd = (total - rows["quotes"]) % 2
+                rows = rows.assign(odd=odd, begun0=(1 - odd).cumsum() + begun0, begun1=odd.cumsum() + begun1)
+                last, so_far = part, (total.iloc[-1], rows["begun0"].iloc[-1], rows["begun1"].iloc[-1])
+                yield rows
+
+    return lines.mapInPandas(count, "file string, start long, line long, value string, quotes long, odd long, begun0 long, begun1 long")
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the CSV file or folder at ``path``, each as one text, without each file's first one, its header."""
     part, lines = ["file", "start"], spark.read.option("lineSep", "\n").text(path)
@@ -32,13 +57,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"),
         "value", (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"),
     )
-    in_order = Window.partitionBy(*part).orderBy("line")
-    before = F.coalesce(F.sum("quotes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    # Records begun up to each line if its part of the file begins outside quotes, and if inside.
-    begun = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = numbered.withColumn("odd", before).withColumns({
-        "begun0": F.sum(1 - F.col("odd")).over(begun), "begun1": F.sum("odd").over(begun),
-    })
+    counted = running_counts(numbered)
     stage = f"{run_dir(spark, 'csv_lines')}/lines"
     counted.write.parquet(stage)
     counted = spark.read.parquet(stage)

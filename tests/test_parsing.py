@@ -17,7 +17,7 @@ from cargolens.functions import parse, text
 from cargolens.operators import cleaning
 from cargolens.plans.build import load_raw_csv
 from cargolens.plans.inputs import raw_lines
-from cargolens.sources.csv_extract import MalformedCsvError, read_raw_csv
+from cargolens.sources.csv_extract import MalformedCsvError, read_raw_csv, running_counts
 from tests.helpers import raw_frame
 
 
@@ -167,6 +167,16 @@ def test_removed_copies_are_emitted_in_pieces(spark, monkeypatch):
     assert got == [(0, 0)] + [(4, 4)] * 6 + [(9, 4)] * 3
 
 
+def test_csv_lines_are_counted_where_they_are_read(spark):
+    # Lines made up for the test: the second part of the file begins inside quotes.
+    rows = [("a", 0, 1, "x", 0), ("a", 0, 2, 'y"', 1), ("a", 0, 3, "z", 0), ("a", 9, 4, 'w"', 1), ("a", 9, 5, "v", 0)]
+    lines = spark.createDataFrame(rows, "file string, start long, line long, value string, quotes long").coalesce(1)
+    counted = running_counts(lines)
+    assert "Exchange" not in counted._jdf.queryExecution().toString()
+    got = [(r.line, r.odd, r.begun0, r.begun1) for r in counted.collect()]
+    assert got == [(1, 0, 1, 0), (2, 0, 2, 0), (3, 1, 2, 1), (4, 0, 1, 0), (5, 1, 1, 1)]
+
+
 def test_dates_are_cast_and_not_read_by_a_pattern(spark):
     # Values made up for the test.
     texts = ["6/2/99", "2-jun-2019", "31-Xyz-2019", "12019-06-02", "2019-02-30", "2019-06"]
