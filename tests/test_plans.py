@@ -12,6 +12,7 @@ from cargolens.functions import derive
 from cargolens.operators import cleaning, profile
 from cargolens.plans import build, kpis, profiling
 from cargolens.plans.inputs import raw_lines
+from cargolens.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from cargolens.sources.tables import read_shipment_lines, table_path
 
 
@@ -99,3 +100,25 @@ def test_large_quantities_and_ratios_are_reported(spark):
     assert (row["count"], row["mean"], row["max"]) == (2, 5000000000000.0, 9999999999999.0)
     ratio = spark.range(1).select(derive.freight_cost_per_kg(F.lit("999999999999").cast("decimal(18,6)"), F.lit("0.0002").cast("decimal(18,6)")))
     assert str(ratio.first()[0]) == "4999999999995000.00"
+
+
+def test_lines_without_duplicates_are_not_moved(spark, scratch):
+    # Made-up order lines; the first ten come twice, the second time with a higher id.
+    rows = spark.range(2000).select("id", *[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS[1:]])
+    copies = rows.where("id < 10").withColumn("id", F.col("id") + 5000)
+    rows.unionByName(copies).coalesce(1).write.parquet(f"{scratch}/lines")
+    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{scratch}/lines")
+    kept = cleaning.keep_first_lines(stored)
+    assert _sorted(kept) == _sorted(cleaning.dedupe_keep_first(stored)) == _sorted(rows)
+    # Lines that stay in the partition they were read in keep the file's order.
+    ids = [r["id"] for r in kept.select("id").collect()]
+    assert sum(a < b for a, b in zip(ids, ids[1:])) > 1900
+
+
+def test_build_parses_and_writes_the_lines_once(spark, folder, scratch):
+    raw = raw_lines(spark, os.path.join(os.path.dirname(folder), "sf0.001"))
+    result = build.build_clean_table(raw, scratch)
+    assert result.clean.columns == CLEAN_COLUMNS
+    assert os.listdir(f"{scratch}/clean_shipments") == ["commits"]
+    assert [os.path.basename(result.clean_path)] == os.listdir(f"{scratch}/staged_kept/data")
+    assert _sorted(result.cast_failures) == _sorted(cleaning.cast_failures(cleaning.dedupe_keep_first(raw)))
