@@ -258,3 +258,14 @@ def test_stale_records_with_a_hot_line_match_brute_force(spark):
     got = sorted(r["feed_id"] for r in feed.stale_records(df).collect())
     expected = sorted(a[0] for a in rows if any(b[3] == a[3] and b[1] > a[1] and b[2] < a[2] for b in rows))
     assert got == expected and len(got) > 100
+
+
+def test_lines_that_the_feed_leaves_alone_are_not_moved(spark, scratch):
+    # Made-up lines and feed records; the feed has new versions of the first ten lines.
+    raw = spark.range(2000).select("id", *[F.lit("old").alias(c) for c in RAW_COLUMNS[1:]])
+    raw.coalesce(1).write.parquet(f"{scratch}/lines")
+    time = F.lit("2024-01-01").cast("timestamp")
+    records = raw.where("id < 10").select(F.col("id").alias("feed_id"), time.alias("extracted_at"), time.alias("received_at"), "id", *[F.lit("new").alias(c) for c in RAW_COLUMNS[1:]])
+    merged = [(r["id"], r["country"]) for r in feed.merge_feed(spark.read.parquet(f"{scratch}/lines"), records).select("id", "country").collect()]
+    assert sorted(merged) == [(i, "new" if i < 10 else "old") for i in range(2000)]
+    assert merged[:1990] == [(i, "old") for i in range(10, 2000)]
