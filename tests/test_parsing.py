@@ -13,7 +13,8 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from cargolens.functions import parse, text
+from cargolens.functions import derive, parse, text
+from cargolens.functions.numeric import round_ratio
 from cargolens.operators import cleaning
 from cargolens.plans.build import load_raw_csv
 from cargolens.plans.inputs import raw_lines
@@ -183,3 +184,15 @@ def test_dates_are_cast_and_not_read_by_a_pattern(spark):
     dates = spark.createDataFrame([(t,) for t in texts], "t string").select(parse.parse_date("t").alias("d"))
     assert [r.d and r.d.isoformat() for r in dates.collect()] == ["1999-06-02", "2019-06-02", None, None, None, None]
     assert "gettimestamp" not in dates._jdf.queryExecution().toString()
+
+
+def test_ratios_in_whole_numbers_equal_exact_ones(spark):
+    values = ["0", "0.000001", "0.005", "1", "3", "76.73", "1660.44", "399999999.999999", "400000000", "1999999999.999999", "2000000000", "999999999999.999999", "-2.5"]
+    one = spark.createDataFrame([(v,) for v in values], "v string").select(F.col("v").cast("decimal(18,6)").alias("v"))
+    pairs = one.select(F.col("v").alias("f")).crossJoin(one).where("v != 0")
+    rows = pairs.select(
+        "f", "v", derive.freight_pct_of_value("f", "v").alias("pct"), round_ratio(F.col("f") * 100, F.col("v"), 2).alias("exact_pct"),
+        derive.freight_cost_per_kg("f", "v").alias("kg"), round_ratio(F.col("f"), F.col("v"), 2).alias("exact_kg"),
+    ).collect()
+    assert len(rows) == 156
+    assert [r for r in rows if (r.pct, r.kg) != (r.exact_pct, r.exact_kg)] == []

@@ -4,6 +4,7 @@ jobs, and no window spans the whole fact table without a partition key."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from cargolens.operators import cleaning, profile
 from cargolens.plans import build, kpis, profiling
 from cargolens.plans.inputs import raw_lines
 from cargolens.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from cargolens.session import compiled_methods
 from cargolens.sources.tables import read_shipment_lines, table_path
+from tests.helpers import raw_frame
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +47,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cleaning_copies_each_line_twice(spark):
+    plan = _plan(cleaning.checked_rows(raw_frame(spark, [{"id": 1}])))
+    assert len(re.findall(r"\bProject \[", plan)) == 2
+
+
+def test_only_parsing_leaves_the_shared_method(spark):
+    with compiled_methods(spark):
+        plan = _plan(cleaning.checked_rows(raw_frame(spark, [{"id": 1}]).where(F.col("id") > 0)))
+    assert re.search(r"\*\(\d+\) Filter", plan) and not re.search(r"\*\(\d+\) Project", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [
