@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators import screening
 from cargolens.plans.inputs import assistant_requests
-from cargolens.plans.reporting import publish_views, stored_clean
+from cargolens.plans.reporting import KPI_VIEWS, publish_views, stored_clean
 from cargolens.session import run_dir
 from cargolens.sources.tables import literal_rows, replace_table
 
@@ -155,8 +155,20 @@ def run_logged_statements(spark: SparkSession, screened: DataFrame, target: str)
         raise
 
 
+def queried_views(screened: DataFrame) -> list[str]:
+    """The KPI views that valid statements of a screened log name."""
+    named = [F.max(F.lower("cleaned_sql").contains(name)).alias(name) for name in KPI_VIEWS]
+    found = screened.where("valid").agg(*named).first()
+    return [name for name in KPI_VIEWS if found[name]]
+
+
 def ad_hoc_sql(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Run the logged replies that pass screening against the stored fact table and KPI views."""
+    """Run the logged replies that pass screening against the stored fact table and KPI views.
+
+    A KPI that the log asks for is stored first, so that it is computed once
+    and not for each statement.
+    """
     out = target or run_dir(spark, "ad_hoc_sql")
-    publish_views(stored_clean(spark, source_dir, out))
-    return run_logged_statements(spark, screened_requests(spark, source_dir), f"{out}/results")
+    screened = screened_requests(spark, source_dir)
+    publish_views(stored_clean(spark, source_dir, out), {name: f"{out}/{name}" for name in queried_views(screened)})
+    return run_logged_statements(spark, screened, f"{out}/results")

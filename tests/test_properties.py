@@ -178,6 +178,18 @@ def test_ad_hoc_results_equal_running_each_statement(spark, folder, scratch):
     assert sorted(r["j"] for r in direct) == sorted(r["result_row"] for r in ok if r["statement"] == statement)
 
 
+def test_ad_hoc_statements_read_stored_kpis(spark, folder, scratch):
+    queried = assistant.queried_views(assistant.screened_requests(spark, folder))
+    assistant.ad_hoc_sql(spark, folder, target=scratch)
+    clean = spark.table(reporting.FACT_TABLE_VIEW)
+    assert queried
+    for name in queried:
+        view, direct = spark.table(name), reporting.KPI_VIEWS[name](clean)
+        assert "Aggregate" not in view._jdf.queryExecution().executedPlan().toString()
+        assert view.dtypes == direct.dtypes
+        assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
 def test_describe_matches_duckdb_quantiles(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.01")
     con = duckdb.connect()
