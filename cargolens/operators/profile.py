@@ -80,7 +80,11 @@ def missing_summary(df: DataFrame) -> DataFrame:
 
     An empty string is a value, not a missing one.
     """
-    profile = table_profile(df)
+    return missing_columns(table_profile(df))
+
+
+def missing_columns(profile: DataFrame) -> DataFrame:
+    """``missing_summary`` from the rows of a ``table_profile``."""
     missing = F.col("row_count") - F.col("non_null")
     pct = round_half_even(missing.cast("double") / F.col("row_count").cast("double") * 100.0, 2)
     return profile.where(missing > 0).select(
@@ -444,6 +448,11 @@ def top_correlations(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS, k: in
     Each pair is named later column first; ties go to the pair whose
     second, then first, column comes earlier in ``cols``.
     """
+    return strongest_pairs(correlation_matrix(df, cols), cols, k)
+
+
+def strongest_pairs(matrix: DataFrame, cols: list[str] = CORRELATION_COLUMNS, k: int = 5) -> DataFrame:
+    """``top_correlations`` from the rows of a ``correlation_matrix`` of ``cols``."""
     position = {c: i for i, c in enumerate(cols)}
 
     def pos(c: str) -> Column:
@@ -452,7 +461,7 @@ def top_correlations(df: DataFrame, cols: list[str] = CORRELATION_COLUMNS, k: in
             expr = F.when(F.col(c) == name, F.lit(i)).otherwise(expr)
         return expr
 
-    pairs = correlation_matrix(df, cols).withColumn("_a", pos("col_a")).withColumn("_b", pos("col_b"))
+    pairs = matrix.withColumn("_a", pos("col_a")).withColumn("_b", pos("col_b"))
     return (
         pairs.where((F.col("_a") > F.col("_b")) & F.col("corr").isNotNull())
         .orderBy(F.abs("corr").desc(), F.col("_b").asc(), F.col("_a").asc())

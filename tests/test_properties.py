@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cargolens.operators import changes, cleaning, profile
 from cargolens.plans import assistant, build, kpis, profiling, reporting
 from cargolens.plans.inputs import clean_lines, raw_lines
+from cargolens.schema import CLEAN_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +123,20 @@ def test_profile_report_stores_every_output(spark, folder, scratch):
     assert listing["table_profile"]["rows"] == 38
 
 
+def test_profiles_that_follow_from_others_do_not_read_the_lines_again(spark, folder, scratch, monkeypatch):
+    def again(*_):
+        raise AssertionError("computed a second time")
+
+    monkeypatch.setattr(profile, "correlation_matrix", again)
+    monkeypatch.setattr(profile, "table_profile", again)
+    listing = {r["report"]: r["path"] for r in reporting.profile_report(spark, folder, target=scratch).collect()}
+    monkeypatch.undo()
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{scratch}/build/staged_kept/data/*")
+    for name in ("missing_summary", "top_correlations"):
+        stored, direct = spark.read.parquet(listing[name]), reporting.PROFILE_REPORT[name](clean)
+        assert direct.count() and sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
 def test_published_views_answer_sql(spark, folder, scratch):
     counts = {r["view_name"]: r["rows"] for r in reporting.publish_kpi_views(spark, folder, target=scratch).collect()}
     assert set(counts) == {reporting.FACT_TABLE_VIEW, *reporting.KPI_VIEWS}
